@@ -1,0 +1,63 @@
+"""Compare a Spark result with DuckDB SQL over the same Parquet tables."""
+
+from __future__ import annotations
+
+import datetime
+import glob
+import math
+import os
+from collections import Counter
+
+import duckdb
+
+
+def duckdb_rows(data_dir: str, sql: str):
+    con = duckdb.connect()
+    for path in glob.glob(os.path.join(data_dir, "*.parquet")):
+        name = os.path.basename(path)[: -len(".parquet")]
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    cur = con.execute(sql)
+    cols = [d[0] for d in cur.description]
+    rows = cur.fetchall()
+    con.close()
+    return cols, rows
+
+
+def _norm(value, digits: int):
+    if value is None:
+        return None
+    if isinstance(value, float):
+        if math.isnan(value):
+            return None
+        if value == 0:
+            return 0.0
+        return float(f"{value:.{digits}g}")
+    if isinstance(value, datetime.datetime):
+        return value.isoformat()
+    if isinstance(value, datetime.date):
+        return value.isoformat()
+    if isinstance(value, (list, tuple)):
+        return tuple(_norm(v, digits) for v in value)
+    if isinstance(value, dict):
+        return tuple(sorted((k, _norm(v, digits)) for k, v in value.items()))
+    if hasattr(value, "asDict"):
+        return _norm(value.asDict(), digits)
+    return value
+
+
+def normalized(rows, digits: int = 9) -> Counter:
+    return Counter(tuple(_norm(v, digits) for v in row) for row in rows)
+
+
+def assert_same(spark_df, data_dir: str, sql: str, digits: int = 9):
+    """Spark and DuckDB give the same column names and the same multiset of rows."""
+    cols, expected = duckdb_rows(data_dir, sql)
+    got_cols = spark_df.columns
+    assert [c.lower() for c in got_cols] == [c.lower() for c in cols], (got_cols, cols)
+    got = [tuple(r) for r in spark_df.collect()]
+    a, b = normalized(got, digits), normalized(expected, digits)
+    if a != b:
+        missing = list((b - a).items())[:5]
+        extra = list((a - b).items())[:5]
+        raise AssertionError(f"rows differ: {len(got)} vs {len(expected)}; "
+                             f"missing {missing}; unexpected {extra}")
