@@ -22,23 +22,36 @@ CSV_WRITE_OPTIONS = {
     "emptyValue": '""',
 }
 
+# On read, an unquoted empty field is NULL and a quoted "" is the empty string.
+# The reader maps both to its nullValue when that is "", so nullValue is set to
+# a control character that text never holds; unquoted empty fields still
+# come back as NULL.
+NULL_MARKER = "\u0000"
+
 CSV_READ_OPTIONS = {
     "escape": '"',
     "quote": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
-    "nullValue": "",
+    "nullValue": NULL_MARKER,
     "emptyValue": "",
     "mode": "FAILFAST",
 }
 
 
 def write_csv(df: DataFrame, path: str, header: bool = True, encoding: str = "UTF-8",
-              mode: str = "overwrite", date_format: str = "yyyy-MM-dd") -> None:
-    """Write ``df`` as CSV part files under ``path``, replacing its content by default."""
-    (df.write.mode(mode).options(**CSV_WRITE_OPTIONS)
-     .option("header", str(header).lower()).option("encoding", encoding)
-     .option("dateFormat", date_format).csv(path))
+              mode: str = "overwrite", date_format: str = "yyyy-MM-dd",
+              partition_by: list[str] | None = None) -> None:
+    """Write ``df`` as CSV part files under ``path``, replacing its content by default.
+
+    ``partition_by`` columns become ``name=value`` sub-folders (one per device, say).
+    """
+    writer = (df.write.mode(mode).options(**CSV_WRITE_OPTIONS)
+              .option("header", str(header).lower()).option("encoding", encoding)
+              .option("dateFormat", date_format))
+    if partition_by:
+        writer = writer.partitionBy(*partition_by)
+    writer.csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
