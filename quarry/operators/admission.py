@@ -23,8 +23,9 @@ from pyspark.sql import functions as F
 
 from quarry.functions.reviews import korean_date, star_rating
 from quarry.operators.lookup import first_interval_label
+from quarry.operators.partitioning import ensure_parallelism
 from quarry.operators.text_counts import top_per_group
-from quarry.sources.review_html import block_fields
+from quarry.sources.review_html import block_pieces
 
 # The product-redesign periods: label, first day, last day (None: open-ended).
 PERIODS = [
@@ -44,14 +45,15 @@ def parse_blocks(blocks: DataFrame, classes: dict[str, str] | None = None) -> Da
     Output: ``arrival_seq, device, review_date, rating, content, reason``.
     Reasons, first that applies: ``no_date``, ``no_body``, ``bad_date``.
     """
-    f = blocks.select("arrival_seq", "device", block_fields(F.col("html"), classes).alias("f"))
-    review_date = korean_date(F.col("f.date_text"))
-    reason = (F.when(F.col("f.date_text").isNull(), "no_date")
-              .when(F.col("f.body").isNull(), "no_body")
+    src = ensure_parallelism(blocks.select("arrival_seq", "device", "html"))
+    f = block_pieces(src, classes)
+    review_date = korean_date(F.col("date_text"))
+    reason = (F.when(F.col("date_text").isNull(), "no_date")
+              .when(F.col("body").isNull(), "no_body")
               .when(review_date.isNull(), "bad_date"))
     return f.select("arrival_seq", "device", review_date.alias("review_date"),
-                    star_rating(F.col("f.stars_label")).alias("rating"),
-                    F.col("f.body").alias("content"), reason.alias("reason"))
+                    star_rating(F.col("stars_label")).alias("rating"),
+                    F.col("body").alias("content"), reason.alias("reason"))
 
 
 def parsed_only(parsed: DataFrame) -> DataFrame:

@@ -15,7 +15,7 @@ has ``z <= 0``, so observed pairs suffice for any ``z_min >= 0``.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quarry.operators.text_counts import scaled_weights, top_per_group
@@ -34,8 +34,11 @@ def log_odds_scores(counts: DataFrame, groups: list[str], term: str = "term", co
     total tables are small aggregates of the count table.
     """
     term_totals = counts.groupBy(term).agg(F.sum(count).alias("_y"))
-    group_totals = counts.groupBy(*groups).agg(F.sum(count).alias("_ni"))
-    grand = counts.agg(F.sum(count)).scalar()
+    # One row per group; the grand total is a window over that small table,
+    # which keeps the whole computation in one plan.
+    group_totals = (counts.groupBy(*groups).agg(F.sum(count).alias("_ni"))
+                    .withColumn("_grand", F.sum("_ni").over(Window.partitionBy())))
+    grand = F.col("_grand")
     x = counts.join(term_totals, term).join(group_totals, groups)
     y_i = F.col(count).cast("double")
     y_j = (F.col("_y") - F.col(count)).cast("double")

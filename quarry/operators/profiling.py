@@ -97,33 +97,33 @@ def describe(df: DataFrame, columns: list[str] | None = None, exact: bool = True
 def correlation(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise complete rows.
 
-    One aggregation pass computes, for each unordered pair, the sample
-    covariance and the deviations of both columns restricted to rows where
-    both are present.  ``r`` is NULL when fewer than two such rows remain or a
-    column is constant on them; the diagonal is 1 wherever defined.
+    Each input row is expanded into one ``(i, j, x, y)`` row per unordered
+    pair, with both values present; a partial aggregation grouped by pair then
+    computes the sample covariance and both deviations, so the expansion never
+    crosses a shuffle (one small row per pair and task does).  ``r`` is NULL
+    when fewer than two complete rows remain or a column is constant on them;
+    the diagonal is 1 wherever defined.
     """
     names = columns or numeric_columns(df)
     vals = {n: present(df, n).cast("double") for n in names}
-    aggs, pairs = [], []
-    for i, x in enumerate(names):
-        for j in range(i, len(names)):
-            y = names[j]
-            both = vals[x].isNotNull() & vals[y].isNotNull()
-            xm, ym = F.when(both, vals[x]), F.when(both, vals[y])
-            tag = f"{i}_{j}"
-            aggs += [F.covar_samp(xm, ym).alias(f"cov_{tag}"), F.stddev_samp(xm).alias(f"sx_{tag}"),
-                     F.stddev_samp(ym).alias(f"sy_{tag}")]
-            pairs.append((i, j, x, y, tag))
-    wide = df.agg(*aggs)
-    structs = []
-    for i, j, x, y, tag in pairs:
-        denom = F.col(f"sx_{tag}") * F.col(f"sy_{tag}")
-        ok = denom.isNotNull() & (denom > 0)
-        r = F.when(ok, F.lit(1.0)) if i == j else F.when(ok, F.try_divide(F.col(f"cov_{tag}"), denom))
-        structs.append(F.struct(F.lit(x).alias("x"), F.lit(y).alias("y"), r.alias("r")))
-        if i != j:
-            structs.append(F.struct(F.lit(y).alias("x"), F.lit(x).alias("y"), r.alias("r")))
-    return wide.select(F.explode(F.array(*structs)).alias("p")).select("p.*")
+    pair_structs = [
+        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), vals[x].alias("x"), vals[names[j]].alias("y"))
+        for i, x in enumerate(names) for j in range(i, len(names))]
+    pairs = (df.select(F.explode(F.array(*pair_structs)).alias("p")).select("p.*")
+             .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
+    stats = pairs.groupBy("i", "j").agg(F.covar_samp("x", "y").alias("cov"),
+                                        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
+    denom = F.col("sx") * F.col("sy")
+    ok = denom.isNotNull() & (denom > 0)
+    r = F.when(ok & (F.col("i") == F.col("j")), F.lit(1.0)).when(ok, F.try_divide(F.col("cov"), denom))
+    name_of = F.array(*[F.lit(n) for n in names])
+    scored = stats.select("i", "j", r.alias("r"))
+    grid = (df.sparkSession.range(len(names)).select(F.col("id").cast("int").alias("i"))
+            .select("i", F.explode(F.sequence(F.col("i"), F.lit(len(names) - 1))).alias("j")))
+    full = grid.join(scored, ["i", "j"], "left")
+    both = full.select(F.col("i").alias("a"), F.col("j").alias("b"), "r").union(
+        full.filter(F.col("i") != F.col("j")).select(F.col("j").alias("a"), F.col("i").alias("b"), "r"))
+    return both.select(name_of[F.col("a")].alias("x"), name_of[F.col("b")].alias("y"), "r")
 
 
 def _unpivot_numeric(df: DataFrame, names: list[str]) -> DataFrame:

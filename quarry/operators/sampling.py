@@ -32,12 +32,13 @@ def exact_sample(df: DataFrame, group: str, ids: list[str], n: int, seed: int =
                  sigmas: float = 8.0) -> DataFrame:
     """``min(n, N)`` rows of every group, uniformly without replacement.
 
-    ``ids`` must identify a row uniquely within the input.  The result is
-    checkpointed to the shared folder (it is at most ``n`` rows per group), so
-    that its size can be verified without recomputing the draw.
+    ``ids`` must identify a row uniquely within the input.  Group sizes (one
+    row per group) and the sample (at most ``n`` rows per group) are
+    checkpointed to the shared folder, so the size check reads them back
+    instead of recomputing the draw.
     """
     keyed = df.withColumn("_u", hash_unit(seed, [F.col(c) for c in ids]))
-    sizes = keyed.groupBy(group).agg(F.count(F.lit(1)).alias("_N"))
+    sizes = keyed.groupBy(group).agg(F.count(F.lit(1)).alias("_N")).checkpoint(eager=True)
     factor = 1.0
     while True:
         margin = factor * (sigmas * math.sqrt(n) + 64)
@@ -47,9 +48,10 @@ def exact_sample(df: DataFrame, group: str, ids: list[str], n: int, seed: int =
         sample = (survivors.withColumn("_rn", F.row_number().over(w))
                   .filter(F.col("_rn") <= n)
                   .checkpoint(eager=True))
-        short = (sample.groupBy(group).agg(F.count(F.lit(1)).alias("_k"), F.first("_N").alias("_N"))
-                 .filter(F.col("_k") < F.least(F.col("_N"), F.lit(n))).limit(1).count())
-        missing_groups = sizes.join(sample.select(group).distinct(), group, "left_anti").limit(1).count()
-        if short == 0 and missing_groups == 0:
+        got = sample.groupBy(group).agg(F.count(F.lit(1)).alias("_k"))
+        short = (sizes.join(got, group, "left")
+                 .filter(F.coalesce(F.col("_k"), F.lit(0)) < F.least(F.col("_N"), F.lit(n)))
+                 .limit(1).count())
+        if short == 0:
             return sample.drop("_u", "_N", "_rn")
         factor *= 4.0

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_text, remove_stop_words, tokenize
+from quarry.operators.keywords import log_odds_scores, top_keywords
+from quarry.operators.partitioning import ensure_parallelism
 from quarry.operators.sampling import exact_sample
 from quarry.operators.text_counts import scaled_weights, term_counts, top_per_group, top_terms
 from quarry.session import work_dir
@@ -32,7 +34,7 @@ def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def with_tokens(messages: DataFrame, stop_words: list[str] | None = None) -> DataFrame:
     """Add ``clean_text``, ``tokens`` and ``tokens_clean`` to a message frame."""
-    return (messages.withColumn("clean_text", clean_text(F.col("text")))
+    return (ensure_parallelism(messages).withColumn("clean_text", clean_text(F.col("text")))
             .withColumn("tokens", tokenize(F.col("clean_text")))
             .withColumn("tokens_clean", remove_stop_words(F.col("tokens"), stop_words)))
 
@@ -127,3 +129,19 @@ def tweet_vocabulary(spark, data_dir, top: int = TOP_TERMS, sample_size: int = S
     cloud_weights(spark.read.parquet(f"{out}/sample"), cloud_size).write.mode(
         "overwrite").parquet(f"{out}/cloud_weights")
     return top_terms(counts, ["target"], top).select("target", "rank", "term", "n")
+
+
+def tweet_label_log_odds(spark, data_dir, alpha0: float = 200.0, z_min: float = 1.96,
+                         top: int = 100, stop_words: list[str] | None = None):
+    """Words that set each label apart from the other, by log-odds z-scores with a Dirichlet prior.
+
+    The review job's keyword method applied to the message corpus: counts of
+    cleaned tokens per label, each label scored against all other messages;
+    terms with ``z > z_min``, the ``top`` largest per label, ranked from 1.
+    """
+    tok = with_tokens(_messages(spark, data_dir).select("target", "text"), stop_words)
+    counts = term_counts(tok, ["target"], "tokens_clean")
+    ranked = top_keywords(log_odds_scores(counts, ["target"], alpha0=alpha0), ["target"], z_min, top)
+    sizes = _messages(spark, data_dir).groupBy("target").agg(F.count(F.lit(1)).alias("group_messages"))
+    return ranked.join(sizes, "target").select("target", "term", "count_group", "count_rest", "z",
+                                                "rank", "group_messages")

@@ -23,6 +23,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql.types import (ArrayType, IntegerType, LongType, StringType, StructField,
                                StructType)
 
+from quarry.operators.partitioning import ensure_parallelism
+
 TABLE_SCHEMA = StructType([
     StructField("page_id", LongType()),
     StructField("table_index", IntegerType()),
@@ -140,7 +142,7 @@ def _tables_of_batches(batches):
 def html_tables(pages: DataFrame, id_col: str = "page_id", html_col: str = "html") -> DataFrame:
     """One row per table of every page: ``page_id, table_index, caption, rows``."""
     src = pages.select(pages[id_col].cast("long").alias("page_id"), pages[html_col].alias("html"))
-    return src.mapInPandas(_tables_of_batches, TABLE_SCHEMA)
+    return ensure_parallelism(src).mapInPandas(_tables_of_batches, TABLE_SCHEMA)
 
 
 # Workers unpickle the parser by value, so they need not import this package.

@@ -1,6 +1,6 @@
 """Field extraction from scraped app-review HTML blocks.
 
-Each block is one review card.  A vectorized (Arrow-batched) pandas UDF
+Each block is one review card.  An Arrow-batched ``mapInPandas`` stage
 parses a block once with the standard library's ``html.parser`` and returns
 the raw pieces: the text of the first date span, the text of the first body
 div and the ``aria-label`` of the first stars div.  Turning them into a date,
@@ -16,17 +16,7 @@ from html.parser import HTMLParser
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import Column
-from pyspark.sql import functions as F
-from pyspark.sql.functions import pandas_udf
-from pyspark.sql.types import StringType, StructField, StructType
-
-BLOCK_FIELDS = StructType([
-    StructField("date_text", StringType()),
-    StructField("body", StringType()),
-    StructField("stars_label", StringType()),
-    StructField("has_stars", StringType()),
-])
+from pyspark.sql import DataFrame
 
 DEFAULT_CLASSES = {"date": "rv-date", "stars": "rv-stars", "body": "rv-body"}
 
@@ -91,16 +81,32 @@ def parse_block(html: str | None, date_class: str = "rv-date", body_class: str =
     return parser.result()
 
 
-def block_fields(html: Column, classes: dict[str, str] | None = None) -> Column:
-    """Struct column of the raw block pieces, parsed in Arrow batches."""
-    c = {**DEFAULT_CLASSES, **(classes or {})}
+PARSED_SCHEMA = ("arrival_seq bigint, device string, date_text string, body string, "
+                 "stars_label string, has_stars string")
+
+
+def _blocks_of_batches(classes: dict[str, str]):
+    def parse(batches):
+        for batch in batches:
+            rows = [parse_block(h, classes["date"], classes["body"], classes["stars"])
+                    for h in batch["html"]]
+            out = pd.DataFrame(rows, columns=["date_text", "body", "stars_label", "has_stars"])
+            out.insert(0, "device", batch["device"].to_numpy())
+            out.insert(0, "arrival_seq", batch["arrival_seq"].to_numpy())
+            yield out
+    return parse
 
-    @pandas_udf(BLOCK_FIELDS)
-    def _parse(blocks: pd.Series) -> pd.DataFrame:
-        rows = [parse_block(h, c["date"], c["body"], c["stars"]) for h in blocks]
-        return pd.DataFrame(rows, columns=["date_text", "body", "stars_label", "has_stars"])
 
-    return _parse(html)
+def block_pieces(blocks: DataFrame, classes: dict[str, str] | None = None) -> DataFrame:
+    """Raw pieces of every block, parsed in Arrow batches by ``mapInPandas``.
+
+    Input columns ``arrival_seq, device, html``; output ``arrival_seq, device,
+    date_text, body, stars_label, has_stars``.  Being an operator rather than
+    an expression, the parse runs exactly once per block: filters on its
+    output cannot be pushed below it.
+    """
+    c = {**DEFAULT_CLASSES, **(classes or {})}
+    return blocks.select("arrival_seq", "device", "html").mapInPandas(_blocks_of_batches(c), PARSED_SCHEMA)
 
 
 # Workers unpickle the parser by value, so they need not import this package.
