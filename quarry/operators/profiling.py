@@ -9,10 +9,12 @@ aggregates skip it.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import DoubleType, FloatType, NumericType
 
+from quarry.session import checkpoint_root
+
 STAT_COLUMNS = ["mean", "std", "min", "p25", "p50", "p75", "max"]
 
 
@@ -67,33 +69,102 @@ def distinct_counts(df: DataFrame) -> DataFrame:
     return _long_from_wide(wide, names, ["n_distinct"]).select("column", "n_distinct")
 
 
+QUARTILES = [0.25, 0.5, 0.75]
+# Above this many distinct values in a column, exact quartiles are selected
+# by a distributed sort instead of Spark's percentile buffer.
+PERCENTILE_BUFFER_LIMIT = 1_000_000
+
+
 def describe(df: DataFrame, columns: list[str] | None = None, exact: bool = True,
-             accuracy: int = 10_000) -> DataFrame:
+             accuracy: int = 10_000, buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
     ``exact`` quartiles interpolate linearly between neighbours (position
-    ``(n-1)q``), as Spark's ``percentile`` does; otherwise ``percentile_approx``
-    returns actual values within ``1/accuracy`` of the right rank, with a
-    bounded sketch per partition instead of a buffer of distinct values.
+    ``(n-1)q``).  Spark's ``percentile`` keeps one buffer entry per distinct
+    value, which is right for columns with few distinct values; when a sketch
+    estimate says some column has more than ``buffer_limit``, the quartiles of
+    every column are selected by :func:`exact_quantiles` (a distributed sort)
+    instead.  Without ``exact``, ``percentile_approx`` returns actual values
+    within ``1/accuracy`` of the right rank from a bounded sketch.
     """
     names = columns or numeric_columns(df)
+    use_sort = False
+    if exact:
+        est = df.agg(*[F.approx_count_distinct(present(df, n)).alias(f"d{i}")
+                       for i, n in enumerate(names)]).collect()[0]
+        use_sort = max(est) > buffer_limit
     aggs = []
     for i, n in enumerate(names):
         v = present(df, n).cast("double")
-        if exact:
-            qs = F.percentile(v, F.array(F.lit(0.25), F.lit(0.5), F.lit(0.75)))
+        if exact and not use_sort:
+            qs = F.percentile(v, F.array(*[F.lit(q) for q in QUARTILES]))
+        elif exact:
+            qs = F.lit(None).cast("array<double>")
         else:
-            qs = F.percentile_approx(v, [0.25, 0.5, 0.75], accuracy)
+            qs = F.percentile_approx(v, QUARTILES, accuracy)
         aggs += [F.count(v).alias(f"count__{i}"), F.avg(v).alias(f"mean__{i}"),
                  F.stddev_samp(v).alias(f"std__{i}"), F.min(v).alias(f"min__{i}"),
                  qs.alias(f"q__{i}"), F.max(v).alias(f"max__{i}")]
     wide = df.agg(*aggs)
     long = _long_from_wide(wide, names, ["count", "mean", "std", "min", "q", "max"])
+    if use_sort:
+        qs = exact_quantiles(_unpivot_numeric(df, names), QUARTILES)
+        long = long.drop("q").join(qs, "column", "left")
     return long.select(
         "column", F.col("count").cast("long").alias("count"), "mean", "std", "min",
         F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"), F.col("q")[2].alias("p75"), "max")
 
 
+def exact_quantiles(long: DataFrame, quantiles: list[float]) -> DataFrame:
+    """Exact interpolated quantiles of ``value`` per ``column``, without a per-column buffer.
+
+    Values are first counted per distinct ``(column, value)`` (a partial
+    aggregation).  Those counts are range-partitioned and sorted; running
+    counts within each partition plus per-partition offsets (one small row
+    per partition and column) give every distinct value's rank range.  The
+    values at the ranks ``floor((n-1)q)`` and the next one are then picked out
+    with a broadcast join against the small table of wanted ranks, so no task
+    holds more than one sorted partition.  Output: ``column, q`` with ``q``
+    the array of quantiles in the order asked.
+    """
+    spark = long.sparkSession
+    checkpoint_root(spark)
+    counts = long.groupBy("column", "value").agg(F.count(F.lit(1)).alias("cnt"))
+    ordered = (counts.orderBy("column", "value").withColumn("_mid", F.monotonically_increasing_id())
+               .withColumn("_part", F.shiftright(F.col("_mid"), 33))
+               .checkpoint(eager=True))
+    sums = ordered.groupBy("column", "_part").agg(F.sum("cnt").alias("_s"))
+    w_off = Window.partitionBy("column").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.withColumn("_off", F.coalesce(F.sum("_s").over(w_off), F.lit(0))).select(
+        "column", "_part", "_off")
+    w_run = Window.partitionBy("_part", "column").orderBy("_mid")
+    ranked = (ordered.join(F.broadcast(offsets), ["column", "_part"])
+              .withColumn("_end", F.col("_off") + F.sum("cnt").over(w_run))
+              .withColumn("_start", F.col("_end") - F.col("cnt")))
+    n = sums.groupBy("column").agg(F.sum("_s").alias("n"))
+    wanted = n.select("column", "n", F.explode(F.array(*[
+        F.struct(F.lit(i).alias("qi"), F.lit(q).alias("q")) for i, q in enumerate(quantiles)])).alias("t"))
+    pos = (F.col("n") - 1).cast("double") * F.col("t.q")
+    wanted = wanted.select("column", F.col("t.qi").alias("qi"), pos.alias("pos")).select(
+        "column", "qi", "pos", F.floor("pos").cast("long").alias("k_lo"),
+        F.ceil("pos").cast("long").alias("k_hi"))
+    ranks = wanted.select(F.col("column").alias("_c"), "qi", F.col("k_lo").alias("k")).union(
+        wanted.select(F.col("column").alias("_c"), "qi", F.col("k_hi").alias("k"))).distinct()
+    # One row per (column, quantile, rank): small and bounded, so broadcast.
+    hits = ranked.join(F.broadcast(ranks),
+                       (F.col("column") == F.col("_c")) & (F.col("k") >= F.col("_start"))
+                       & (F.col("k") < F.col("_end"))).select(F.col("_c").alias("column"), "qi", "k",
+                                                              "value")
+    picked = wanted.join(hits.withColumnRenamed("k", "k_lo").withColumnRenamed("value", "v_lo"),
+                         ["column", "qi", "k_lo"]).join(
+        hits.withColumnRenamed("k", "k_hi").withColumnRenamed("value", "v_hi"), ["column", "qi", "k_hi"])
+    frac = F.col("pos") - F.col("k_lo").cast("double")
+    value = F.col("v_lo") + frac * (F.col("v_hi") - F.col("v_lo"))
+    return (picked.groupBy("column").agg(F.sort_array(F.collect_list(F.struct("qi", value.alias("v"))))
+                                         .alias("_qs"))
+            .select("column", F.transform("_qs", lambda x: x["v"]).alias("q")))
+
+
 def correlation(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise complete rows.
 

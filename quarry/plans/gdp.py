@@ -68,14 +68,21 @@ def locate_main_tables(pages: DataFrame) -> DataFrame:
 
 
 def _last_wins_record(header: Column, cells: Column) -> Column:
-    """Map header[i] -> cells[i] for i below the shorter length; a repeated name keeps its last cell."""
+    """Map header[i] -> cells[i] for i below the shorter length; a repeated name keeps its last cell.
+
+    Headers without repeats (the usual case) take a native ``map_from_arrays``;
+    only rows of a table with a repeated header name take the slower path
+    that drops every entry whose name occurs again later.
+    """
     m = F.least(F.size(header), F.size(cells))
+    names, values = F.slice(header, 1, m), F.slice(cells, 1, m)
     idx = F.sequence(F.lit(0), m - 1)
     keep = F.filter(idx, lambda i: ~F.exists(F.sequence(i + 1, m - 1),
                                              lambda j: (j > i) & (j < m) & (header[j] == header[i])))
     entries = F.transform(keep, lambda i: F.struct(header[i].alias("key"), cells[i].alias("value")))
-    return F.when(m > 0, F.map_from_entries(entries)).otherwise(
-        F.create_map().cast("map<string,string>"))
+    return (F.when(m <= 0, F.create_map().cast("map<string,string>"))
+            .when(F.size(F.array_distinct(names)) == m, F.map_from_arrays(names, values))
+            .otherwise(F.map_from_entries(entries)))
 
 
 def table_records(main: DataFrame) -> DataFrame:
@@ -129,8 +136,15 @@ def validate_pages(main: DataFrame, records: DataFrame, transformed: DataFrame)
                       .cast("long").alias("n_rows"))
 
 
-def _stages(spark: SparkSession, data_dir: str):
+def _stages(spark: SparkSession, data_dir: str, materialize: bool = False):
+    """Main tables, records and cleaned rows of every page.
+
+    Jobs with several outputs ``materialize`` the main tables (one row per
+    page) with a checkpoint to the shared folder, so pages are parsed once.
+    """
     main = locate_main_tables(_pages(spark, data_dir))
+    if materialize:
+        main = main.checkpoint(eager=True)
     records = table_records(main)
     aliases = read_table(spark, data_dir, "country_regions")
     return main, records, transform_records(records, aliases)
@@ -228,7 +242,7 @@ def gdp_etl_json(spark, data_dir, output_dir: str | None = None, strict: bool =
     region, rounded half to even.
     """
     out = (output_dir or work_dir(spark, "gdp-etl-json")).rstrip("/")
-    main, records, transformed = _stages(spark, data_dir)
+    main, records, transformed = _stages(spark, data_dir, materialize=True)
     report = validate_pages(main, records, transformed)
     problems = report.filter(F.col("status") != "ok")
     problems.write.mode("overwrite").parquet(f"{out}/page_report")
@@ -288,7 +302,7 @@ def gdp_etl_stored(spark, data_dir, output_dir: str | None = None, strict: bool
     regional report rounded half away from zero, as SQL ``ROUND`` does.
     """
     out = (output_dir or work_dir(spark, "gdp-etl-stored")).rstrip("/")
-    main, records, transformed = _stages(spark, data_dir)
+    main, records, transformed = _stages(spark, data_dir, materialize=True)
     report = validate_pages(main, records, transformed)
     report.filter(F.col("status") != "ok").write.mode("overwrite").parquet(f"{out}/page_report")
     if strict:

@@ -85,3 +85,24 @@ def test_profile_matches_parts(spark, sf001):
     assert len(prof) == 12 and prof["model"]["mean"] is None
     for c in cars.NUMERIC:
         assert prof[c]["p50"] == desc[c]["p50"] and prof[c]["n_distinct"] == dist[c]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_sorted_selection_equals_percentile(spark, folder):
+    import os
+    from quarry.operators.profiling import describe
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    df = spark.read.parquet(os.path.join(data, "cars.parquet"))
+    a = {r["column"]: r for r in describe(df, cars.NUMERIC).collect()}
+    b = {r["column"]: r for r in describe(df, cars.NUMERIC, buffer_limit=0).collect()}
+    for c in cars.NUMERIC:
+        for q in ("p25", "p50", "p75"):
+            assert b[c][q] == pytest.approx(a[c][q], rel=1e-12, abs=1e-12), (c, q)
+
+
+def test_sorted_selection_small_cases(spark):
+    from quarry.operators.profiling import describe
+    df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, 5.0), (10.0, None)], "v double, w double")
+    r = {x["column"]: x for x in describe(df, buffer_limit=0).collect()}
+    assert (r["v"]["p25"], r["v"]["p50"], r["v"]["p75"]) == (1.75, 2.5, 4.75)
+    assert (r["w"]["p25"], r["w"]["p75"]) == (5.0, 5.0)
