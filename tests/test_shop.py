@@ -69,3 +69,61 @@ def test_matches_duckdb(spark, sf001, job, sql):
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
 def test_matches_duckdb_on_odd_rows(spark, odd_dir, job, sql):
     assert_same(job(spark, odd_dir), odd_dir, sql)
+
+
+def test_backup_copy_fails_when_present(spark, sf001):
+    first = shop.customers_backup_copy(spark, sf001, database="quarry_backup_test")
+    n = first.count()
+    with pytest.raises(Exception):
+        shop.customers_backup_copy(spark, sf001, database="quarry_backup_test")
+    assert spark.table("quarry_backup_test.customers_backup").count() == n
+
+
+def test_changes_are_seen_by_later_reads(spark, sf001):
+    changed = shop.customer_delete_where(spark, sf001)
+    assert spark.table("customers").count() == changed.count()
+    assert spark.table("customers").filter("customer_name = 'Garrow Foods'").count() == 0
+
+
+def test_not_in_with_null_and_empty(spark):
+    from quarry.operators.joins import equals_all, not_in
+    left = spark.createDataFrame([(1,), (None,)], "k int")
+    assert not_in(left, "k", spark.createDataFrame([(2,), (None,)], "k int"), "k").count() == 0
+    assert not_in(left, "k", spark.createDataFrame([], "k int"), "k").count() == 2
+    assert [r[0] for r in not_in(left, "k", spark.createDataFrame([(2,)], "k int"), "k").collect()] == [1]
+    one = spark.createDataFrame([(1,)], "k int")
+    cases = [([(1,), (1,)], 1), ([(1,), (2,)], 0), ([(1,), (None,)], 0), ([], 1)]
+    for rows, expected in cases:
+        assert equals_all(one, "k", spark.createDataFrame(rows, "k int"), "k").count() == expected
+
+
+def test_salted_pairs_cover_hot_key(spark):
+    from quarry.operators.joins import salted_self_pairs
+    df = spark.createDataFrame([(i, f"n{i}", "hot" if i < 60 else f"c{i % 3}") for i in range(90)] +
+                               [(1000, "x", None)], "id int, name string, city string")
+    pairs = salted_self_pairs(df, "city", "id", ["name"], rows_per_task=7)
+    got = sorted((r["id_1"], r["id_2"]) for r in pairs.collect())
+    rows = df.collect()
+    want = sorted((a["id"], b["id"]) for a in rows for b in rows
+                  if a["city"] is not None and a["city"] == b["city"] and a["id"] != b["id"])
+    assert got == want
+
+
+def test_like_and_glob_semantics(spark):
+    from pyspark.sql import functions as F
+    from quarry.functions.patterns import glob_match, like_ascii_ci
+    df = spark.createDataFrame([("Alfred",), ("Émile",), ("émile",), ("a_b\\c",), (None,)], "s string")
+    got = df.select(like_ascii_ci(F.col("s"), "a%").alias("a"), like_ascii_ci(F.col("s"), "é%").alias("e"),
+                    like_ascii_ci(F.col("s"), "a\\b%").alias("bs"),
+                    glob_match(F.col("s"), "[a-fA-F]*").alias("g")).collect()
+    assert [tuple(r) for r in got] == [(True, False, False, True), (False, False, False, False),
+                                       (False, True, False, False), (True, False, False, True),
+                                       (None, None, None, None)]
+
+
+def test_top_percent_rounds_up(spark):
+    from quarry.operators.ordering import leading_percent
+    df = spark.range(1, 8).withColumnRenamed("id", "k")
+    assert sorted(r[0] for r in leading_percent(df, "k", 50).collect()) == [1, 2, 3, 4]
+    big = spark.range(0, 5003).withColumnRenamed("id", "k")
+    assert leading_percent(big, "k", 37).count() == 1852
