@@ -127,3 +127,22 @@ def test_top_percent_rounds_up(spark):
     assert sorted(r[0] for r in leading_percent(df, "k", 50).collect()) == [1, 2, 3, 4]
     big = spark.range(0, 5003).withColumnRenamed("id", "k")
     assert leading_percent(big, "k", 37).count() == 1852
+
+
+def test_none_different_matches_duckdb(spark):
+    import duckdb
+    from quarry.operators.joins import none_different
+    cases = [[1, 1], [1, 2], [1, None], [None], [], [2]]
+    for inner in cases:
+        for key in (1, None):
+            left = spark.createDataFrame([(key,)], "k int")
+            right = spark.createDataFrame([(v,) for v in inner], "v int")
+            got = none_different(left, "k", right, "v").count()
+            con = duckdb.connect()
+            con.execute("CREATE TABLE l (k INT); CREATE TABLE r (v INT)")
+            con.execute("INSERT INTO l VALUES (?)", [key])
+            for v in inner:
+                con.execute("INSERT INTO r VALUES (?)", [v])
+            want = con.execute("SELECT count(*) FROM l WHERE NOT EXISTS "
+                               "(SELECT 1 FROM r WHERE r.v <> l.k)").fetchall()[0][0]
+            assert got == want, (inner, key)
