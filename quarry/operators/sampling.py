@@ -29,16 +29,19 @@ def hash_unit(seed: int, ids: list[Column]) -> Column:
 
 
 def exact_sample(df: DataFrame, group: str, ids: list[str], n: int, seed: int = 42,
-                 sigmas: float = 8.0) -> DataFrame:
+                 sigmas: float = 8.0, sizes: DataFrame | None = None) -> DataFrame:
     """``min(n, N)`` rows of every group, uniformly without replacement.
 
     ``ids`` must identify a row uniquely within the input.  Group sizes (one
-    row per group) and the sample (at most ``n`` rows per group) are
+    row per group, ``group, _N``) may be passed in when already known, saving
+    a pass.  Sizes and the sample (at most ``n`` rows per group) are
     checkpointed to the shared folder, so the size check reads them back
     instead of recomputing the draw.
     """
     keyed = df.withColumn("_u", hash_unit(seed, [F.col(c) for c in ids]))
-    sizes = keyed.groupBy(group).agg(F.count(F.lit(1)).alias("_N")).checkpoint(eager=True)
+    if sizes is None:
+        sizes = keyed.groupBy(group).agg(F.count(F.lit(1)).alias("_N"))
+    sizes = sizes.select(group, F.col("_N").cast("long").alias("_N")).checkpoint(eager=True)
     factor = 1.0
     while True:
         margin = factor * (sigmas * math.sqrt(n) + 64)

@@ -78,10 +78,18 @@ def token_population(spark: SparkSession, data_dir: str,
 
 
 def tweet_token_sample(spark, data_dir, n: int = SAMPLE_SIZE, seed: int = SEED,
-                       stop_words: list[str] | None = None):
-    """Exactly ``min(n, N)`` token occurrences per label, uniform without replacement."""
+                       stop_words: list[str] | None = None, counts: DataFrame | None = None):
+    """Exactly ``min(n, N)`` token occurrences per label, uniform without replacement.
+
+    ``counts`` (term counts per label), when already computed, give the label
+    sizes without another pass over the messages.
+    """
     pop = token_population(spark, data_dir, stop_words)
-    return exact_sample(pop, "target", ["_file", "_row", "_pos"], n, seed).select("target", "term")
+    sizes = None
+    if counts is not None:
+        sizes = counts.groupBy("target").agg(F.sum("n").alias("_N"))
+    return exact_sample(pop, "target", ["_file", "_row", "_pos"], n, seed,
+                        sizes=sizes).select("target", "term")
 
 
 def cloud_weights(sample: DataFrame, size: int = CLOUD_SIZE) -> DataFrame:
@@ -122,9 +130,11 @@ def tweet_vocabulary(spark, data_dir, top: int = TOP_TERMS, sample_size: int = S
     """
     messages = _messages(spark, data_dir).select(*MESSAGE_COLUMNS)
     tok = with_tokens(messages)
-    counts = term_counts(tok, ["target"], "tokens_clean")
+    # Term counts are small (one row per label and term); keeping them lets the
+    # sample take its label sizes from them instead of re-reading the corpus.
+    counts = term_counts(tok, ["target"], "tokens_clean").checkpoint(eager=True)
     out = (output_dir or work_dir(spark, "tweet-vocabulary")).rstrip("/")
-    sample = tweet_token_sample(spark, data_dir, sample_size, seed)
+    sample = tweet_token_sample(spark, data_dir, sample_size, seed, counts=counts)
     sample.write.mode("overwrite").parquet(f"{out}/sample")
     cloud_weights(spark.read.parquet(f"{out}/sample"), cloud_size).write.mode(
         "overwrite").parquet(f"{out}/cloud_weights")
