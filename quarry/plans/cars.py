@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quarry.operators import profiling
+from quarry.operators.outputs import write_reports
 from quarry.session import work_dir
 from quarry.sources.files import read_csv, write_csv
 from quarry.sources.tables import read_table
@@ -153,8 +154,7 @@ def car_profile(spark, data_dir, output_dir: str | None = None):
         "scatter": profiling.scatter_points(cars, SCATTER_PAIRS),
         "correlation": profiling.correlation(cars, NUMERIC),
     }
-    for name, report in side.items():
-        report.write.mode("overwrite").parquet(f"{out.rstrip('/')}/{name}")
+    write_reports(side, out)
     columns = profiling.column_summary(cars)
     distinct = profiling.distinct_counts(cars)
     stats = profiling.describe(cars, NUMERIC, exact=True).drop("count")

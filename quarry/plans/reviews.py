@@ -51,7 +51,10 @@ def label_sentiment(admitted: DataFrame) -> DataFrame:
 
 
 def stack_devices(frames: list[DataFrame]) -> DataFrame:
-    """Stack per-device frames by column name, keeping every row (no cross-device dedup)."""
+    """Stack per-device frames by column name, keeping every row (no cross-device dedup).
+
+    For feeds that arrive as one frame per device; columns one frame lacks are NULL.
+    """
     out = frames[0]
     for f in frames[1:]:
         out = out.unionByName(f, allowMissingColumns=True)
@@ -147,11 +150,12 @@ def review_stream_progress(spark, data_dir, root: str | None = None, quota: int
 # --------------------------------------------------------------------------- transform and load
 
 def review_sentiment(spark, data_dir):
-    """Admitted reviews of both devices, labelled positive or negative."""
-    admitted = admitted_batch(spark, data_dir).drop("slot")
-    per_device = [admitted.filter(F.col("device") == d) for d in ("phone", "tablet")]
-    others = admitted.filter(~F.col("device").isin("phone", "tablet"))
-    return label_sentiment(stack_devices(per_device + [others]))
+    """Admitted reviews of both devices, labelled positive or negative.
+
+    The admitted table already holds every device's rows side by side, which
+    is the stacked form; the same review admitted on two devices stays twice.
+    """
+    return label_sentiment(admitted_batch(spark, data_dir).drop("slot"))
 
 
 def review_group_sizes(spark, data_dir):
@@ -217,9 +221,7 @@ def review_analysis(spark, data_dir, root: str | None = None):
     """
     target = (root or work_dir(spark, "review-analysis")).rstrip("/")
     admitted = review_feed.collect_reviews(spark, data_dir, f"{target}/collect", glob=TABLE_GLOB)
-    per_device = [admitted.filter(F.col("device") == d) for d in ("phone", "tablet")]
-    others = admitted.filter(~F.col("device").isin("phone", "tablet"))
-    labelled = with_nouns(label_sentiment(stack_devices(per_device + [others])))
+    labelled = with_nouns(label_sentiment(admitted))
     write_csv(labelled, f"{target}/merged_csv", header=True)
     merged = read_csv(spark, f"{target}/merged_csv", SENTIMENT_SCHEMA + ", nouns string",
                       header=True, multi_line=True)

@@ -272,3 +272,11 @@ def test_keyword_weights_top_is_one(spark, sf001):
     for r in w:
         tops[(r["period"], r["sentiment"])] = max(tops[(r["period"], r["sentiment"])], r["weight"])
     assert tops and all(v == 1.0 for v in tops.values())
+
+
+def test_stack_devices_keeps_every_row(spark):
+    a = spark.createDataFrame([(1, "x")], "arrival_seq long, content string").withColumn("device", F.lit("phone"))
+    b = spark.createDataFrame([("x", 2.0)], "content string, rating double").withColumn("device", F.lit("tablet"))
+    rows = sorted(tuple(r) for r in reviews.stack_devices([a, b, a]).select(
+        "device", "arrival_seq", "content", "rating").collect())
+    assert rows == [("phone", 1, "x", None), ("phone", 1, "x", None), ("tablet", None, "x", 2.0)]
