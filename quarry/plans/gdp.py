@@ -48,8 +48,11 @@ def is_main_caption(caption: Column) -> Column:
     return caption.contains("GDP forecast") & F.lower(caption).contains("by country")
 
 
+PAGE_SCHEMA = "page_id bigint, url string, html string"
+
+
 def _pages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "gdp_pages").select("page_id", "html")
+    return read_table(spark, data_dir, "gdp_pages", PAGE_SCHEMA).select("page_id", "html")
 
 
 def locate_main_tables(pages: DataFrame) -> DataFrame:

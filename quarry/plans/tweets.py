@@ -29,7 +29,7 @@ SEED = 42
 
 
 def _messages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "tweets")
+    return read_table(spark, data_dir, "tweets", MESSAGE_SCHEMA)
 
 
 def with_tokens(messages: DataFrame, stop_words: list[str] | None = None) -> DataFrame:

@@ -14,9 +14,16 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """Read table ``name`` from the dataset folder ``base_dir``."""
-    return spark.read.parquet(table_path(base_dir, name))
+def read_table(spark: SparkSession, base_dir: str, name: str, schema: str | None = None) -> DataFrame:
+    """Read table ``name`` from the dataset folder ``base_dir``.
+
+    With ``schema`` (a DDL string) the named columns are read with fixed types
+    instead of the types stored in the files; other columns are not read.
+    """
+    reader = spark.read
+    if schema is not None:
+        reader = reader.schema(schema)
+    return reader.parquet(table_path(base_dir, name))
 
 
 def register_tables(spark: SparkSession, base_dir: str, names: list[str]) -> None:
