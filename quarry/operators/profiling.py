@@ -285,3 +285,27 @@ def pivot_counts(df: DataFrame, row_key: str, col_key: str, values: list,
     wide = kept.groupBy(row_key).pivot(col_key, values).count()
     return wide.select(row_key, *[F.coalesce(F.col(f"`{v}`"), F.lit(0)).cast("long")
                                   .alias(f"{prefix}{v}") for v in values])
+
+
+def grouped_summary(df: DataFrame, group: str, columns: list[str] | None = None) -> DataFrame:
+    """Count, mean, sample deviation, min and max of every numeric column per group value.
+
+    One aggregation pass grouped by ``group`` (partial aggregation, so a group
+    holding most rows is pre-summed in every task); rows with a NULL group are
+    dropped, as grouped profile views do.  Output:
+    ``group value, column, count, mean, std, min, max``.
+    """
+    names = [c for c in (columns or numeric_columns(df)) if c != group]
+    aggs = []
+    for i, n in enumerate(names):
+        v = present(df, n).cast("double")
+        aggs += [F.count(v).alias(f"count__{i}"), F.avg(v).alias(f"mean__{i}"),
+                 F.stddev_samp(v).alias(f"std__{i}"), F.min(v).alias(f"min__{i}"),
+                 F.max(v).alias(f"max__{i}")]
+    wide = df.filter(F.col(group).isNotNull()).groupBy(group).agg(*aggs)
+    rows = F.explode(F.array(*[
+        F.struct(F.lit(n).alias("column"), *[F.col(f"{f}__{i}").alias(f)
+                                             for f in ("count", "mean", "std", "min", "max")])
+        for i, n in enumerate(names)]))
+    return wide.select(group, rows.alias("r")).select(group, "r.column", F.col("r.count").cast("long")
+                                                      .alias("count"), "r.mean", "r.std", "r.min", "r.max")

@@ -163,6 +163,15 @@ def car_profile(spark, data_dir, output_dir: str | None = None):
                     *profiling.STAT_COLUMNS))
 
 
+def car_stats_by_transmission(spark, data_dir):
+    """Count, mean, deviation, min and max of every numeric column per transmission type.
+
+    The profile compares automatic and manual cars column by column; this is
+    that comparison as one grouped table (rows with unknown transmission are left out).
+    """
+    return profiling.grouped_summary(_cars(spark, data_dir), "am", NUMERIC)
+
+
 def _present_sql(c: str) -> str:
     # NaN is tested through its text form: DuckDB's isnan trusts Parquet
     # statistics, which leave NaN out.
@@ -221,3 +230,9 @@ SELECT g."column", g.bin, g.lo + g.bin * g.w AS edge_lo, g.lo + (g.bin + 1) * g.
           AND (p.v < g.lo + (g.bin + 1) * g.w OR (g.bin = 9 AND p.v <= g.hi))) AS n
 FROM grid g
 """
+
+CAR_STATS_BY_TRANSMISSION_SQL = " UNION ALL ".join(
+    f"SELECT am, '{c}' AS \"column\", count(v) AS count, avg(v) AS mean, stddev_samp(v) AS std, "
+    f"min(v) AS min, max(v) AS max FROM (SELECT am, {_present_sql(c)} AS v FROM cars "
+    f"WHERE am IS NOT NULL) GROUP BY am"
+    for c in NUMERIC if c != "am")

@@ -793,3 +793,40 @@ SELECT d.order_detail_id, d.order_id,
        coalesce(p.price, 0) * CAST(coalesce(d.quantity, 0) AS DOUBLE) AS line_value
 FROM shop_order_details d LEFT JOIN shop_products p ON d.product_id = p.product_id
 """
+
+
+def category_revenue_share(spark, data_dir):
+    """Revenue per product category, its share of all revenue, and its rank.
+
+    Order lines join their products (lines with unknown products, or NULL
+    price or quantity, add nothing); revenue is summed per category as
+    decimals, so the result does not depend on summation order.  The share
+    and rank are computed over one row per category.
+    """
+    d = _t(spark, data_dir, "shop_order_details").select("product_id", "quantity")
+    p = _t(spark, data_dir, "shop_products").select("product_id", "category_id", "price")
+    value = (F.col("price").cast("decimal(20,4)") * F.col("quantity").cast("decimal(20,0)"))
+    per_cat = (d.join(p, "product_id").filter(F.col("price").isNotNull() & F.col("quantity").isNotNull())
+               .groupBy("category_id").agg(F.sum(value).alias("_rev")))
+    whole = Window.partitionBy()
+    ranked = Window.orderBy(F.col("_rev").desc(), F.col("category_id").asc_nulls_first())
+    return per_cat.select(
+        "category_id", F.col("_rev").cast("double").alias("revenue"),
+        F.try_divide(F.col("_rev").cast("double"), F.sum(F.col("_rev").cast("double")).over(whole))
+        .alias("share"),
+        F.row_number().over(ranked).cast("int").alias("rank"))
+
+
+CATEGORY_REVENUE_SHARE_SQL = """
+WITH per_cat AS (
+    SELECT p.category_id,
+           sum(CAST(p.price AS DECIMAL(20, 4)) * CAST(d.quantity AS DECIMAL(20, 0))) AS rev
+    FROM shop_order_details d JOIN shop_products p ON d.product_id = p.product_id
+    WHERE p.price IS NOT NULL AND d.quantity IS NOT NULL
+    GROUP BY p.category_id
+)
+SELECT category_id, CAST(rev AS DOUBLE) AS revenue,
+       CAST(rev AS DOUBLE) / sum(CAST(rev AS DOUBLE)) OVER () AS share,
+       CAST(row_number() OVER (ORDER BY rev DESC, category_id ASC NULLS FIRST) AS INTEGER) AS rank
+FROM per_cat
+"""

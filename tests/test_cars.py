@@ -18,6 +18,7 @@ CASES = [
     (cars.car_correlation, cars.CAR_CORRELATION_SQL),
     (cars.car_histogram, cars.CAR_HISTOGRAM_SQL),
     (cars.car_scatter, cars.CAR_SCATTER_SQL),
+    (cars.car_stats_by_transmission, cars.CAR_STATS_BY_TRANSMISSION_SQL),
 ]
 
 

@@ -58,6 +58,7 @@ CASES = [
     (shop.customer_address_line, shop.CUSTOMER_ADDRESS_LINE_SQL),
     (shop.product_price_band, shop.PRODUCT_PRICE_BAND_SQL),
     (shop.order_line_value, shop.ORDER_LINE_VALUE_SQL),
+    (shop.category_revenue_share, shop.CATEGORY_REVENUE_SHARE_SQL),
 ]
 
 
