@@ -280,3 +280,19 @@ def test_stack_devices_keeps_every_row(spark):
     rows = sorted(tuple(r) for r in reviews.stack_devices([a, b, a]).select(
         "device", "arrival_seq", "content", "rating").collect())
     assert rows == [("phone", 1, "x", None), ("phone", 1, "x", None), ("tablet", None, "x", 2.0)]
+
+
+def test_replayed_micro_batch_does_not_duplicate(spark, sf001, tmp_path):
+    """A batch re-run after a failure (same batch id) replaces its own output."""
+    layout = review_feed.FeedLayout(str(tmp_path / "run"))
+    blocks = spark.read.parquet(os.path.join(sf001, "review_blocks.parquet"))
+    first = blocks.filter(F.col("arrival_seq") <= 800)
+    second = blocks.filter(F.col("arrival_seq") > 800)
+    review_feed.admit_micro_batch(first, 0, layout, 100, admission.PERIODS, None)
+    review_feed.admit_micro_batch(second, 1, layout, 100, admission.PERIODS, None)
+    once = sorted(tuple(r) for r in review_feed.admitted_rows(spark, layout).collect())
+    review_feed.admit_micro_batch(second, 1, layout, 100, admission.PERIODS, None)
+    again = sorted(tuple(r) for r in review_feed.admitted_rows(spark, layout).collect())
+    assert once == again
+    want = {(r["device"], r["arrival_seq"]) for r in reviews.review_quota_batch(spark, sf001, 100).collect()}
+    assert {(r[0], r[1]) for r in again} == want
