@@ -7,8 +7,9 @@ DataFrame jobs inside ``foreachBatch``, with the rows admitted so far as
 state:
 
 * ``admitted/batch=<id>``: admitted rows of each micro-batch (Parquet),
-* ``csv/batch=<id>/device=<device>``: the same rows as CSV with header
-  ``date,rating,period,content``, one folder per device,
+* ``csv/device=<device>/batch=<id>``: the same rows as CSV with header
+  ``date,rating,period,content``; everything below ``csv/device=<device>`` is
+  that device's CSV,
 * ``broken/batch=<id>``: broken-block counts per device and reason,
 * ``seen/batch=<id>``: for the deduplication stream, first arrivals emitted.
 
@@ -112,7 +113,10 @@ def admit_micro_batch(batch: DataFrame, batch_id: int, layout: FeedLayout, quota
         written = spark.read.parquet(target)
         rows = written.select("device", F.date_format("review_date", "yyyy-MM-dd").alias("date"),
                               "rating", "period", "content")
-        write_csv(rows, f"{layout.csv}/batch={batch_id}", header=True, partition_by=["device"])
+        # Devices are few (one output folder each), so their names may reach the driver.
+        for (device,) in written.select("device").distinct().collect():
+            write_csv(rows.filter(F.col("device") == device).drop("device"),
+                      f"{layout.csv}/device={device}/batch={batch_id}", header=True)
     finally:
         parsed.unpersist()
 

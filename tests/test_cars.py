@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarry.plans import cars
-from tests.oracle import assert_same, duckdb_rows
+from tests.compare import assert_same, duckdb_rows
 
 CASES = [
     (cars.car_shape, cars.CAR_SHAPE_SQL),

@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarry.plans import regions
-from tests.oracle import assert_same
+from tests.compare import assert_same
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "sf0.01", "odd"])

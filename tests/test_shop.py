@@ -5,7 +5,7 @@ from __future__ import annotations
 import pytest
 
 from quarry.plans import shop
-from tests.oracle import assert_same
+from tests.compare import assert_same
 
 CASES = [
     (shop.product_price_by_category, shop.PRODUCT_PRICE_BY_CATEGORY_SQL),

@@ -12,7 +12,7 @@ import pytest
 
 from quarry.functions.text import ENGLISH_STOP_WORDS
 from quarry.plans import tweets
-from tests.oracle import assert_same
+from tests.compare import assert_same
 
 STOP = set(ENGLISH_STOP_WORDS)
 
