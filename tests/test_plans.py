@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import pytest
 
-from quarry.plans import cars, gdp, shop, tweets
+from quarry.plans import cars, gdp, reviews, shop, tweets
 
 
 def plan_of(df) -> str:
@@ -55,3 +55,13 @@ def test_top_terms_use_group_limit(spark, sf001):
 def test_row_numbers_need_no_single_partition_window(spark, sf001):
     plan = plan_of(shop.customers_sorted(spark, sf001))
     assert "Window" not in plan and "SinglePartition" not in plan
+
+
+def test_group_limits_run_before_the_shuffle(spark, sf001):
+    for df in (reviews.review_quota_batch(spark, sf001), gdp.gdp_region_rank(spark, sf001)):
+        assert "WindowGroupLimit" in plan_of(df)
+
+
+def test_html_parsed_once_per_plan(spark, sf001):
+    plan = plan_of(reviews.review_block_parse(spark, sf001))
+    assert plan.count("MapInPandas") == 1
