@@ -261,6 +261,7 @@ def test_word_log_odds_matches_python(spark, sf001):
 
 def test_nouns_keep_compounds_and_drop_excluded(spark):
     from quarry.functions.korean import extract_nouns
+    # A made-up review sentence.
     df = spark.createDataFrame([("친구탭을 오픈채팅에서 카톡이 최악이에요 짜증나요",), (None,)], "t string")
     got = [r["n"] for r in df.select(extract_nouns(F.col("t")).alias("n")).collect()]
     assert got[0] == ["친구탭", "오픈채팅", "최악"] and got[1] == []

@@ -32,6 +32,7 @@ def messages(folder):
     return duckdb.sql(f"SELECT target, ids, text FROM '{path}'").fetchall()
 
 
+# Made-up messages for the test, with the features the cleaning must remove.
 @pytest.mark.parametrize("text,expected", [
     ("@bob Loving #Spark 4 ever! http://t.co/x", "loving spark ever"),
     ("I don't know", "i dont know"),
