@@ -11,7 +11,6 @@ reports as Parquet side outputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from quarry.operators import profiling
 from quarry.operators.outputs import write_reports

@@ -168,9 +168,8 @@ def customers_per_country(spark, data_dir, min_customers: int = 5):
     c = _t(spark, data_dir, "shop_customers")
     groups = (c.groupBy("country").agg(F.count("customer_id").alias("n_customers"))
               .filter(F.col("n_customers") > min_customers))
-    # The window runs over one row per country, not over customers.
-    w = Window.orderBy(F.col("n_customers").desc(), F.col("country").asc_nulls_first())
-    return groups.withColumn("rank", F.row_number().over(w).cast("int"))
+    order = [F.col("n_customers").desc(), F.col("country").asc_nulls_first()]
+    return global_row_number(groups, order, "rank").withColumn("rank", F.col("rank").cast("int"))
 
 
 CUSTOMERS_PER_COUNTRY_SQL = """
@@ -801,20 +800,22 @@ def category_revenue_share(spark, data_dir):
     Order lines join their products (lines with unknown products, or NULL
     price or quantity, add nothing); revenue is summed per category as
     decimals, so the result does not depend on summation order.  The share
-    and rank are computed over one row per category.
+    and rank are computed over the per-category table, which is checkpointed
+    once so the total and the ranking do not repeat the join.
     """
     d = _t(spark, data_dir, "shop_order_details").select("product_id", "quantity")
     p = _t(spark, data_dir, "shop_products").select("product_id", "category_id", "price")
     value = (F.col("price").cast("decimal(20,4)") * F.col("quantity").cast("decimal(20,0)"))
     per_cat = (d.join(p, "product_id").filter(F.col("price").isNotNull() & F.col("quantity").isNotNull())
                .groupBy("category_id").agg(F.sum(value).alias("_rev")))
-    whole = Window.partitionBy()
-    ranked = Window.orderBy(F.col("_rev").desc(), F.col("category_id").asc_nulls_first())
-    return per_cat.select(
-        "category_id", F.col("_rev").cast("double").alias("revenue"),
-        F.try_divide(F.col("_rev").cast("double"), F.sum(F.col("_rev").cast("double")).over(whole))
-        .alias("share"),
-        F.row_number().over(ranked).cast("int").alias("rank"))
+    per_cat = per_cat.checkpoint(eager=True)
+    total = per_cat.agg(F.sum(F.col("_rev").cast("double"))).scalar()
+    shares = per_cat.select("category_id", F.col("_rev"),
+                            F.col("_rev").cast("double").alias("revenue"),
+                            F.try_divide(F.col("_rev").cast("double"), total).alias("share"))
+    order = [F.col("_rev").desc(), F.col("category_id").asc_nulls_first()]
+    return global_row_number(shares, order, "rank").select(
+        "category_id", "revenue", "share", F.col("rank").cast("int").alias("rank"))
 
 
 CATEGORY_REVENUE_SHARE_SQL = """

@@ -13,9 +13,10 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_text, remove_stop_words, tokenize
 from quarry.operators.keywords import log_odds_scores, top_keywords
+from quarry.operators.ordering import global_row_number
 from quarry.operators.partitioning import ensure_parallelism
 from quarry.operators.sampling import exact_sample
-from quarry.operators.text_counts import scaled_weights, term_counts, top_per_group, top_terms
+from quarry.operators.text_counts import scaled_weights, term_counts, top_terms
 from quarry.session import work_dir
 from quarry.sources.files import read_csv, write_csv
 from quarry.sources.tables import read_table
@@ -48,9 +49,8 @@ def tweet_clean_tokens(spark, data_dir, stop_words: list[str] | None = None):
 def tweet_label_counts(spark, data_dir):
     """Messages per label, most frequent first, to inspect label balance."""
     counts = _messages(spark, data_dir).groupBy("target").agg(F.count(F.lit(1)).alias("n"))
-    # One row per label: a global rank over this tiny table is cheap.
-    return top_per_group(counts.withColumn("_all", F.lit(0)), ["_all"],
-                         [F.col("n").desc(), F.col("target").asc()], 1 << 30).drop("_all")
+    ranked = global_row_number(counts, [F.col("n").desc(), F.col("target").asc()], "rank")
+    return ranked.select("target", "n", F.col("rank").cast("int").alias("rank"))
 
 
 TWEET_LABEL_COUNTS_SQL = """

@@ -8,7 +8,6 @@ import re
 from collections import Counter, defaultdict
 from datetime import date
 
-import duckdb
 import pytest
 from pyspark.sql import functions as F
 
