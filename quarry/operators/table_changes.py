@@ -68,18 +68,20 @@ class VersionedTable:
         self.name = name
         self.root = root.rstrip("/")
         self.version = 0
+        self.current = current
         current.createOrReplaceTempView(name)
 
     def read(self) -> DataFrame:
-        return self.spark.table(self.name)
+        """The current version (held directly, so another job re-pointing the view cannot swap it)."""
+        return self.current
 
     def commit(self, new_table: DataFrame) -> DataFrame:
         self.version += 1
         path = f"{self.root}/v{self.version:06d}"
         new_table.write.mode("errorifexists").parquet(path)
-        committed = self.spark.read.parquet(path)
-        committed.createOrReplaceTempView(self.name)
-        return committed
+        self.current = self.spark.read.parquet(path)
+        self.current.createOrReplaceTempView(self.name)
+        return self.current
 
 
 def create_table_as(spark: SparkSession, database: str, location: str, table: str,
