@@ -26,7 +26,7 @@ from quarry.operators.keywords import keyword_weights, log_odds_scores, top_keyw
 from quarry.operators.text_counts import term_counts
 from quarry.session import work_dir
 from quarry.sources.files import read_csv, write_csv
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stream_source
 from quarry.streaming import review_feed
 
 GROUPS = ["period", "sentiment"]
@@ -36,7 +36,6 @@ ALPHA0 = 200.0
 Z_MIN = 1.96
 TOP_KEYWORDS = 100
 TABLE = "review_blocks"
-TABLE_GLOB = "review_blocks.parquet"
 
 
 def _blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,20 +128,23 @@ def review_collect(spark, data_dir, root: str | None = None, quota: int = admiss
     resumes and adds only new rows.
     """
     target = root or work_dir(spark, "review-collect")
-    return review_feed.collect_reviews(spark, data_dir, target, glob=TABLE_GLOB, quota=quota)
+    source, glob = stream_source(spark, data_dir, TABLE)
+    return review_feed.collect_reviews(spark, source, target, glob=glob, quota=quota)
 
 
 def review_stream_dedup(spark, data_dir, root: str | None = None):
     """First arrival of each review per device, read as a stream."""
     target = root or work_dir(spark, "review-dedup")
-    kept = review_feed.dedup_reviews(spark, data_dir, target, glob=TABLE_GLOB)
+    source, glob = stream_source(spark, data_dir, TABLE)
+    kept = review_feed.dedup_reviews(spark, source, target, glob=glob)
     return kept.select("device", "review_date", "content", "arrival_seq", "rating")
 
 
 def review_stream_progress(spark, data_dir, root: str | None = None, quota: int = admission.QUOTA):
     """Running admitted counts per device and period over the admitted-review stream."""
     target = (root or work_dir(spark, "review-progress")).rstrip("/")
-    review_feed.collect_reviews(spark, data_dir, target, glob=TABLE_GLOB, quota=quota)
+    source, glob = stream_source(spark, data_dir, TABLE)
+    review_feed.collect_reviews(spark, source, target, glob=glob, quota=quota)
     devices = admission.parsed_only(admission.parse_blocks(_blocks(spark, data_dir))).select("device")
     return review_feed.admission_progress(spark, review_feed.FeedLayout(target), devices, quota)
 
@@ -220,7 +222,8 @@ def review_analysis(spark, data_dir, root: str | None = None):
     broken counts), ``merged_csv`` and ``keywords``.  Returns the keywords.
     """
     target = (root or work_dir(spark, "review-analysis")).rstrip("/")
-    admitted = review_feed.collect_reviews(spark, data_dir, f"{target}/collect", glob=TABLE_GLOB)
+    source, glob = stream_source(spark, data_dir, TABLE)
+    admitted = review_feed.collect_reviews(spark, source, f"{target}/collect", glob=glob)
     labelled = with_nouns(label_sentiment(admitted))
     write_csv(labelled, f"{target}/merged_csv", header=True)
     merged = read_csv(spark, f"{target}/merged_csv", SENTIMENT_SCHEMA + ", nouns string",

@@ -30,3 +30,19 @@ def register_tables(spark: SparkSession, base_dir: str, names: list[str]) -> Non
     """Expose tables as temporary views, for jobs written in SQL."""
     for name in names:
         read_table(spark, base_dir, name).createOrReplaceTempView(name)
+
+
+def stream_source(spark: SparkSession, base_dir: str, name: str) -> tuple[str, str | None]:
+    """Folder and file-name filter for reading table ``name`` as a file stream.
+
+    A table stored as a folder of part files is streamed from that folder; a
+    table stored as a single file is streamed from the dataset folder with a
+    filter on its file name (a file stream needs a folder to watch).
+    """
+    path = table_path(base_dir, name)
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hadoop_path) and fs.getFileStatus(hadoop_path).isDirectory():
+        return path, None
+    return base_dir.rstrip("/"), f"{name}.parquet"

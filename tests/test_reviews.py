@@ -296,3 +296,12 @@ def test_replayed_micro_batch_does_not_duplicate(spark, sf001, tmp_path):
     assert once == again
     want = {(r["device"], r["arrival_seq"]) for r in reviews.review_quota_batch(spark, sf001, 100).collect()}
     assert {(r[0], r[1]) for r in again} == want
+
+
+def test_collect_reads_a_table_stored_as_a_folder(spark, sf001, tmp_path):
+    data = str(tmp_path / "data")
+    spark.read.parquet(os.path.join(sf001, "review_blocks.parquet")).repartition(3).write.parquet(
+        f"{data}/review_blocks.parquet")
+    got = {(r["device"], r["arrival_seq"]) for r in reviews.review_collect(spark, data).collect()}
+    want = {(r["device"], r["arrival_seq"]) for r in reviews.review_quota_batch(spark, sf001).collect()}
+    assert got == want
