@@ -46,7 +46,8 @@ def global_row_number(df: DataFrame, order: list[Column], name: str = "pos") ->
     return numbered.drop("_mid", "_part", "_off")
 
 
-def smallest_by_key(df: DataFrame, key: str, k: Column | int, accuracy: int = 100_000) -> DataFrame:
+def smallest_by_key(df: DataFrame, key: str, k: Column | int, accuracy: int = 100_000,
+                    n: int | None = None) -> DataFrame:
     """Rows whose unique ``key`` is among the ``k`` smallest, as ``ORDER BY key LIMIT k``.
 
     ``LIMIT k`` with a large ``k`` gathers ``k`` rows in one task.  Instead an
@@ -54,10 +55,11 @@ def smallest_by_key(df: DataFrame, key: str, k: Column | int, accuracy: int = 10
     it tells how far off it is, and only that gap (about ``n / accuracy`` rows)
     is resolved with a small ordered limit.  The result is a filter, so the
     returned rows stay spread over the input's partitions.  ``key`` must be
-    unique and non-NULL.
+    unique and non-NULL; ``n``, its row count, may be passed when known.
     """
     keys = df.select(F.col(key).alias("_k")).filter(F.col("_k").isNotNull())
-    n = keys.count()
+    if n is None:
+        n = keys.count()
     k = int(k)
     if k <= 0:
         return df.limit(0)
@@ -86,4 +88,4 @@ def leading_percent(df: DataFrame, key: str, percent: float) -> DataFrame:
         k = (n * percent + 99) // 100
     else:
         k = math.ceil(n * percent / 100)
-    return smallest_by_key(df, key, k)
+    return smallest_by_key(df, key, k, n=n)
