@@ -65,7 +65,10 @@ class FeedLayout:
 ADMITTED_SCHEMA = ("device string, arrival_seq bigint, review_date date, rating double, "
                    "period string, content string, slot int, batch long")
 SEEN_SCHEMA = ("device string, review_date date, content string, arrival_seq bigint, "
-               "rating double, batch long")
+               "rating double, batch long, bucket int")
+# Kept review keys are spread over this many hash buckets, so a micro-batch
+# reads back only the buckets its own keys fall into.
+SEEN_BUCKETS = 256
 
 
 def feed_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
@@ -147,15 +150,32 @@ def admitted_rows(spark: SparkSession, layout: FeedLayout) -> DataFrame:
     return _earlier(spark, layout.admitted, ADMITTED_SCHEMA, 1 << 62).select(*admission.ADMITTED_COLUMNS)
 
 
-def dedup_micro_batch(batch: DataFrame, batch_id: int, layout: FeedLayout, classes) -> None:
-    """First arrival per ``(device, review_date, content)`` for one micro-batch."""
+def _key_bucket(buckets: int):
+    return F.pmod(F.xxhash64("device", "review_date", "content"), F.lit(buckets)).cast("int")
+
+
+def dedup_micro_batch(batch: DataFrame, batch_id: int, layout: FeedLayout, classes,
+                      buckets: int = SEEN_BUCKETS) -> None:
+    """First arrival per ``(device, review_date, content)`` for one micro-batch.
+
+    Keys kept by earlier batches are stored per hash bucket; only the buckets
+    of this batch's keys are read back (partition pruning), so a small
+    micro-batch does not scan the whole history.
+    """
     spark = batch.sparkSession
-    before = _earlier(spark, layout.seen, SEEN_SCHEMA, batch_id)
-    firsts = admission.first_arrivals(admission.parsed_only(admission.parse_blocks(batch, classes)))
-    fresh = firsts.join(before.select("device", "review_date", "content"),
-                        ["device", "review_date", "content"], "left_anti")
-    fresh.select("device", "review_date", "content", "arrival_seq", "rating").write.mode(
-        "overwrite").parquet(f"{layout.seen}/batch={batch_id}")
+    firsts = (admission.first_arrivals(admission.parsed_only(admission.parse_blocks(batch, classes)))
+              .withColumn("bucket", _key_bucket(buckets))
+              .persist())
+    try:
+        # At most ``buckets`` small numbers reach the driver.
+        touched = [r[0] for r in firsts.select("bucket").distinct().collect()]
+        before = _earlier(spark, layout.seen, SEEN_SCHEMA, batch_id).filter(F.col("bucket").isin(touched))
+        fresh = firsts.join(before.select("device", "review_date", "content", "bucket"),
+                            ["device", "review_date", "content", "bucket"], "left_anti")
+        (fresh.select("device", "review_date", "content", "arrival_seq", "rating", "bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{layout.seen}/batch={batch_id}"))
+    finally:
+        firsts.unpersist()
 
 
 def dedup_reviews(spark: SparkSession, source_dir: str, root: str, glob: str | None = None,
@@ -170,7 +190,7 @@ def dedup_reviews(spark: SparkSession, source_dir: str, root: str, glob: str | N
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return _earlier(spark, layout.seen, SEEN_SCHEMA, 1 << 62).drop("batch")
+    return _earlier(spark, layout.seen, SEEN_SCHEMA, 1 << 62).drop("batch", "bucket")
 
 
 def progress_micro_batch(batch: DataFrame, batch_id: int, layout: FeedLayout) -> None:
