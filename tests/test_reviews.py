@@ -305,3 +305,14 @@ def test_collect_reads_a_table_stored_as_a_folder(spark, sf001, tmp_path):
     got = {(r["device"], r["arrival_seq"]) for r in reviews.review_collect(spark, data).collect()}
     want = {(r["device"], r["arrival_seq"]) for r in reviews.review_quota_batch(spark, sf001).collect()}
     assert got == want
+
+
+def test_kept_keys_are_read_back_by_bucket(spark, sf001, tmp_path):
+    root = str(tmp_path / "run")
+    review_feed.dedup_reviews(spark, sf001, root, glob="review_blocks.parquet").count()
+    layout = review_feed.FeedLayout(root)
+    df = review_feed._earlier(spark, layout.seen, review_feed.SEEN_SCHEMA, 1).filter(
+        F.col("bucket").isin([1, 2]))
+    spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
+    plan = df._jdf.queryExecution().executedPlan().toString()
+    assert "bucket" in plan.split("PartitionFilters:")[1].split("]")[0]
