@@ -68,7 +68,7 @@ SEEN_SCHEMA = ("device string, review_date date, content string, arrival_seq big
                "rating double, batch long, bucket int")
 # Kept review keys are spread over this many hash buckets, so a micro-batch
 # reads back only the buckets its own keys fall into.
-SEEN_BUCKETS = 256
+SEEN_BUCKETS = 64
 
 
 def feed_stream(spark: SparkSession, source_dir: str, glob: str | None = None,
@@ -172,7 +172,9 @@ def dedup_micro_batch(batch: DataFrame, batch_id: int, layout: FeedLayout, class
         before = _earlier(spark, layout.seen, SEEN_SCHEMA, batch_id).filter(F.col("bucket").isin(touched))
         fresh = firsts.join(before.select("device", "review_date", "content", "bucket"),
                             ["device", "review_date", "content", "bucket"], "left_anti")
+        # One writer per bucket keeps the file count per batch at most ``buckets``.
         (fresh.select("device", "review_date", "content", "arrival_seq", "rating", "bucket")
+         .repartition("bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(f"{layout.seen}/batch={batch_id}"))
     finally:
         firsts.unpersist()
