@@ -127,6 +127,12 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
         F.min("place").cast("bigint").alias("first_word"), F.max("matching").cast("bigint").alias("matching_words"))
 
 
+def without_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
+    """The documents, all columns, that hold no benchmark passage; rows without an id stay."""
+    leaked = find_leaks(documents, benchmark).select("doc_id").distinct()
+    return documents.join(leaked, "doc_id", "left_anti").select(documents.columns)
+
+
 def document_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Documents that hold passages of the benchmark, with the items that they hold."""
     return find_leaks(read_table(spark, data_dir, "documents"), read_table(spark, data_dir, "benchmark"))

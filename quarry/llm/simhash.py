@@ -207,6 +207,13 @@ def near_duplicate_groups(documents: DataFrame, shingle: int = 5, max_bits: int
         "doc_id", F.lower(F.lpad(F.hex("code"), 16, "0")).alias("fingerprint"), "component_id")
 
 
+def without_near_duplicates(documents: DataFrame, shingle: int = 5, max_bits: int = 3) -> DataFrame:
+    """The documents, all columns, with the smallest id of each near-duplicate group; rows without an id stay."""
+    groups = near_duplicate_groups(documents, shingle, max_bits)
+    return documents.join(groups.where("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(
+        documents.columns)
+
+
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Near-duplicate group of every document: three-word shingles, up to three differing bits."""
     return near_duplicate_groups(read_table(spark, data_dir, "documents"), shingle=3, max_bits=3)

@@ -173,6 +173,12 @@ def score_toxicity(documents: DataFrame, model: dict) -> DataFrame:
     return map_texts(documents, "text", "score double, predicted int", prepare)
 
 
+def without_toxic(documents: DataFrame, model: dict) -> DataFrame:
+    """The documents, all columns, that the model doesn't call toxic."""
+    rows = documents.select(F.struct("*").alias("row"), "text")
+    return score_toxicity(rows, model).where("predicted = 0").select("row.*")
+
+
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Toxicity score of every document, from a model that never saw the held-out fifth's labels."""
     documents = read_table(spark, data_dir, "documents").select("doc_id", "text")
