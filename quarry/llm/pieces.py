@@ -100,6 +100,11 @@ def merge_path(edges: Column, size: Column) -> Column:
     return F.aggregate(rounds, begin, step)
 
 
+def joining(edges: Column) -> Column:
+    """The edges over two characters or more, the only ones that merge symbols."""
+    return F.filter(edges, lambda e: e["end"] - e["start"] > 1)
+
+
 def best_path(edges: Column, size: Column) -> Column:
     """Viterbi fold: the same result as ``merge_path``, for the path with the largest sum of scores.
 
@@ -133,7 +138,6 @@ def encode_units(distinct: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     edges = parts.join(F.broadcast(table), "piece", "left").where((F.col("id").isNotNull()) | (F.col("end") == 1))
     lattice = edges.groupBy("unit").agg(F.first("packs").alias("packs"), F.collect_list(F.when(
         F.col("id").isNotNull(), F.struct("start", "end", "score", "id"))).alias("edges"))
-    fold = merge_path if vocabulary.merges else best_path
     size = F.length("unit")
 
     def ids(starts: Column) -> Column:
@@ -147,7 +151,9 @@ def encode_units(distinct: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             F.substring(code, i, F.lit(2)), 16, 10).cast("int") + vocabulary.first_byte)
 
     places = F.sequence(F.lit(0), size)
-    coded = bound(fold(F.col("edges"), size), lambda rank: bound(
+    path = (bound(joining(F.col("edges")), lambda edges: merge_path(edges, size)) if vocabulary.merges
+            else best_path(F.col("edges"), size))
+    coded = bound(path, lambda rank: bound(
         F.filter(places, lambda p: F.get(rank, p) >= 0), ids))
     return lattice.select("unit", "packs", coded.alias("ids"))
 
