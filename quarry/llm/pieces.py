@@ -180,7 +180,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
                 yield pa.RecordBatch.from_arrays([pa.array([pack] * len(part), pa.int32()), pa.array(part)],
                                                  ["pack", "unit"])
 
-    distinct = packed.select("pack", "text").mapInArrow(needed, "pack int, unit string").groupBy("unit").agg(
+    distinct = packed.mapInArrow(needed, "pack int, unit string").groupBy("unit").agg(
         F.collect_set("pack").alias("packs"))
     coded = encode_units(distinct, vocabulary).select(F.explode("packs").alias("pack"), "unit", "ids")
 
