@@ -24,6 +24,7 @@ partial data, and any storage that Spark reaches will do.
 from __future__ import annotations
 
 import os
+from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
 from zlib import crc32
@@ -67,11 +68,17 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(x.ids, "<u4").tobytes() for x in found]
+        return [array("I", x.ids).tobytes() for x in found]
 
     def learn(self, words: list[str]) -> None:
-        """Remember the ids of words, or None for a word with white space at its edge."""
-        self.known.update(zip(words, self.encode(words)))
+        """Remember the ids of words, or None for a word with white space at its edge.
+
+        A final comma or stop after a letter is a piece of its own, so the word before it is looked up alone.
+        """
+        stems = {w: w[:-1] for w in words if w[-1:] in (",", ".") and w[-2:-1].isalpha()}
+        new = [w for w in {*words, *stems.values(), ",", "."} if w not in stems and w not in self.known]
+        self.known.update(zip(new, self.encode(new)))
+        self.known.update((w, self.known[stem] + self.known[w[-1]]) for w, stem in stems.items())
         self.known.update((w, None) for w in words if w[1:2].isspace() or w[-1:].isspace())
 
     def __call__(self, texts: list[str]) -> list[bytes]:
