@@ -1,18 +1,17 @@
-"""Korean review text: noun extraction and the word lists of the keyword analysis.
-
-A morphological analyzer is not available here, so :func:`extract_nouns` is
-an approximation built from native expressions: each white-space separated
-word is cut to its leading run of Hangul syllables; a word starting with a
-user compound yields that compound; a copula ending (``이에요``, ``예요``,
-``입니다`` ...) is removed and the stem kept as a noun; else one trailing case
-particle is removed; else a word with a predicate ending (``요``, ``다``,
-``네`` ...) is dropped as a verb or adjective.  The analyzer is a parameter
-of the jobs, so a real one can replace it.
+"""Korean review text: dictionary-based noun extraction and the word lists of the keyword analysis.
+
+A text is read as runs of Hangul syllables.  Particles and verb endings are
+words of the dictionary too, or are skipped, so nouns come out bare:
+``채팅방이`` gives ``채팅방``.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+import re
+from collections.abc import Callable
+
+import pandas as pd
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Nouns left out of the analysis as too generic (the app's own name, "update", "use", ...).
@@ -27,29 +26,38 @@ KEYWORD_STOP_WORDS = [
 MIN_TERM_LENGTH = 2
 
 HANGUL_RUN = "[\\uac00-\\ud7a3]+"
-COPULA_ENDING = "(이에요|예요|이에여|입니다|이다|이야|이네요|이죠)$"
-PREDICATE_ENDING = "(요|다|네|죠|까|지|고|서|면|게|며|니|어|아|해|함|음)$"
-PARTICLE_ENDING = ("(에서|에게|으로|까지|부터|처럼|보다|이랑|하고|이나|라도|마저|조차|"
-                   "은|는|이|가|을|를|에|의|도|만|와|과|로|랑|나)$")
-
-
-def _stem(word: Column) -> Column:
-    run = F.regexp_extract(word, "^(" + HANGUL_RUN + ")", 1)
-    compound = F.regexp_extract(run, "^(" + "|".join(USER_COMPOUNDS) + ")", 1)
-    stripped = F.regexp_replace(run, PARTICLE_ENDING, "")
-    return (F.when(F.length(compound) > 0, compound)
-            .when(run.rlike(COPULA_ENDING), F.regexp_replace(run, COPULA_ENDING, ""))
-            .when(run.rlike(PARTICLE_ENDING) & (F.length(stripped) > 0), stripped)
-            .when(run.rlike(PREDICATE_ENDING), F.lit(""))
-            .otherwise(run))
-
-
-def extract_nouns(text: Column, excluded: list[str] | None = None) -> Column:
-    """Approximate nouns of a review, in order, without excluded nouns; NULL text gives none."""
-    words = F.split(F.coalesce(text, F.lit("")), "\\s+")
-    stems = F.transform(words, _stem)
-    drop = EXCLUDED_NOUNS if excluded is None else list(excluded)
-    return F.filter(stems, lambda s: (F.length(s) > 0) & ~s.isin(drop))
+NOUN_TAGS = ("NNG", "NNP")
+
+
+def read_run(run: str, tags: dict[str, str], longest: int) -> list[str]:
+    """Nouns of a run of Hangul: from the left the longest known word, or one syllable further where none starts."""
+    nouns, at = [], 0
+    while at < len(run):
+        size = next((n for n in range(min(longest, len(run) - at), 0, -1) if run[at:at + n] in tags), 0)
+        if size and tags[run[at:at + size]] in NOUN_TAGS:
+            nouns.append(run[at:at + size])
+        at += size or 1
+    return nouns
+
+
+def noun_reader(dictionary: DataFrame) -> Callable[[Column], Column]:
+    """A function from a text column to the array of its nouns, by a dictionary of ``word, tag``.
+
+    The dictionary is that of a language, so it fits into every task.
+    """
+    tags = {r["word"]: r["tag"] for r in dictionary.select("word", "tag").collect()}
+    tags |= dict.fromkeys(USER_COMPOUNDS, "NNG")
+    longest, runs = max(map(len, tags)), re.compile("[\uac00-\ud7a3]+")
+
+    @F.pandas_udf("array<string>")
+    def nouns(texts: pd.Series) -> pd.Series:
+        return texts.map(lambda text: [n for run in runs.findall(text or "") for n in read_run(run, tags, longest)])
+
+    return nouns
+
+
+def without_excluded(nouns: Column, excluded: list[str]) -> Column:
+    return F.filter(nouns, lambda n: ~n.isin(excluded))
 
 
 def hangul_terms(text: Column) -> Column:

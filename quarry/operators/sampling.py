@@ -46,7 +46,7 @@ def exact_sample(df: DataFrame, group: str, ids: list[str], n: int, seed: int =
     while True:
         margin = factor * (sigmas * math.sqrt(n) + 64)
         cut = F.least(F.lit(1.0), (F.lit(float(n)) + F.lit(margin)) / F.col("_N").cast("double"))
-        survivors = keyed.join(sizes, group).filter(F.col("_u") < cut)
+        survivors = keyed.join(F.broadcast(sizes), group).filter(F.col("_u") < cut)
         w = Window.partitionBy(group).orderBy(F.col("_u"), *[F.col(c) for c in ids])
         sample = (survivors.withColumn("_rn", F.row_number().over(w))
                   .filter(F.col("_rn") <= n)

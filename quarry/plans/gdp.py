@@ -91,8 +91,8 @@ def _last_wins_record(header: Column, cells: Column) -> Column:
 def table_records(main: DataFrame) -> DataFrame:
     """Header-keyed records of each main table: ``page_id, row_pos, record, header``."""
     found = main.filter(F.col("found") & (F.size("rows") > 0))
-    rows = found.select("page_id", F.col("rows")[0].alias("header"),
-                        F.posexplode(F.slice("rows", 2, 1 << 30)).alias("_i", "cells"))
+    rows = found.select("page_id", F.get("rows", 0).alias("header"),
+                        F.posexplode(F.slice("rows", 2, F.size("rows"))).alias("_i", "cells"))
     return rows.select("page_id", (F.col("_i") + 1).cast("int").alias("row_pos"),
                        _last_wins_record(F.col("header"), F.col("cells")).alias("record"), "header")
 
@@ -125,7 +125,7 @@ def transform_records(records: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def validate_pages(main: DataFrame, records: DataFrame, transformed: DataFrame) -> DataFrame:
     """Per page: ``status`` (ok, no_main_table, no_imf_column), record and clean-row counts."""
-    header = main.select("page_id", "found", F.col("rows")[0].alias("header"))
+    header = main.select("page_id", "found", F.get("rows", 0).alias("header"))
     n_rec = records.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_records"))
     n_rows = transformed.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_rows"))
     status = (F.when(~F.col("found"), "no_main_table")

@@ -18,7 +18,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.functions.korean import (EXCLUDED_NOUNS, KEYWORD_STOP_WORDS, extract_nouns,
+from quarry.functions.korean import (EXCLUDED_NOUNS, KEYWORD_STOP_WORDS, noun_reader, without_excluded,
                                      hangul_terms, keep_terms)
 from quarry.functions.reviews import sentiment
 from quarry.operators import admission
@@ -68,9 +68,14 @@ def sentiment_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return label_sentiment(admitted_batch(spark, data_dir).drop("slot"))
 
 
-def with_nouns(labelled: DataFrame, analyzer=extract_nouns) -> DataFrame:
-    """Add ``nouns``: the review's nouns joined with spaces."""
-    return labelled.withColumn("nouns", F.array_join(analyzer(F.col("content")), " "))
+def with_nouns(labelled: DataFrame, dictionary: DataFrame, excluded: list[str] = EXCLUDED_NOUNS) -> DataFrame:
+    """Add ``nouns``: the review's nouns, without the excluded ones, joined with spaces."""
+    nouns = without_excluded(noun_reader(dictionary)(F.col("content")), excluded)
+    return labelled.withColumn("nouns", F.array_join(nouns, " "))
+
+
+def noun_dictionary(spark, data_dir) -> DataFrame:
+    return read_table(spark, data_dir, "korean_words")
 
 
 def noun_counts(with_noun_text: DataFrame, stop_words=KEYWORD_STOP_WORDS) -> DataFrame:
@@ -175,19 +180,24 @@ def review_csv_roundtrip(spark, data_dir, path: str | None = None):
 def review_nouns(spark, data_dir, excluded=EXCLUDED_NOUNS):
     """Per labelled review, its nouns (user compounds kept, excluded nouns dropped) joined by spaces."""
     labelled = sentiment_rows(spark, data_dir)
-    return with_nouns(labelled, lambda c: extract_nouns(c, excluded)).select(
+    return with_nouns(labelled, noun_dictionary(spark, data_dir), excluded).select(
         "device", "arrival_seq", "period", "sentiment", "nouns")
 
 
 def review_noun_counts(spark, data_dir):
     """Noun counts per period and sentiment (two or more characters, stop words removed)."""
-    return noun_counts(with_nouns(sentiment_rows(spark, data_dir)))
+    return noun_counts(with_nouns(sentiment_rows(spark, data_dir), noun_dictionary(spark, data_dir)))
+
+
+def review_noun_counts_exact(spark, data_dir):
+    """Occurrences of every dictionary noun per period and sentiment, to check the keyword chain row for row."""
+    return review_noun_counts(spark, data_dir).select(*GROUPS, F.col("term").alias("noun"), F.col("n").cast("bigint"))
 
 
 def review_keywords(spark, data_dir, alpha0: float = ALPHA0, z_min: float = Z_MIN,
                     top: int = TOP_KEYWORDS):
     """Each period and sentiment group's most distinctive nouns against all other reviews."""
-    labelled = with_nouns(sentiment_rows(spark, data_dir))
+    labelled = with_nouns(sentiment_rows(spark, data_dir), noun_dictionary(spark, data_dir))
     return keywords_from_counts(noun_counts(labelled), group_sizes(labelled), alpha0, z_min, top)
 
 
@@ -210,7 +220,7 @@ def review_word_log_odds(spark, data_dir, alpha0: float = ALPHA0, z_min: float =
 def review_merge(spark, data_dir, path: str | None = None):
     """Stack devices, label sentiment, extract nouns, write one merged CSV; returns the rows."""
     target = path or work_dir(spark, "review-merge") + "/merged_csv"
-    merged = with_nouns(review_sentiment(spark, data_dir))
+    merged = with_nouns(review_sentiment(spark, data_dir), noun_dictionary(spark, data_dir))
     write_csv(merged, target, header=True)
     return read_csv(spark, target, SENTIMENT_SCHEMA + ", nouns string", header=True, multi_line=True)
 
@@ -224,7 +234,7 @@ def review_analysis(spark, data_dir, root: str | None = None):
     target = (root or work_dir(spark, "review-analysis")).rstrip("/")
     source, glob = stream_source(spark, data_dir, TABLE)
     admitted = review_feed.collect_reviews(spark, source, f"{target}/collect", glob=glob)
-    labelled = with_nouns(label_sentiment(admitted))
+    labelled = with_nouns(label_sentiment(admitted), noun_dictionary(spark, data_dir))
     write_csv(labelled, f"{target}/merged_csv", header=True)
     merged = read_csv(spark, f"{target}/merged_csv", SENTIMENT_SCHEMA + ", nouns string",
                       header=True, multi_line=True)

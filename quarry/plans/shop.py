@@ -542,11 +542,17 @@ FROM shop_products p JOIN shop_suppliers s ON p.supplier_id = s.supplier_id
 """
 
 
+def _with_unmatched(parents: DataFrame, children: DataFrame, key: str) -> DataFrame:
+    """Left outer join as an inner and an anti join: a hot parent's children can then be split over tasks."""
+    alone = parents.join(children.select(key).distinct(), key, "left_anti")
+    return parents.join(children, key).unionByName(alone, allowMissingColumns=True)
+
+
 def customer_order_left(spark, data_dir):
     """Every customer with each of its orders; customers without orders get NULL."""
     c = _t(spark, data_dir, "shop_customers").select("customer_id", "customer_name")
     o = _t(spark, data_dir, "shop_orders").select("customer_id", "order_id")
-    return c.join(o, "customer_id", "left").select("customer_id", "customer_name", "order_id")
+    return _with_unmatched(c, o, "customer_id").select("customer_id", "customer_name", "order_id")
 
 
 CUSTOMER_ORDER_LEFT_SQL = """
@@ -557,10 +563,9 @@ FROM shop_customers c LEFT JOIN shop_orders o ON c.customer_id = o.customer_id
 
 def employee_order_right(spark, data_dir):
     """Orders RIGHT JOIN employees: every employee, with NULL order when it has none."""
-    o = _t(spark, data_dir, "shop_orders").select("order_id", F.col("employee_id").alias("o_emp"))
+    o = _t(spark, data_dir, "shop_orders").select("order_id", "employee_id")
     e = _t(spark, data_dir, "shop_employees").select("employee_id", "last_name", "first_name")
-    return (o.join(e, o["o_emp"] == e["employee_id"], "right")
-            .select("employee_id", "order_id", "last_name", "first_name"))
+    return _with_unmatched(e, o, "employee_id").select("employee_id", "order_id", "last_name", "first_name")
 
 
 EMPLOYEE_ORDER_RIGHT_SQL = """
@@ -572,9 +577,11 @@ FROM shop_orders o RIGHT JOIN shop_employees e ON o.employee_id = e.employee_id
 def customer_order_full(spark, data_dir):
     """Full outer join of customers and orders; unmatched rows of both sides stay."""
     c = _t(spark, data_dir, "shop_customers").select("customer_id", "customer_name")
-    o = _t(spark, data_dir, "shop_orders").select(F.col("customer_id").alias("o_cust"), "order_id")
-    return (c.join(o, c["customer_id"] == o["o_cust"], "full")
-            .select("customer_id", "customer_name", "order_id"))
+    o = _t(spark, data_dir, "shop_orders").select("customer_id", "order_id")
+    strangers = o.join(c.select("customer_id"), "customer_id", "left_anti").select(
+        F.lit(None).cast("bigint").alias("customer_id"), F.lit(None).cast("string").alias("customer_name"), "order_id")
+    known = _with_unmatched(c, o, "customer_id").select("customer_id", "customer_name", "order_id")
+    return known.unionByName(strangers)
 
 
 CUSTOMER_ORDER_FULL_SQL = """
@@ -606,7 +613,7 @@ WHERE a.customer_id <> b.customer_id AND a.city = b.city
 def customers_without_orders(spark, data_dir):
     """Customers no order refers to (an anti join)."""
     c = _t(spark, data_dir, "shop_customers").select("customer_id", "customer_name")
-    o = _t(spark, data_dir, "shop_orders").select("customer_id")
+    o = _t(spark, data_dir, "shop_orders").select("customer_id").distinct()
     return c.join(o, "customer_id", "left_anti")
 
 
@@ -620,7 +627,7 @@ WHERE o.customer_id IS NULL
 def customers_in_orders(spark, data_dir):
     """``customer_id IN (SELECT customer_id FROM orders)``, as a semi join."""
     c = _t(spark, data_dir, "shop_customers")
-    o = _t(spark, data_dir, "shop_orders").select("customer_id")
+    o = _t(spark, data_dir, "shop_orders").select("customer_id").distinct()
     return c.join(o, "customer_id", "left_semi")
 
 
@@ -644,7 +651,7 @@ SELECT * FROM shop_customers WHERE customer_id NOT IN (SELECT customer_id FROM s
 def suppliers_with_cheap_products(spark, data_dir, max_price: float = 10):
     """``EXISTS (product of this supplier with price < max_price)``."""
     s = _t(spark, data_dir, "shop_suppliers").select("supplier_id", "supplier_name")
-    p = _t(spark, data_dir, "shop_products").filter(F.col("price") < max_price).select("supplier_id")
+    p = _t(spark, data_dir, "shop_products").filter(F.col("price") < max_price).select("supplier_id").distinct()
     return s.join(p, "supplier_id", "left_semi")
 
 
@@ -658,7 +665,7 @@ def products_ordered_in_bulk(spark, data_dir, quantity: int = 10):
     """``product_id = ANY (lines with quantity = q)``, as a semi join."""
     p = _t(spark, data_dir, "shop_products").select("product_id", "product_name")
     d = (_t(spark, data_dir, "shop_order_details").filter(F.col("quantity") == quantity)
-         .select("product_id"))
+         .select("product_id").distinct())
     return p.join(d, "product_id", "left_semi")
 
 

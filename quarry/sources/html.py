@@ -42,11 +42,13 @@ class TableCollector(HTMLParser):
         self.open: list[dict] = []
         self.caption_depth = 0
         self.sup_depth = 0
+        self.text: list[str] = []
 
     def _table(self):
         return self.open[-1] if self.open else None
 
     def _close_cell(self, t):
+        self.caption_depth = self.sup_depth = 0  # an element left open ends with its cell
         if t["cell"] is not None:
             t["row"].append("".join(t["cell"]))
             t["cell"] = None
@@ -59,6 +61,7 @@ class TableCollector(HTMLParser):
             t["row"] = None
 
     def handle_starttag(self, tag, attrs):
+        self._end_text()
         t = self._table()
         if tag == "table":
             table = {"caption": None, "caption_parts": None, "rows": [], "row": None, "cell": None}
@@ -82,6 +85,7 @@ class TableCollector(HTMLParser):
             self.sup_depth += 1
 
     def handle_endtag(self, tag):
+        self._end_text()
         t = self._table()
         if t is None:
             return
@@ -100,11 +104,16 @@ class TableCollector(HTMLParser):
             self.sup_depth = max(0, self.sup_depth - 1)
 
     def handle_data(self, data):
-        t = self._table()
-        if t is None:
-            return
-        text = data.strip()
-        if not text:
+        self.text.append(data)
+
+    def handle_comment(self, data):
+        self._end_text()
+
+    def _end_text(self):
+        """Take in a text node, which the parser may have delivered in parts."""
+        text, t = "".join(self.text).strip(), self._table()
+        self.text = []
+        if t is None or not text:
             return
         if self.caption_depth and t["caption_parts"] is not None:
             t["caption_parts"].append(text)
@@ -113,6 +122,7 @@ class TableCollector(HTMLParser):
 
     def finish(self):
         self.close()
+        self._end_text()
         while self.open:
             self.handle_endtag("table")
         return [(i, t["caption"], t["rows"]) for i, t in enumerate(self.tables)]

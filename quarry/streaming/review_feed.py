@@ -24,6 +24,7 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -170,8 +171,10 @@ def dedup_micro_batch(batch: DataFrame, batch_id: int, layout: FeedLayout, class
         # At most ``buckets`` small numbers reach the driver.
         touched = [r[0] for r in firsts.select("bucket").distinct().collect()]
         before = _earlier(spark, layout.seen, SEEN_SCHEMA, batch_id).filter(F.col("bucket").isin(touched))
-        fresh = firsts.join(before.select("device", "review_date", "content", "bucket"),
-                            ["device", "review_date", "content", "bucket"], "left_anti")
+        # A copy with an earlier arrival than the kept one is stored too; reading takes the earliest.
+        keys = ["device", "review_date", "content", "bucket"]
+        kept = before.groupBy(*keys).agg(F.min("arrival_seq").alias("kept_seq"))
+        fresh = firsts.join(kept, keys, "left").where("kept_seq is null or arrival_seq < kept_seq")
         # One writer per bucket keeps the file count per batch at most ``buckets``.
         (fresh.select("device", "review_date", "content", "arrival_seq", "rating", "bucket")
          .repartition("bucket")
@@ -192,7 +195,10 @@ def dedup_reviews(spark: SparkSession, source_dir: str, root: str, glob: str | N
              .trigger(availableNow=True)
              .start())
     query.awaitTermination()
-    return _earlier(spark, layout.seen, SEEN_SCHEMA, 1 << 62).drop("batch", "bucket")
+    seen = _earlier(spark, layout.seen, SEEN_SCHEMA, 1 << 62)
+    first = F.min_by(F.struct("arrival_seq", "rating"), "arrival_seq").alias("first")
+    return seen.groupBy("device", "review_date", "content").agg(first).select(
+        "device", "review_date", "content", "first.*")
 
 
 def progress_micro_batch(batch: DataFrame, batch_id: int, layout: FeedLayout) -> None:
@@ -208,7 +214,7 @@ def admission_progress(spark: SparkSession, layout: FeedLayout, devices: DataFra
     pairs with nothing admitted, and whether each quota is met.
     """
     admitted = spark.readStream.schema(ADMITTED_SCHEMA).parquet(layout.admitted)
-    counts = admitted.groupBy("device", "period").agg(F.count(F.lit(1)).alias("admitted"))
+    counts = admitted.groupBy("device", "period").agg(F.max("slot").cast("long").alias("admitted"))
     query = (counts.writeStream.outputMode("complete")
              .foreachBatch(lambda df, bid: progress_micro_batch(df, bid, layout))
              .option("checkpointLocation", f"{layout.checkpoint}-progress")
@@ -217,7 +223,9 @@ def admission_progress(spark: SparkSession, layout: FeedLayout, devices: DataFra
     query.awaitTermination()
     try:
         final = spark.read.parquet(f"{layout.progress}/latest")
-    except Exception:
+    except AnalysisException as missing:  # nothing admitted yet
+        if missing.getCondition() != "PATH_NOT_FOUND":
+            raise
         final = spark.createDataFrame([], "device string, period string, admitted long")
     labels = F.array(*[F.lit(p[0]) for p in periods])
     grid = devices.select("device").distinct().select("device", F.explode(labels).alias("period"))

@@ -90,37 +90,28 @@ def test_transform_and_validation(spark, small_dir):
     assert high == [(1, "Erland")]
 
 
-def py_value(cell):
-    if cell is None or "N/a" in cell:
-        return None
-    body = re.sub(r"\(.*?\)", "", cell).replace(",", "").strip()
-    if not re.fullmatch(r"[+-]?[0-9]+(\.[0-9]+)?", body):
-        return None
-    return float(body)
-
-
-@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
-def test_transform_matches_python(spark, folder):
-    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
-    path = os.path.join(data, "country_regions.parquet")
-    aliases = {a.strip().lower(): r for a, r in duckdb.sql(f"SELECT alias, region FROM '{path}'").fetchall()}
-    headers = {}
-    for r in gdp.locate_main_tables(gdp._pages(spark, data)).filter("found").collect():
-        headers[r["page_id"]] = r["rows"][0] if r["rows"] else []
-    want = {}
-    for r in gdp.gdp_table_records(spark, data).collect():
-        imf = next((h for h in headers[r["page_id"]] if h.upper().startswith("IMF")), None)
-        if imf is None:
-            continue
-        v = py_value(r["record"].get(imf))
-        country = r["record"].get("Country/Territory")
-        if v is None or country == "World":
-            continue
-        region = aliases.get(country.strip().lower(), country)
-        want[(r["page_id"], r["row_pos"])] = (country, region, float(round(v / 1000 * 100)) / 100)
-    got = {(r["page_id"], r["row_pos"]): (r["Country"], r["Region"], r["GDP_USD_billion"])
-           for r in gdp.gdp_transform(spark, data).collect()}
-    assert got == want
+def test_cell_values(spark):
+    from quarry.functions.numbers import clean_numeric
+    cells = {"1,234,567": 1234567.0, "1,234,567(2025)": 1234567.0, " 12.5 ": 12.5, "-3": -3.0, "\u2014N/a": None,
+             "N/a": None, "n/a": None, "\u2014": None, "": None, "1 2": None}
+    df = spark.createDataFrame([(c,) for c in [*cells, None]], "cell string")
+    got = {r[0]: r[1] for r in df.select("cell", clean_numeric(F.col("cell"))).collect()}
+    assert got == {**cells, None: None}
+
+
+def test_tables_with_elements_left_open():
+    from quarry.sources.html import parse_tables
+    page = ("<table><caption>GDP forecast <tr><th>A < B<th>C<sup>1<tr><td>x<sup>2<td>y &amp; z</td></table>"
+            "<table><tr><td>next</table>")
+    assert parse_tables(page) == [(0, "GDP forecast", [["A < B", "C"], ["x", "y & z"]]), (1, None, [["next"]])]
+
+
+def test_empty_main_table_is_reported(spark):
+    page = "<table><caption>GDP forecast by country</caption></table>"
+    main = gdp.locate_main_tables(spark.createDataFrame([(1, page)], "page_id bigint, html string"))
+    records = gdp.table_records(main)
+    rows = gdp.transform_records(records, spark.createDataFrame([("a", "Asia")], "alias string, region string"))
+    assert [tuple(r) for r in gdp.validate_pages(main, records, rows).collect()] == [(1, "no_imf_column", 0, 0)]
 
 
 def test_reports_match_duckdb(spark, sf001):

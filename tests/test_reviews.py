@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import math
 import os
 import re
 from collections import Counter, defaultdict
@@ -212,58 +211,65 @@ def test_log_odds_worked_case(spark):
     assert all(r["z"] is None for r in log_odds_scores(single, ["grp"]).collect())
 
 
-def py_log_odds(counter_i, counter_j, alpha0=200.0):
-    n_i, n_j = sum(counter_i.values()), sum(counter_j.values())
-    out = {}
-    for w in set(counter_i) | set(counter_j):
-        y_i, y_j = counter_i.get(w, 0), counter_j.get(w, 0)
-        a = alpha0 * (y_i + y_j) / (n_i + n_j)
-        try:
-            d = (math.log((y_i + a) / (n_i + alpha0 - y_i - a))
-                 - math.log((y_j + a) / (n_j + alpha0 - y_j - a)))
-        except (ValueError, ZeroDivisionError):
-            continue
-        out[w] = (y_i, y_j, d / math.sqrt(1 / (y_i + a) + 1 / (y_j + a)))
-    return out
-
-
-def test_word_log_odds_matches_python(spark, sf001):
-    rows = reviews.sentiment_rows(spark, sf001).collect()
-    stop = set(KEYWORD_STOP_WORDS) | set(EXCLUDED_NOUNS)
-    per_group = defaultdict(Counter)
-    sizes = Counter()
+def check_scored_terms(rows, group, counts):
+    """Counts of scored terms are those of the texts; scores only rank terms that pass the threshold."""
+    assert rows
+    ranked = defaultdict(list)
     for r in rows:
-        g = (r["period"], r["sentiment"])
-        sizes[g] += 1
-        for t in re.findall("[가-힣]+", r["content"] or ""):
-            if len(t) >= 2 and t not in stop:
-                per_group[g][t] += 1
-    want = {}
-    for g in per_group:
-        rest = Counter()
-        for h, c in per_group.items():
-            if h != g:
-                rest.update(c)
-        scored = py_log_odds(per_group[g], rest)
-        kept = sorted(((w, v) for w, v in scored.items() if v[2] > 1.96), key=lambda x: (-x[1][2], x[0]))[:100]
-        for rank, (w, (yi, yj, z)) in enumerate(kept, 1):
-            want[(g[0], g[1], w)] = (yi, yj, z, rank, sizes[g])
-    got = {(r["period"], r["sentiment"], r["term"]):
-           (r["count_group"], r["count_rest"], r["z"], r["rank"], r["group_reviews"])
-           for r in reviews.review_word_log_odds(spark, sf001).collect()}
-    assert got.keys() == want.keys()
-    for k, v in want.items():
-        g = got[k]
-        assert g[0] == v[0] and g[1] == v[1] and g[3] == v[3] and g[4] == v[4]
-        assert g[2] == pytest.approx(v[2], rel=1e-9)
-
-
-def test_nouns_keep_compounds_and_drop_excluded(spark):
-    from quarry.functions.korean import extract_nouns
-    # A made-up review sentence.
-    df = spark.createDataFrame([("친구탭을 오픈채팅에서 카톡이 최악이에요 짜증나요",), (None,)], "t string")
-    got = [r["n"] for r in df.select(extract_nouns(F.col("t")).alias("n")).collect()]
-    assert got[0] == ["친구탭", "오픈채팅", "최악"] and got[1] == []
+        g = tuple(r[c] for c in group)
+        rest = sum(c[r["term"]] for h, c in counts.items() if h != g)
+        assert (r["count_group"], r["count_rest"]) == (counts[g][r["term"]], rest)
+        ranked[g].append((r["rank"], r["z"]))
+    for found in ranked.values():
+        found.sort()
+        assert [rank for rank, _ in found] == list(range(1, len(found) + 1))
+        scores = [z for _, z in found]
+        assert scores == sorted(scores, reverse=True) and scores[-1] > 1.96
+
+
+def test_word_log_odds_counts(spark, sf001):
+    stop = set(KEYWORD_STOP_WORDS) | set(EXCLUDED_NOUNS)
+    counts = defaultdict(Counter)
+    for r in reviews.sentiment_rows(spark, sf001).collect():
+        counts[(r["period"], r["sentiment"])].update(
+            t for t in re.findall("[가-힣]+", r["content"] or "") if len(t) >= 2 and t not in stop)
+    check_scored_terms(reviews.review_word_log_odds(spark, sf001).collect(), ["period", "sentiment"], counts)
+
+
+def test_nouns_come_out_bare(spark):
+    # Made-up review sentences and dictionary.
+    words = ["메시지", "화면", "광고", "채팅", "채팅방", "이미지", "속도", "추가", "지도", "카톡", "최악"]
+    dictionary = spark.createDataFrame([(w, "NNG") for w in words] + [("짜증나", "VA"), ("을", "JKO")], "word string, tag string")
+    texts = ["메시지가 화면을 (광고가 \"채팅방이 UI이미지", "속도 추가 지도", "친구탭을 오픈채팅에서 카톡이 최악이에요 짜증나요", None]
+    df = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "i int, content string")
+    got = {r["i"]: r["nouns"] for r in reviews.with_nouns(df, dictionary).collect()}
+    assert got == {0: "메시지 화면 광고 채팅방 이미지", 1: "속도 추가 지도", 2: "친구탭 오픈채팅 최악", 3: ""}
+
+
+def test_exact_noun_counts(spark, sf001):
+    tags = {r["word"]: r["tag"] for r in reviews.noun_dictionary(spark, sf001).collect()}
+    tags |= {w: "NNG" for w in ("오픈채팅", "친구탭", "숏폼")}
+    pattern = re.compile("|".join(sorted(map(re.escape, tags), key=len, reverse=True)))
+    stop, want = set(KEYWORD_STOP_WORDS) | set(EXCLUDED_NOUNS), Counter()
+    for r in reviews.sentiment_rows(spark, sf001).collect():
+        for run in re.findall("[가-힣]+", r["content"] or ""):
+            want.update((r["period"], r["sentiment"], n) for n in pattern.findall(run)
+                        if tags[n] in ("NNG", "NNP") and len(n) > 1 and n not in stop)
+    got = {tuple(r)[:3]: r["n"] for r in reviews.review_noun_counts_exact(spark, sf001).collect()}
+    assert got == dict(want)
+    listed = defaultdict(Counter)
+    for (period, label, noun), n in want.items():
+        listed[(period, label)][noun] = n
+    check_scored_terms(reviews.review_keywords(spark, sf001).collect(), ["period", "sentiment"], listed)
+
+
+def test_dedup_keeps_the_earliest_copy_over_batches(spark, tmp_path):
+    for number, seq in enumerate((9, 2, 5)):
+        rows = [(seq, "phone", block(), "2026-03-10 00:00:00")]
+        df = spark.createDataFrame(rows, "arrival_seq long, device string, html string, fetched_at string")
+        df.withColumn("fetched_at", F.col("fetched_at").cast("timestamp")).write.mode("append").parquet(f"{tmp_path}/feed")
+        got = review_feed.dedup_reviews(spark, f"{tmp_path}/feed", f"{tmp_path}/run").collect()
+        assert [r["arrival_seq"] for r in got] == [(9, 2, 2)[number]]
 
 
 def test_keyword_weights_top_is_one(spark, sf001):

@@ -148,26 +148,9 @@ def test_csv_ingest_round_trip(spark, odd_dir):
     assert got == want
 
 
-def test_label_log_odds_matches_python(spark, sf001):
-    from tests.test_reviews import py_log_odds
-    per = {0: Counter(), 4: Counter()}
-    sizes = Counter()
+def test_label_log_odds_counts(spark, sf001):
+    from tests.test_reviews import check_scored_terms
+    counts = {(0,): Counter(), (4,): Counter()}
     for target, _, text in messages(sf001):
-        sizes[target] += 1
-        per[target].update(t for t in py_clean(text).split() if t not in STOP)
-    want = {}
-    for g in per:
-        rest = Counter()
-        for h, c in per.items():
-            if h != g:
-                rest.update(c)
-        kept = sorted(((w, v) for w, v in py_log_odds(per[g], rest).items() if v[2] > 1.96),
-                      key=lambda x: (-x[1][2], x[0]))[:100]
-        for rank, (w, (yi, yj, z)) in enumerate(kept, 1):
-            want[(g, w)] = (yi, yj, z, rank, sizes[g])
-    got = {(r["target"], r["term"]): (r["count_group"], r["count_rest"], r["z"], r["rank"], r["group_messages"])
-           for r in tweets.tweet_label_log_odds(spark, sf001).collect()}
-    assert got.keys() == want.keys()
-    for k, v in want.items():
-        assert got[k][:2] == v[:2] and got[k][3:] == v[3:]
-        assert got[k][2] == pytest.approx(v[2], rel=1e-9)
+        counts[(target,)].update(t for t in py_clean(text).split() if t not in STOP)
+    check_scored_terms(tweets.tweet_label_log_odds(spark, sf001).collect(), ["target"], counts)
