@@ -55,7 +55,7 @@ class Encoder:
     Such a tokenizer starts a new piece at a single space before a word.  A
     text is therefore encoded word by word, and the library runs once for each
     different word.  A text with adjoining white space is encoded whole.
-    Control strings of the tokenizer inside a text are ordinary text.
+    A control string of the tokenizer inside a text gets its own id, as the library has it.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
@@ -63,7 +63,6 @@ class Encoder:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
-        self.tokenizer.encode_special_tokens = True
         self.known: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
