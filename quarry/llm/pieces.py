@@ -13,26 +13,40 @@ scores are log-probabilities.  ``merge_path`` is for vocabularies of merged
 pairs (BPE), whose scores are ranks: there the encoding isn't the path with the
 best sum, but joins neighbours again and again, the best-ranked piece first.
 
-Documents travel in packs of about one input partition.  Each pack gets the
-encoded units that it needs, and no task ever holds the whole corpus vocabulary.
+Texts aren't shuffled.  The task that reads them numbers the different units of a
+chunk of documents.  What travels is the list of these units once, and for the
+documents the numbers in compressed byte planes.  A chunk stays together from
+there on, so the join, the grouping and the final look-up need no further shuffle,
+and no task ever holds the whole corpus vocabulary.
 """
 
 from __future__ import annotations
 
 import os
+from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import islice
 
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
 
+from quarry.llm.common import slices
+from quarry.llm.token_files import pack, record_batch, unpack
+from quarry.operators.partitioning import ensure_parallelism
 from quarry.sources.tables import read_table
 
 SPACE = "▁"
 MAX_UNIT = 128
+CHUNK_CHARS = 100_000_000
+DOCUMENTS = 1 << 30  # slices of documents are numbered from here on, after the units of their chunk
+NUMBERED = pa.schema({"chunk": pa.int64(), "number": pa.int32(), "unit": pa.string(), "docs": pa.struct({
+    "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "planes": pa.list_(pa.binary())})})
 UNITS = regex.compile(rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+")
 
 
@@ -125,19 +139,21 @@ def best_path(edges: Column, size: Column) -> Column:
     return F.transform(F.sequence(F.lit(0), size), lambda p: F.array_position(starts, p).cast("int") - 1)
 
 
-def encode_units(distinct: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``unit, ids`` and the column ``packs`` for rows of different non-empty units."""
+def encode_units(numbered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``chunk, number, docs, ids`` for rows ``chunk, number, unit, docs``; a row without a unit has no ids."""
     usable = vocabulary.usable()
     longest = max((len(p) for p, _, _ in usable), default=1)
-    table = distinct.sparkSession.createDataFrame(usable, "piece string, id int, score double")
-    starts = distinct.select("unit", "packs", F.length("unit").alias("size")).select(
-        "*", F.explode(F.expr("sequence(0, size - 1)")).alias("start"))
-    ends = starts.select("*", F.explode(F.expr(f"sequence(start + 1, least(start + {longest}, size))")).alias("end"))
-    parts = ends.select("unit", "packs", "start", "end", F.expr("substring(unit, start + 1, end - start)").alias("piece"))
+    table = numbered.sparkSession.createDataFrame(usable, "piece string, id int, score double")
+    starts = numbered.select("*", F.explode_outer(F.expr("sequence(0, length(unit) - 1)")).alias("start"))
+    ends = starts.select("*", F.explode_outer(
+        F.expr(f"sequence(start + 1, least(start + {longest}, length(unit)))")).alias("end"))
+    parts = ends.withColumn("piece", F.expr("substring(unit, start + 1, end - start)"))
     # The vocabulary's size bounds this broadcast.  Unknown characters keep their units in the join.
-    edges = parts.join(F.broadcast(table), "piece", "left").where((F.col("id").isNotNull()) | (F.col("end") == 1))
-    lattice = edges.groupBy("unit").agg(F.first("packs").alias("packs"), F.collect_list(F.when(
-        F.col("id").isNotNull(), F.struct("start", "end", "score", "id"))).alias("edges"))
+    edges = parts.join(F.broadcast(table), "piece", "left").where(
+        F.col("id").isNotNull() | (F.col("end") == 1) | F.col("unit").isNull())
+    lattice = edges.groupBy("chunk", "number").agg(
+        F.first("unit").alias("unit"), F.first("docs").alias("docs"), F.collect_list(F.when(
+            F.col("id").isNotNull(), F.struct("start", "end", "score", "id"))).alias("edges"))
     size = F.length("unit")
 
     def ids(starts: Column) -> Column:
@@ -155,7 +171,55 @@ def encode_units(distinct: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             else best_path(F.col("edges"), size))
     coded = bound(path, lambda rank: bound(
         F.filter(places, lambda p: F.get(rank, p) >= 0), ids))
-    return lattice.select("unit", "packs", coded.alias("ids"))
+    return lattice.select("chunk", "number", "docs", F.when(F.col("unit").isNotNull(), coded).alias("ids"))
+
+
+def number_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Rows of ``NUMBERED``: every different unit of a chunk, and its documents as numbers of units."""
+    chunk, known, chars, slice_number = TaskContext.get().partitionId() << 32, {}, 0, DOCUMENTS
+    for rows in slices(batches, "text"):
+        if chars > CHUNK_CHARS:
+            chunk, known, chars, slice_number = chunk + 1, {}, 0, DOCUMENTS
+        before, sizes, numbers = len(known), [], array("I")
+        for text in rows.column("text").to_pylist():
+            own = units(text or "")
+            numbers.extend([known.setdefault(u, len(known)) for u in own])
+            sizes.append(len(own))
+            chars += len(text or "")
+        new = list(islice(known, before, None))
+        for i in range(0, len(new), 10_000):
+            part = new[i:i + 10_000]
+            yield record_batch([(chunk, before + i + n, u, None) for n, u in enumerate(part)], NUMBERED)
+        docs = {"doc_ids": rows.column("doc_id").to_pylist(), "sizes": sizes,
+                "planes": pack(np.frombuffer(numbers, "uint32"))}
+        yield record_batch([(chunk, slice_number, None, docs)], NUMBERED)
+        slice_number += 1
+
+
+def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``doc_id, ids`` from coded units in the order of their numbers, each chunk's documents after its units."""
+    parts, flat, edges = [], np.zeros(0, "int32"), np.zeros(1, "int64")
+    for batch in batches:
+        is_docs = batch.column("docs").is_valid().to_numpy(zero_copy_only=False)
+        borders = [0, *(np.flatnonzero(np.diff(is_docs)) + 1).tolist(), batch.num_rows]
+        for start, end in zip(borders, borders[1:]):
+            rows = batch.slice(start, end - start)
+            if start < end and not is_docs[start]:
+                parts.append(rows.column("ids"))
+                continue
+            if parts:
+                flat = np.concatenate([p.flatten().to_numpy() for p in parts])
+                edges = np.cumsum(np.concatenate([[0], *(p.value_lengths().to_numpy() for p in parts)]), dtype="int64")
+                parts = []
+            for docs in rows.column("docs").to_pylist():
+                at = unpack(docs["planes"], sum(docs["sizes"])).astype("int64")
+                sizes = edges[at + 1] - edges[at]
+                ends = np.concatenate([[0], np.cumsum(sizes)])
+                ids = flat[np.repeat(edges[at] - ends[:-1], sizes) + np.arange(ends[-1])]
+                offsets = ends[np.concatenate([[0], np.cumsum(docs["sizes"])])]
+                yield pa.RecordBatch.from_arrays([
+                    pa.array(docs["doc_ids"], pa.int64()),
+                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))], ["doc_id", "ids"])
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -164,40 +228,11 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     A null or empty text has no ids; repeated rows and null document ids stay.
     Runs of over 128 letters are encoded in parts.
     """
-    packs = max(1, documents.rdd.getNumPartitions())
-    packed = documents.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).withColumn(
-        "pack", F.pmod(F.xxhash64("doc_id", "text"), F.lit(packs)).cast("int")).repartition(packs, "pack")
-
-    def needed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[int, set[str]] = {}
-        for batch in batches:
-            for pack, text in zip(batch.column("pack").to_pylist(), batch.column("text").to_pylist()):
-                found.setdefault(pack, set()).update(units(text))
-        for pack, own in found.items():
-            rows = list(own)
-            for i in range(0, len(rows), 10_000):
-                part = rows[i:i + 10_000]
-                yield pa.RecordBatch.from_arrays([pa.array([pack] * len(part), pa.int32()), pa.array(part)],
-                                                 ["pack", "unit"])
-
-    distinct = packed.mapInArrow(needed, "pack int, unit string").groupBy("unit").agg(
-        F.collect_set("pack").alias("packs"))
-    coded = encode_units(distinct, vocabulary).select(F.explode("packs").alias("pack"), "unit", "ids")
-
-    def apply(texts: pa.Table, known: pa.Table) -> pa.Table:
-        place = {u: i for i, u in enumerate(known.column("unit").to_pylist())}
-        lists = known.column("ids").combine_chunks()
-        flat = lists.flatten().to_numpy().astype("int32")
-        edges = np.concatenate([[0], np.cumsum(lists.value_lengths().to_numpy())]).astype("int64")
-        values = []
-        for text in texts.column("text").to_pylist():
-            at = np.fromiter(map(place.__getitem__, units(text)), "int64")
-            sizes = edges[at + 1] - edges[at]
-            shift = np.repeat(edges[at] - np.cumsum(sizes) + sizes, sizes)
-            values.append(flat[shift + np.arange(len(shift))])
-        return pa.table({"doc_id": texts.column("doc_id"), "ids": pa.array(values, pa.list_(pa.int32()))})
-
-    return packed.groupBy("pack").cogroup(coded.groupBy("pack")).applyInArrow(apply, "doc_id bigint, ids array<int>")
+    numbered = ensure_parallelism(documents.select("doc_id", "text")).mapInArrow(
+        number_units, from_arrow_schema(NUMBERED))
+    coded = encode_units(numbered.repartition("chunk"), vocabulary)
+    return coded.sortWithinPartitions("chunk", "number").select("docs", "ids").mapInArrow(
+        put_together, "doc_id bigint, ids array<int>")
 
 
 def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:
