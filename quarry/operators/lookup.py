@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import strip_space
-from quarry.operators.joins import bounded_broadcast
 
 
 def normalized_name(col: Column) -> Column:
@@ -29,7 +28,7 @@ def region_lookup(names: DataFrame, name_col: str, aliases: DataFrame, alias_col
     distinct = names.select(F.col(name_col).alias("country")).filter(F.col("country").isNotNull()).distinct()
     table = aliases.select(normalized_name(F.col(alias_col)).alias("_key"),
                            F.col(region_col).alias("_region"))
-    joined = distinct.join(bounded_broadcast(table),
+    joined = distinct.join(table,
                            normalized_name(F.col("country")) == F.col("_key"), "left")
     matched = F.col("_key").isNotNull()
     region = F.when(matched, F.col("_region")).otherwise(F.col("country") if keep_unmatched else F.lit(None))

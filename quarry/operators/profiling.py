@@ -70,44 +70,28 @@ def distinct_counts(df: DataFrame) -> DataFrame:
 
 
 QUARTILES = [0.25, 0.5, 0.75]
-# Above this many distinct values in a column, exact quartiles are selected
-# by a distributed sort instead of Spark's percentile buffer.
-PERCENTILE_BUFFER_LIMIT = 1_000_000
 
 
 def describe(df: DataFrame, columns: list[str] | None = None, exact: bool = True,
-             accuracy: int = 10_000, buffer_limit: int = PERCENTILE_BUFFER_LIMIT) -> DataFrame:
+             accuracy: int = 10_000) -> DataFrame:
     """Count, mean, sample deviation, min, quartiles and max per numeric column.
 
     ``exact`` quartiles interpolate linearly between neighbours (position
-    ``(n-1)q``).  Spark's ``percentile`` keeps one buffer entry per distinct
-    value, which is right for columns with few distinct values; when a sketch
-    estimate says some column has more than ``buffer_limit``, the quartiles of
-    every column are selected by :func:`exact_quantiles` (a distributed sort)
-    instead.  Without ``exact``, ``percentile_approx`` returns actual values
-    within ``1/accuracy`` of the right rank from a bounded sketch.
+    ``(n-1)q``) and come from :func:`exact_quantiles`, a distributed sort.
+    Otherwise ``percentile_approx`` returns actual values within
+    ``1/accuracy`` of the right rank from a bounded sketch.
     """
     names = columns or numeric_columns(df)
-    use_sort = False
-    if exact:
-        est = df.agg(*[F.approx_count_distinct(present(df, n)).alias(f"d{i}")
-                       for i, n in enumerate(names)]).collect()[0]
-        use_sort = max(est) > buffer_limit
     aggs = []
     for i, n in enumerate(names):
         v = present(df, n).cast("double")
-        if exact and not use_sort:
-            qs = F.percentile(v, F.array(*[F.lit(q) for q in QUARTILES]))
-        elif exact:
-            qs = F.lit(None).cast("array<double>")
-        else:
-            qs = F.percentile_approx(v, QUARTILES, accuracy)
+        qs = F.lit(None).cast("array<double>") if exact else F.percentile_approx(v, QUARTILES, accuracy)
         aggs += [F.count(v).alias(f"count__{i}"), F.avg(v).alias(f"mean__{i}"),
                  F.stddev_samp(v).alias(f"std__{i}"), F.min(v).alias(f"min__{i}"),
                  qs.alias(f"q__{i}"), F.max(v).alias(f"max__{i}")]
     wide = df.agg(*aggs)
     long = _long_from_wide(wide, names, ["count", "mean", "std", "min", "q", "max"])
-    if use_sort:
+    if exact:
         qs = exact_quantiles(_unpivot_numeric(df, names), QUARTILES)
         long = long.drop("q").join(qs, "column", "left")
     return long.select(

@@ -11,6 +11,7 @@ reports as Parquet side outputs.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quarry.operators import profiling
 from quarry.operators.outputs import write_reports
@@ -114,6 +115,33 @@ GROUP BY mpg, hp
 """
 
 
+def car_describe_grouped(spark, data_dir):
+    """Count, mean, deviation, extremes and exact quartiles of every numeric column per transmission type."""
+    cars, names = _cars(spark, data_dir), [n for n in NUMERIC if n != "am"]
+    values = cars.select("am", F.explode(F.array(*[
+        F.struct(F.lit(n).alias("column"), profiling.present(cars, n).cast("double").alias("value")) for n in names]))
+        .alias("v")).select("am", "v.column", "v.value")
+    group = F.concat_ws(" ", "column", "am").alias("column")
+    quartiles = profiling.exact_quantiles(values.where("value is not null").select(group, "value"), profiling.QUARTILES)
+    stats = values.groupBy("am", "column").agg(
+        F.count("value").alias("count"), F.avg("value").alias("mean"), F.stddev_samp("value").alias("std"),
+        F.min("value").alias("min"), F.max("value").alias("max"))
+    return stats.join(quartiles.withColumnRenamed("column", "group"), group == F.col("group"), "left").select(
+        "am", "column", "count", "mean", "std", "min", F.col("q")[0].alias("p25"), F.col("q")[1].alias("p50"),
+        F.col("q")[2].alias("p75"), "max")
+
+
+CAR_DESCRIBE_GROUPED_SQL = """
+SELECT am, name AS "column", count(v) AS count, avg(v) AS mean,
+       CASE WHEN count(v) > 1 THEN stddev_samp(v) END AS std, min(v) AS min, quantile_cont(v, 0.25) AS p25,
+       quantile_cont(v, 0.5) AS p50, quantile_cont(v, 0.75) AS p75, max(v) AS max
+FROM (SELECT am, name, CASE WHEN NOT isnan(value) THEN value END AS v
+      FROM (SELECT am, CAST(COLUMNS(* EXCLUDE (model, am)) AS DOUBLE) FROM cars)
+      UNPIVOT INCLUDE NULLS (value FOR name IN (mpg, cyl, disp, hp, drat, wt, qsec, vs, gear, carb)))
+GROUP BY am, name
+"""
+
+
 def _inferred_name(dtype: str) -> str:
     return {"int": "int", "double": "double"}.get(dtype, "string")
 

@@ -21,7 +21,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import clean_numeric, round_half_even
-from quarry.operators.joins import bounded_broadcast
 from quarry.operators.lookup import normalized_name, region_lookup
 from quarry.operators.text_counts import top_per_group
 from quarry.session import work_dir
@@ -118,7 +117,7 @@ def transform_records(records: DataFrame, aliases: DataFrame) -> DataFrame:
     # The alias table is a small dimension: broadcast after a size check, so the
     # parsed rows are joined in place without a shuffle.
     table = aliases.select(normalized_name(F.col("alias")).alias("_key"), F.col("region").alias("_region"))
-    joined = cleaned.join(bounded_broadcast(table), normalized_name(F.col("Country")) == F.col("_key"), "left")
+    joined = cleaned.join(table, normalized_name(F.col("Country")) == F.col("_key"), "left")
     region = F.when(F.col("_key").isNotNull(), F.col("_region")).otherwise(F.col("Country"))
     return joined.select("page_id", "row_pos", "Country", region.alias("Region"), "GDP_USD_billion")
 
@@ -204,6 +203,24 @@ def gdp_transform(spark, data_dir):
     return _stages(spark, data_dir)[2]
 
 
+def revision_changes(rows: DataFrame, pages: DataFrame) -> DataFrame:
+    """Each country's GDP in every saved page beside its value in the latest earlier page that lists it."""
+    first = rows.where(F.col("Country").isNotNull()).groupBy("page_id", F.lower("Country").alias("country")).agg(
+        F.min_by("GDP_USD_billion", "row_pos").alias("gdp"))
+    times = pages.groupBy("page_id").agg(F.min("fetched_at").alias("fetched_at"))
+    earlier = Window.partitionBy("country").orderBy("fetched_at", "page_id")
+    change = F.col("gdp") - F.col("prev_gdp")
+    return (first.join(times, "page_id")
+            .withColumns({"prev_page_id": F.lag("page_id").over(earlier), "prev_gdp": F.lag("gdp").over(earlier)})
+            .select("page_id", "country", "gdp", "prev_page_id", "prev_gdp", change.alias("change"),
+                    F.when(F.col("prev_gdp") != 0, 100 * change / F.col("prev_gdp")).alias("change_pct")))
+
+
+def gdp_revision_changes(spark, data_dir):
+    """How every country's GDP changed from one saved revision of the page to the next."""
+    return revision_changes(gdp_transform(spark, data_dir), _pages(spark, data_dir))
+
+
 def gdp_high_gdp_report(spark, data_dir, threshold: float = HIGH_GDP_BILLIONS):
     """Per page, countries whose rounded GDP is at least ``threshold`` billion, ranked."""
     return high_gdp_report(_stages(spark, data_dir)[2], threshold)

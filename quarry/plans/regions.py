@@ -12,7 +12,6 @@ from __future__ import annotations
 from pyspark.sql import functions as F
 
 from quarry.functions.numbers import round_half_even
-from quarry.operators.joins import bounded_broadcast
 from quarry.operators.text_counts import top_per_group
 from quarry.sources.tables import read_table
 
@@ -21,9 +20,9 @@ def nation_revenue(spark, data_dir):
     """Order value per nation in millions, rounded to 2 decimals, with its region."""
     orders = read_table(spark, data_dir, "orders").select("o_custkey", "o_totalprice")
     customers = read_table(spark, data_dir, "customer").select("c_custkey", "c_nationkey")
-    nations = bounded_broadcast(read_table(spark, data_dir, "nation").select(
-        "n_nationkey", "n_name", "n_regionkey"))
-    regions = bounded_broadcast(read_table(spark, data_dir, "region").select("r_regionkey", "r_name"))
+    nations = read_table(spark, data_dir, "nation").select(
+        "n_nationkey", "n_name", "n_regionkey")
+    regions = read_table(spark, data_dir, "region").select("r_regionkey", "r_name")
     per_customer = (orders.groupBy("o_custkey")
                     .agg(F.sum(F.col("o_totalprice").cast("decimal(18,2)")).alias("v")))
     per_nation = (per_customer.join(customers, per_customer["o_custkey"] == customers["c_custkey"])

@@ -135,7 +135,7 @@ FROM shop_employees
 def orders_per_shipper(spark, data_dir):
     """Orders per shipper name over a left join; unknown shippers form the NULL group."""
     o = _t(spark, data_dir, "shop_orders").select("order_id", "shipper_id")
-    s = joins.bounded_broadcast(_t(spark, data_dir, "shop_shippers").select("shipper_id", "shipper_name"))
+    s = _t(spark, data_dir, "shop_shippers").select("shipper_id", "shipper_name")
     return (o.join(s, "shipper_id", "left").groupBy("shipper_name")
             .agg(F.count("order_id").alias("n_orders")))
 
@@ -688,6 +688,20 @@ WHERE product_id = ALL (SELECT product_id FROM shop_order_details WHERE quantity
 """
 
 
+def products_none_different(spark, data_dir, quantity: int = 10):
+    """Products for which no order line of another quantity names a different product."""
+    p = _t(spark, data_dir, "shop_products").select("product_id", "product_name")
+    d = _t(spark, data_dir, "shop_order_details").filter(F.col("quantity") != quantity)
+    return joins.none_different(p, "product_id", d, "product_id")
+
+
+PRODUCTS_NONE_DIFFERENT_SQL = """
+SELECT product_id, product_name FROM shop_products p
+WHERE NOT EXISTS (SELECT 1 FROM shop_order_details d
+                  WHERE d.quantity <> 10 AND d.product_id <> p.product_id)
+"""
+
+
 # --------------------------------------------------------------------------- unions
 
 def customer_supplier_countries(spark, data_dir):

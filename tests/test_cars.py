@@ -3,11 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.plans import cars
 from tests.compare import assert_same, duckdb_rows
 
 CASES = [
+    (cars.car_describe_grouped, cars.CAR_DESCRIBE_GROUPED_SQL),
     (cars.car_shape, cars.CAR_SHAPE_SQL),
     (cars.car_columns, cars.CAR_COLUMNS_SQL),
     (cars.car_distinct_counts, cars.CAR_DISTINCT_COUNTS_SQL),
@@ -94,16 +96,16 @@ def test_sorted_selection_equals_percentile(spark, folder):
     from quarry.operators.profiling import describe
     data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
     df = spark.read.parquet(os.path.join(data, "cars.parquet"))
-    a = {r["column"]: r for r in describe(df, cars.NUMERIC).collect()}
-    b = {r["column"]: r for r in describe(df, cars.NUMERIC, buffer_limit=0).collect()}
+    got = {r["column"]: r for r in describe(df, cars.NUMERIC).collect()}
     for c in cars.NUMERIC:
-        for q in ("p25", "p50", "p75"):
-            assert b[c][q] == pytest.approx(a[c][q], rel=1e-12, abs=1e-12), (c, q)
+        want = df.select(F.percentile(F.nanvl(F.col(c).cast("double"), F.lit(None)), F.array(
+            F.lit(0.25), F.lit(0.5), F.lit(0.75)))).first()[0]
+        assert [got[c][q] for q in ("p25", "p50", "p75")] == pytest.approx(want, rel=1e-12, abs=1e-12), c
 
 
 def test_sorted_selection_small_cases(spark):
     from quarry.operators.profiling import describe
     df = spark.createDataFrame([(1.0, None), (2.0, None), (3.0, 5.0), (10.0, None)], "v double, w double")
-    r = {x["column"]: x for x in describe(df, buffer_limit=0).collect()}
+    r = {x["column"]: x for x in describe(df).collect()}
     assert (r["v"]["p25"], r["v"]["p50"], r["v"]["p75"]) == (1.75, 2.5, 4.75)
     assert (r["w"]["p25"], r["w"]["p75"]) == (5.0, 5.0)

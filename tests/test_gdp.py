@@ -143,3 +143,14 @@ def test_json_roundtrip_is_exact_and_idempotent(spark, odd_dir, tmp_path):
     second = sorted(tuple(r) for r in gdp.gdp_json_roundtrip(spark, odd_dir, target).collect())
     want = sorted(tuple(r) for r in gdp.gdp_transform(spark, odd_dir).collect())
     assert first == want == second
+
+
+def test_changes_between_revisions(spark):
+    rows = spark.createDataFrame(
+        [(1, 1, "Erland", 100.0), (1, 4, "ERLAND", 7.0), (3, 1, "erland", 150.0), (2, 1, "Atlantis", 0.0),
+         (3, 2, "Atlantis", 2.0), (3, 3, None, 9.0)], "page_id long, row_pos int, Country string, GDP_USD_billion double")
+    pages = spark.createDataFrame([(1, "2024-03-01"), (2, "2024-01-01"), (3, "2024-02-01")],
+                                  "page_id long, fetched_at string")
+    got = {tuple(r) for r in gdp.revision_changes(rows, pages).collect()}
+    assert got == {(3, "erland", 150.0, None, None, None, None), (1, "erland", 100.0, 3, 150.0, -50.0, -100 / 3),
+                   (2, "atlantis", 0.0, None, None, None, None), (3, "atlantis", 2.0, 2, 0.0, 2.0, None)}

@@ -51,6 +51,7 @@ CASES = [
     (shop.suppliers_with_cheap_products, shop.SUPPLIERS_WITH_CHEAP_PRODUCTS_SQL),
     (shop.products_ordered_in_bulk, shop.PRODUCTS_ORDERED_IN_BULK_SQL),
     (shop.products_all_quantity, shop.PRODUCTS_ALL_QUANTITY_SQL),
+    (shop.products_none_different, shop.PRODUCTS_NONE_DIFFERENT_SQL),
     (shop.customer_supplier_countries, shop.CUSTOMER_SUPPLIER_COUNTRIES_SQL),
     (shop.customer_supplier_cities, shop.CUSTOMER_SUPPLIER_CITIES_SQL),
     (shop.cities_union_all, shop.CITIES_UNION_ALL_SQL),
