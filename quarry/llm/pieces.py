@@ -203,8 +203,10 @@ def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_docs = batch.column("docs").is_valid().to_numpy(zero_copy_only=False)
         borders = [0, *(np.flatnonzero(np.diff(is_docs)) + 1).tolist(), batch.num_rows]
         for start, end in zip(borders, borders[1:]):
+            if start == end:
+                continue
             rows = batch.slice(start, end - start)
-            if start < end and not is_docs[start]:
+            if not is_docs[start]:
                 parts.append(rows.column("ids"))
                 continue
             if parts:

@@ -131,3 +131,4 @@ def test_best_path_over_log_probabilities(spark):
     docs = spark.createDataFrame([(1, "abc"), (2, "ab")], "doc_id bigint, text string")
     got = {r.doc_id: [names[i] for i in r.ids] for r in pieces.encode_texts(docs, vocabulary).collect()}
     assert got == {1: ["▁a", "bc"], 2: ["▁ab"]}
+    assert pieces.encode_texts(docs.where("false"), vocabulary).collect() == []
