@@ -83,7 +83,7 @@ class BlockParser(HTMLParser):
             return
         self.open.append((tag, self.article, self.outside))
         self.counts[tag] += 1
-        if tag in ARTICLES and not self.article:
+        if tag in ARTICLES and not self.article and not self.outside:
             self.articles += 1
             self.article = self.articles
         if tag in OUTSIDE or tag not in ("html", "body", "main", "article") and self.hinted(attrs):
@@ -140,7 +140,7 @@ def main_text(html: str | None) -> str:
     parser.feed(html)
     parser.close()
     parser.flush()
-    blocks = [b for b in parser.blocks if b[2] or not parser.articles]
+    blocks = parser.blocks
     labels = [first_label(text, linked, outside) for text, linked, _, outside in blocks]
     return " ".join(b[0] for b, keep in zip(blocks, second_labels(blocks, labels)) if keep)
 

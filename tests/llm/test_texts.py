@@ -37,6 +37,15 @@ def test_undecided_blocks_follow_their_neighbours():
     assert html_text.main_text(f"<p>{long}</p><p>Indeed.</p>{links}<p>Top</p>") == f"{long} Indeed."
 
 
+LONG = "The house on the hill was old and it had a garden with a wall of stone. " * 3
+
+
+def test_main_text_beside_article_elements():
+    card = "<article><a href='/1'>Another story that you may want to read</a></article>"
+    assert html_text.main_text(f"<div><p>{LONG}</p></div>{card}{card}") == LONG.strip()
+    assert html_text.main_text(f"<div><p>{LONG}</p></div><aside><article>Nice one.</article></aside>") == LONG.strip()
+
+
 def test_pages_with_nulls_and_repeats(spark):
     rows = [(1, "u", "<article>a</article>"), (1, "u", "<article>a</article>"), (None, None, None), (2**60 + 1, "v", "")]
     got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
