@@ -28,27 +28,33 @@ il di che e non per sono della o os da em um uma com não het een van op te dat
 
 # Elements whose text is never part of an article.
 OUTSIDE = frozenset("""
-head title script style noscript template nav header footer aside form button select option textarea
+head title script style noscript template nav header footer aside button select option textarea
 iframe object svg canvas audio video dialog menu
 """.split())
 
-# Words in a class, id or role that mark menus, notices, adverts and reader comments.
-OUTSIDE_HINTS = frozenset("""
+# Words in a class, id or role that mark adverts, notices and reader comments: texts, but not the page's own.
+OTHER_TEXTS = frozenset("""
 ad ads advert adverts advertisement adsense sponsored sponsor promo promotion banner cookie cookies consent
-gdpr notice popup modal overlay newsletter subscribe signup login sidebar aside menu nav navbar navigation
-breadcrumb breadcrumbs footer header masthead comment comments respond disqus share sharing social related
-recommended widget toolbar pagination pager complementary contentinfo search
+gdpr notice popup modal overlay newsletter subscribe signup comment comments respond disqus share sharing social
+related recommended
+""".split())
+# Words that mark menus and other parts of the layout.
+LAYOUT = frozenset("""
+login sidebar aside menu nav navbar navigation breadcrumb breadcrumbs footer header masthead widget toolbar
+pagination pager complementary contentinfo search
 """.split())
 
 BLOCKS = frozenset("""
 address article blockquote body caption center dd details div dl dt fieldset figcaption figure h1 h2 h3 h4 h5 h6
-hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul
+form hr html legend li main ol p pre section summary table tbody td tfoot th thead tr ul
 """.split()) | OUTSIDE
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 ARTICLES = frozenset(("article", "main"))
 
 WORDS = re.compile(r"[^\W\d_]+")
 HINT_WORDS = re.compile(r"[a-z]+")
+# "has-sidebar" tells what stands beside or inside an element, not what the element is.
+BESIDE = re.compile(r"(?<![\w-])(?:has|no|with|without)[-_][\w-]+")
 
 LONG_BLOCK = 200
 CLEAR_BLOCK = 40
@@ -56,22 +62,35 @@ MAX_LINK_DENSITY = 0.5
 MIN_STOP_DENSITY = 0.2
 
 
+class Region:
+    """An element that a hint or its tag makes doubtful, or the page itself (without ``parent``)."""
+
+    def __init__(self, parent: Region | None = None, other_text: bool = False) -> None:
+        self.parent, self.other_text = parent, other_text
+        self.own_article = False  # an article in no smaller region
+        self.has_article = False
+        self.clear = 0  # characters of clear article text
+        self.outside = False
+
+
 class BlockParser(HTMLParser):
-    """Collects ``[text, characters inside links, article number, outside]`` for each text block."""
+    """Collects ``[text, characters inside links, article number, outside, region]`` for each text block."""
 
     def __init__(self) -> None:
         super().__init__(convert_charrefs=True)
         self.blocks: list[list] = []
-        self.open: list[tuple[str, int, bool]] = []
+        self.open: list[tuple[str, int, bool, Region]] = []
         self.counts: Counter[str] = Counter()
         self.parts: list[str] = []
         self.linked = 0
         self.article, self.articles, self.outside = 0, 0, False
+        self.region = Region()
+        self.regions = [self.region]
 
     def flush(self) -> None:
         text = " ".join("".join(self.parts).split())
         if text:
-            self.blocks.append([text, self.linked, self.article, self.outside])
+            self.blocks.append([text, self.linked, self.article, self.outside, self.region])
         self.parts, self.linked = [], 0
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -81,20 +100,29 @@ class BlockParser(HTMLParser):
             self.parts.append(" ")
         if tag in VOID:
             return
-        self.open.append((tag, self.article, self.outside))
+        self.open.append((tag, self.article, self.outside, self.region))
         self.counts[tag] += 1
-        if tag in ARTICLES and not self.article and not self.outside:
-            self.articles += 1
-            self.article = self.articles
-        if tag in OUTSIDE or tag not in ("html", "body", "main", "article") and self.hinted(attrs):
+        if tag in ARTICLES and not self.outside:
+            if not self.article:
+                self.articles += 1
+                self.article = self.articles
+            if tag == "main" or self.counts["article"] == 1:
+                self.region.own_article = True
+        if tag in OUTSIDE:
             self.flush()
             self.outside = True
+        elif tag not in ("html", "body", "main", "article") and not self.outside:
+            hints = self.hints(attrs)
+            other_text = not OTHER_TEXTS.isdisjoint(hints)
+            if other_text or tag == "form" or not LAYOUT.isdisjoint(hints):
+                self.flush()
+                self.region = Region(self.region, other_text)
+                self.regions.append(self.region)
 
     @staticmethod
-    def hinted(attrs: list[tuple[str, str | None]]) -> bool:
-        return any(name in ("class", "id", "role") and value
-                   and not OUTSIDE_HINTS.isdisjoint(HINT_WORDS.findall(value.lower()))
-                   for name, value in attrs)
+    def hints(attrs: list[tuple[str, str | None]]) -> list[str]:
+        return [word for name, value in attrs if name in ("class", "id", "role") and value
+                for word in HINT_WORDS.findall(BESIDE.sub(" ", value.lower()))]
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
         self.handle_starttag(tag, attrs)
@@ -107,11 +135,11 @@ class BlockParser(HTMLParser):
         if not self.counts[tag]:
             return
         while True:
-            name, article, outside = self.open.pop()
+            name, article, outside, region = self.open.pop()
             self.counts[name] -= 1
-            if outside != self.outside or article != self.article:
+            if outside != self.outside or article != self.article or region is not self.region:
                 self.flush()
-            self.article, self.outside = article, outside
+            self.article, self.outside, self.region = article, outside, region
             if name == tag:
                 return
 
@@ -132,6 +160,32 @@ def first_label(text: str, linked: int, outside: bool) -> bool | None:
     return True if len(text) >= CLEAR_BLOCK and stops >= MIN_STOP_DENSITY * len(words) > 0 else None
 
 
+def judge_regions(regions: list[Region]) -> None:
+    """Set ``outside`` for the doubtful regions that don't hold the page's article.
+
+    A region that holds most of the page's clear text (a long block's worth, if an
+    article stands beside it), or the only article, is left to the block rules.
+    Reader comments and adverts can be longer than the article and be marked up as
+    articles themselves, so they need most of the text and no article beside them.
+    """
+    for region in reversed(regions):
+        region.has_article |= region.own_article
+        if region.parent:
+            region.parent.clear += region.clear
+            region.parent.has_article |= region.has_article
+    page = regions[0]
+    beside = {page: page.own_article}
+    for region in regions[1:]:
+        alone = not beside[region.parent]
+        most = 2 * region.clear >= page.clear
+        if region.other_text:
+            held = most and alone and (region.clear > 0 or region.has_article)
+        else:
+            held = region.has_article and alone or most and region.clear >= (1 if alone else LONG_BLOCK)
+        region.outside = region.parent.outside or not held
+        beside[region] = beside[region.parent] or region.own_article
+
+
 def main_text(html: str | None) -> str:
     """The article of a page: its blocks in order, joined by one space; empty if there is none."""
     if not html:
@@ -141,7 +195,14 @@ def main_text(html: str | None) -> str:
     parser.close()
     parser.flush()
     blocks = parser.blocks
-    labels = [first_label(text, linked, outside) for text, linked, _, outside in blocks]
+    labels = [first_label(text, linked, outside) for text, linked, _, outside, _ in blocks]
+    if len(parser.regions) > 1:
+        for block, label in zip(blocks, labels):
+            block[4].clear += len(block[0]) if label else 0
+        judge_regions(parser.regions)
+        for i, block in enumerate(blocks):
+            if block[4].outside:
+                block[3], labels[i] = True, False
     return " ".join(b[0] for b, keep in zip(blocks, second_labels(blocks, labels)) if keep)
 
 

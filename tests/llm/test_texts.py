@@ -46,6 +46,20 @@ def test_main_text_beside_article_elements():
     assert html_text.main_text(f"<div><p>{LONG}</p></div><aside><article>Nice one.</article></aside>") == LONG.strip()
 
 
+@pytest.mark.parametrize("wrapper", ["div class='content has-sidebar'", "div class='header-layout'", "form", "div id='ad-free'"])
+@pytest.mark.parametrize("inner", [f"<article><p>{LONG}</p></article>", f"<p>{LONG}</p><p>{LONG}</p>", "<article>Brief.</article>"])
+def test_wrappers_do_not_hide_the_article(wrapper, inner):
+    page = f"<body><{wrapper}>{inner}<div class='sidebar'><p>{LONG[:72]}</p></div></{wrapper.split()[0]}></body>"
+    assert html_text.main_text(page) == " ".join(re.sub("<[^>]*>", " ", inner).split())
+
+
+def test_long_comments_stay_outside():
+    comments = f"<div class='comments'><article>{LONG * 3}</article></div>"
+    assert html_text.main_text(f"<article>{LONG}</article>{comments}") == LONG.strip()
+    assert html_text.main_text(f"<div>{LONG * 4}</div>{comments}") == (LONG * 4).strip()
+    assert html_text.main_text(f"<form>{LONG[:72]}</form><article>{LONG}</article>") == LONG.strip()
+
+
 def test_pages_with_nulls_and_repeats(spark):
     rows = [(1, "u", "<article>a</article>"), (1, "u", "<article>a</article>"), (None, None, None), (2**60 + 1, "v", "")]
     got = html_text.extract_main_text(spark.createDataFrame(rows, "page_id bigint, url string, html string"))
