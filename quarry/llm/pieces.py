@@ -13,6 +13,10 @@ scores are log-probabilities.  ``merge_path`` is for vocabularies of merged
 pairs (BPE), whose scores are ranks: there the encoding isn't the path with the
 best sum, but joins neighbours again and again, the best-ranked piece first.
 
+The folds take quadratic time, so long units are first cut between characters that
+no piece holds side by side.  What stays longer than ``MAX_UNIT`` is encoded whole,
+by the same rules, in the task that reads it.
+
 Texts aren't shuffled.  The task that reads them numbers the different units of a
 chunk of documents.  What travels is the list of these units once, and for the
 documents the numbers in compressed byte planes.  A chunk stays together from
@@ -26,6 +30,7 @@ import os
 from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from heapq import heapify, heappop, heappush
 from itertools import islice
 
 import numpy as np
@@ -44,9 +49,11 @@ from quarry.sources.tables import read_table
 SPACE = "▁"
 MAX_UNIT = 128
 CHUNK_CHARS = 100_000_000
+UNKNOWN_COST = 1e6
 DOCUMENTS = 1 << 30  # slices of documents are numbered from here on, after the units of their chunk
-NUMBERED = pa.schema({"chunk": pa.int64(), "number": pa.int32(), "unit": pa.string(), "docs": pa.struct({
-    "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "planes": pa.list_(pa.binary())})})
+NUMBERED = pa.schema({"chunk": pa.int64(), "number": pa.int32(), "unit": pa.string(), "coded": pa.list_(pa.int32()),
+                     "docs": pa.struct({
+                         "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "planes": pa.list_(pa.binary())})})
 UNITS = regex.compile(rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+")
 
 
@@ -81,14 +88,75 @@ class Vocabulary:
         return found
 
 
-def units(text: str) -> list[str]:
-    """The units of a text; one of over ``MAX_UNIT`` characters is cut into parts of that length."""
+def units(text: str, pairs: set[str]) -> list[str]:
+    """The units of a text; one of over ``MAX_UNIT`` characters is cut wherever two neighbours aren't in ``pairs``."""
     if not text:
         return []
     found = UNITS.findall(SPACE + text.replace(" ", SPACE))
     if max(map(len, found)) <= MAX_UNIT:
         return found
-    return [u[i:i + MAX_UNIT] for u in found for i in range(0, len(u), MAX_UNIT)]
+    parts = []
+    for unit in found:
+        cuts = [i for i in range(1, len(unit)) if unit[i - 1:i + 1] not in pairs] if len(unit) > MAX_UNIT else []
+        parts += [unit[i:j] for i, j in zip([0, *cuts], [*cuts, len(unit)])]
+    return parts
+
+
+def merged_starts(unit: str, scores: dict[str, float]) -> list[int]:
+    """Where the symbols of a unit begin after all pair merges: the result of ``merge_path``, in n log n steps."""
+    size, before = [1] * len(unit), list(range(-1, len(unit) - 1))
+
+    def pair(left: int) -> tuple[float, int, int, int] | None:
+        middle = left + size[left]
+        end = middle + size[middle] if middle < len(unit) else middle
+        score = scores.get(unit[left:end]) if end > middle else None
+        return None if score is None else (-score, left, middle, end)
+
+    queue = [p for p in map(pair, range(len(unit))) if p]
+    heapify(queue)
+    while queue:
+        _, left, middle, end = heappop(queue)
+        if size[left] != middle - left or size[middle] != end - middle:
+            continue  # one of the two has merged with another symbol
+        size[left], size[middle] = end - left, 0
+        if end < len(unit):
+            before[end] = left
+        for start in (before[left], left):
+            if start >= 0 and (found := pair(start)):
+                heappush(queue, found)
+    return [i for i, n in enumerate(size) if n]
+
+
+def best_starts(unit: str, scores: dict[str, float], longest: int) -> list[int]:
+    """Where the pieces of the path with the largest sum begin: the result of ``best_path``, in linear time."""
+    best, came = [0.0], [0]
+    for end in range(1, len(unit) + 1):
+        paths = [(best[end - 1] - UNKNOWN_COST, end - 1)]
+        paths += [(best[i] + scores[unit[i:end]], i) for i in range(max(0, end - longest), end) if unit[i:end] in scores]
+        score, start = max(paths)
+        best.append(score)
+        came.append(start)
+    starts, end = [], len(unit)
+    while end:
+        end = came[end]
+        starts.append(end)
+    return starts[::-1]
+
+
+def long_unit_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
+    """A function from a unit of any length to its token ids."""
+    usable = vocabulary.usable()
+    ids, scores = {p: i for p, i, _ in usable}, {p: s for p, _, s in usable}
+    longest = max(map(len, ids), default=1)
+
+    def encode(unit: str) -> list[int]:
+        starts = merged_starts(unit, scores) if vocabulary.merges else best_starts(unit, scores, longest)
+        out = []
+        for start, end in zip(starts, [*starts[1:], len(unit)]):
+            piece = unit[start:end]
+            out += [ids[piece]] if piece in ids else [vocabulary.first_byte + b for b in piece.encode()]
+        return out
+    return encode
 
 
 def bound(value: Column, body: Callable[[Column], Column]) -> Column:
@@ -129,7 +197,7 @@ def best_path(edges: Column, size: Column) -> Column:
 
     def step(nodes: Column, end: Column) -> Column:
         last = F.get(nodes, end - 1)
-        unknown = F.struct((last["score"] - 1e6).alias("score"), F.concat(last["starts"], F.array(end)).alias("starts"))
+        unknown = F.struct((last["score"] - UNKNOWN_COST).alias("score"), F.concat(last["starts"], F.array(end)).alias("starts"))
         paths = F.transform(F.filter(edges, lambda e: e["end"] == end), lambda e: F.struct(
             (F.get(nodes, e["start"])["score"] + e["score"]).alias("score"),
             F.concat(F.get(nodes, e["start"])["starts"], F.array(end)).alias("starts")))
@@ -140,7 +208,7 @@ def best_path(edges: Column, size: Column) -> Column:
 
 
 def encode_units(numbered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``chunk, number, docs, ids`` for rows ``chunk, number, unit, docs``; a row without a unit has no ids."""
+    """``chunk, number, docs, ids`` for rows of ``NUMBERED``; a row without a unit keeps the ids in ``coded``."""
     usable = vocabulary.usable()
     longest = max((len(p) for p, _, _ in usable), default=1)
     table = numbered.sparkSession.createDataFrame(usable, "piece string, id int, score double")
@@ -152,7 +220,7 @@ def encode_units(numbered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     edges = parts.join(F.broadcast(table), "piece", "left").where(
         F.col("id").isNotNull() | (F.col("end") == 1) | F.col("unit").isNull())
     lattice = edges.groupBy("chunk", "number").agg(
-        F.first("unit").alias("unit"), F.first("docs").alias("docs"), F.collect_list(F.when(
+        F.first("unit").alias("unit"), F.first("coded").alias("coded"), F.first("docs").alias("docs"), F.collect_list(F.when(
             F.col("id").isNotNull(), F.struct("start", "end", "score", "id"))).alias("edges"))
     size = F.length("unit")
 
@@ -171,29 +239,34 @@ def encode_units(numbered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             else best_path(F.col("edges"), size))
     coded = bound(path, lambda rank: bound(
         F.filter(places, lambda p: F.get(rank, p) >= 0), ids))
-    return lattice.select("chunk", "number", "docs", F.when(F.col("unit").isNotNull(), coded).alias("ids"))
-
-
-def number_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Rows of ``NUMBERED``: every different unit of a chunk, and its documents as numbers of units."""
-    chunk, known, chars, slice_number = TaskContext.get().partitionId() << 32, {}, 0, DOCUMENTS
-    for rows in slices(batches, "text"):
-        if chars > CHUNK_CHARS:
-            chunk, known, chars, slice_number = chunk + 1, {}, 0, DOCUMENTS
-        before, sizes, numbers = len(known), [], array("I")
-        for text in rows.column("text").to_pylist():
-            own = units(text or "")
-            numbers.extend([known.setdefault(u, len(known)) for u in own])
-            sizes.append(len(own))
-            chars += len(text or "")
-        new = list(islice(known, before, None))
-        for i in range(0, len(new), 10_000):
-            part = new[i:i + 10_000]
-            yield record_batch([(chunk, before + i + n, u, None) for n, u in enumerate(part)], NUMBERED)
-        docs = {"doc_ids": rows.column("doc_id").to_pylist(), "sizes": sizes,
-                "planes": pack(np.frombuffer(numbers, "uint32"))}
-        yield record_batch([(chunk, slice_number, None, docs)], NUMBERED)
-        slice_number += 1
+    return lattice.select("chunk", "number", "docs", F.when(F.col("unit").isNotNull(), coded).otherwise(F.col("coded")).alias("ids"))
+
+
+def unit_numbering(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from documents to rows of ``NUMBERED``: every different unit of a chunk, its documents as numbers of units."""
+    def number_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        pairs = {p[i:i + 2] for p, _, _ in vocabulary.usable() for i in range(len(p) - 1)}
+        encode = long_unit_encoder(vocabulary)
+        chunk, known, chars, slice_number = TaskContext.get().partitionId() << 32, {}, 0, DOCUMENTS
+        for rows in slices(batches, "text"):
+            if chars > CHUNK_CHARS:
+                chunk, known, chars, slice_number = chunk + 1, {}, 0, DOCUMENTS
+            before, sizes, numbers = len(known), [], array("I")
+            for text in rows.column("text").to_pylist():
+                own = units(text or "", pairs)
+                numbers.extend([known.setdefault(u, len(known)) for u in own])
+                sizes.append(len(own))
+                chars += len(text or "")
+            new = list(islice(known, before, None))
+            for i in range(0, len(new), 10_000):
+                part = new[i:i + 10_000]
+                yield record_batch([(chunk, before + i + n, u, None, None) if len(u) <= MAX_UNIT else
+                                    (chunk, before + i + n, None, encode(u), None) for n, u in enumerate(part)], NUMBERED)
+            docs = {"doc_ids": rows.column("doc_id").to_pylist(), "sizes": sizes,
+                    "planes": pack(np.frombuffer(numbers, "uint32"))}
+            yield record_batch([(chunk, slice_number, None, None, docs)], NUMBERED)
+            slice_number += 1
+    return number_units
 
 
 def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -228,10 +301,9 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """``doc_id, ids``: the token ids of every text, without control tokens.
 
     A null or empty text has no ids; repeated rows and null document ids stay.
-    Runs of over 128 letters are encoded in parts.
     """
     numbered = ensure_parallelism(documents.select("doc_id", "text")).mapInArrow(
-        number_units, from_arrow_schema(NUMBERED))
+        unit_numbering(vocabulary), from_arrow_schema(NUMBERED))
     coded = encode_units(numbered.repartition("chunk"), vocabulary)
     return coded.sortWithinPartitions("chunk", "number").select("docs", "ids").mapInArrow(
         put_together, "doc_id bigint, ids array<int>")

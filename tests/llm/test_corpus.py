@@ -125,10 +125,25 @@ def test_pieces_match_the_library(spark):
     assert {r.doc_id: r.text for r in got} == {i: t or "" for i, t in enumerate(texts)}
 
 
+@needs_tokenizers
+def test_long_runs_match_the_library(spark):
+    from sentencepiece import SentencePieceProcessor
+
+    model = f"{TOKENIZERS}/piece_bpe_32k.model"
+    library, rng = SentencePieceProcessor(model_file=model), np.random.default_rng(2)
+    texts = ["-" * 300, "=" * 200, "x" * 2000, "на" * 90, "a " + " " * 400 + "b", "東京都" * 100, "😀" * 150, "-" * 129 + "\n" * 300]
+    texts += ["".join(rng.choice(list(letters), 5000)) for letters in ("etaoinshr", "оеаинтсрв", "=-_*#.", "0123456789")]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    got = {r.doc_id: r.ids for r in pieces.encode_texts(docs, pieces.Vocabulary.load(model)).collect()}
+    assert got == {i: library.encode(t) for i, t in enumerate(texts)}
+
+
 def test_best_path_over_log_probabilities(spark):
     names = tuple(f"<0x{i:02X}>" for i in range(256)) + ("▁a", "b", "c", "bc", "▁ab", "▁")
     vocabulary = pieces.Vocabulary(names, (0.0,) * 256 + (-1.0, -3.0, -3.0, -2.0, -2.5, -1.0), 0, merges=False)
-    docs = spark.createDataFrame([(1, "abc"), (2, "ab")], "doc_id bigint, text string")
+    docs = spark.createDataFrame([(1, "abc"), (2, "ab"), (3, "a" + "bc" * 200)], "doc_id bigint, text string")
     got = {r.doc_id: [names[i] for i in r.ids] for r in pieces.encode_texts(docs, vocabulary).collect()}
-    assert got == {1: ["▁a", "bc"], 2: ["▁ab"]}
+    assert got == {1: ["▁a", "bc"], 2: ["▁ab"], 3: ["▁a"] + ["bc"] * 200}
+    vocabulary = pieces.Vocabulary(names + ("cb",), vocabulary.scores + (-9.0,), 0, merges=False)
+    assert pieces.long_unit_encoder(vocabulary)("▁a" + "bc" * 200) == [256] + [259] * 200
     assert pieces.encode_texts(docs.where("false"), vocabulary).collect() == []
