@@ -33,12 +33,21 @@ class Rule:
     shortest: int = 1
 
 
-# The first three are the base rules; the others find well-known key formats.
+# A private key runs to its END line.  Where that is missing, it runs over the header lines and the base64 text:
+# stretches of 16 characters or more, and a last, shorter one that fills its line.
+PRIVATE_KEY = (
+    r"-----BEGIN [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"(?:[^-]*+(?:-{1,4}[^-]++)*+-----END [A-Z ]*PRIVATE KEY(?: BLOCK)?-----"
+    r"|(?:[^A-Za-z0-9+/=-]{1,8}+[A-Za-z0-9-]++: [^\r\n\\]*+)*+(?:[^A-Za-z0-9+/=-]{1,8}+[A-Za-z0-9+/=]{16,}+)++"
+    r"(?:(?:[\r\n]++|\\n)[A-Za-z0-9+/]++={0,2}+(?![^\r\n\\\"']))?+)?+")
+
+# Base rules (see BASE_KINDS) and rules for well-known key formats.  Rules mask in this order; the private key
+# comes first, since others can match a part of its BEGIN line and would hide the rest from its rule.
 RULES = (
+    Rule("private_key", PRIVATE_KEY),
     Rule("assign", r"""(?i:(password|passwd|secret|token|api_?key))["']?\x20*[:=]\x20*["']?([A-Za-z0-9+/_.=-]+)""", 2, 6),
     Rule("access", r"AKIA[A-Z0-9]{16,}"),
     Rule("hex", r"[0-9a-f]{24,}"),
-    Rule("private_key", r"-----BEGIN [A-Z ]*PRIVATE KEY-----"),
     Rule("github", r"gh[opsru]_[A-Za-z0-9]{36,}"),
     Rule("slack", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
     Rule("google", r"AIza[A-Za-z0-9_-]{35}"),

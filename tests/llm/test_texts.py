@@ -154,10 +154,32 @@ def test_language_of_documents(spark):
     assert {(r.lang_pred, r.score) for r in language.predict_language(odd, model).collect()} == {("und", 0.0)}
 
 
+# Invented lines in the form of a private key.
+KEY_LINES = ["MIIEow" + "Ab9+/xYz" * 7 + "Qw", "token9" + "Zk3/+abc" * 7 + "Rt", "c2hvcnQ="]
+BEGIN, END = "-----BEGIN RSA PRIVATE KEY-----", "-----END RSA PRIVATE KEY-----"
+HEADERS = "Proc-Type: 4,ENCRYPTED\nDEK-Info: AES-128-CBC,0123456789ABCDEF\n\n"
+
 # Invented secrets.
 SECRETS = ["", None, "no", 'é password = "hunter2-x" and token:short', "AKIA" + "Q" * 16 + " " + "ab12" * 7,
            "secret=token: abcdefgh", "Api-Key=1 api_key:'abcdefgh' PASSWD=0123456789abcdef01234567",
-           "-----BEGIN RSA PRIVATE KEY-----", "xoxb-1234567890ab", "x" * 50_000 + " token=abcdef"]
+           "-----BEGIN RSA PRIVATE KEY-----", "\n".join(["é", BEGIN, *KEY_LINES, END, BEGIN, *KEY_LINES, "no"]), "xoxb-1234567890ab", "x" * 50_000 + " token=abcdef"]
+
+
+@pytest.mark.parametrize("text, masked", [
+    ("\n".join(["a", BEGIN, *KEY_LINES, END, "Then more."]), "a\n[secret]\nThen more."),
+    ("\r\n".join([BEGIN, *KEY_LINES, END]) + " b", "[secret] b"),
+    (f"{BEGIN}\n{HEADERS}" + "\n".join([*KEY_LINES, END]), "[secret]"),
+    (f"{BEGIN}\n{HEADERS}" + "\n".join([*KEY_LINES, "", "Then more."]), "[secret]\n\nThen more."),
+    ('{"secret": "' + "\\n".join([BEGIN, *KEY_LINES, END]) + '\\n"}', '{"secret": "[secret]\\n"}'),
+    ("\n".join([BEGIN, *KEY_LINES[:2]]), "[secret]"),
+    ("\n".join([BEGIN, *KEY_LINES, BEGIN, *KEY_LINES, END]), "[secret]\n[secret]"),
+    (f"A key begins with {BEGIN}\nNote: that is all. " + "well-known " * 20_000, None),
+    ("\n".join([BEGIN, *KEY_LINES[:1] * 20_000, END]), "[secret]"),
+    ("\n".join([BEGIN, *KEY_LINES[:1] * 20_000]), "[secret]"),
+])
+def test_whole_private_keys_are_masked(spark, text, masked):
+    docs = spark.createDataFrame([(1, text, "r", 1)], DOCS)
+    assert secrets.mask_secrets(docs).first().text == (text.replace(BEGIN, "[secret]") if masked is None else masked)
 
 
 def test_secrets_match_plain_search(spark):
