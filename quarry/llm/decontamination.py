@@ -1,8 +1,9 @@
 """Benchmark passages in training documents, found by spaced-seed hashing.
 
 A spaced seed hashes the words at some fixed positions and ignores those
-between, so a hash survives a replaced word.  The two masks below hit every
-stretch of 13 words in which up to two words differ.  Seeds of documents and
+between, so a hash survives a replaced word.  The first two masks below hit every
+stretch of 13 words in which up to two words differ; all four together do so for
+10 words, and serve the items of 10 to 12 words.  Seeds of documents and
 benchmark items are joined, and around each hit the aligned words are compared:
 an item has leaked into a document if 80 % of a stretch of 13 words agree.
 """
@@ -10,7 +11,7 @@ an item has leaked into a document if 80 % of a stretch of 13 words agree.
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from zlib import crc32
 
 import numpy as np
@@ -20,12 +21,12 @@ from pyspark.sql import functions as F
 from quarry.llm.common import map_texts
 from quarry.sources.tables import read_table
 
-MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 5, 7, 8, 9))
+MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 5, 7, 8, 9), (0, 1, 3, 4, 5), (0, 1, 2, 6, 7))
 WINDOW = 13
 MIN_SHARE = 0.8
 MIN_ITEM_WORDS = 10
 WORDS = re.compile(r"\w+")
-FACTORS = np.random.default_rng(5).integers(1, 2**63, (len(MASKS), 6), dtype="uint64") | np.uint64(1)
+FACTORS = np.random.default_rng(5).integers(1, 2**63, (len(MASKS), max(map(len, MASKS))), dtype="uint64") | np.uint64(1)
 FILTER_BITS = 24
 MEMO_WORDS = 400_000
 
@@ -38,24 +39,33 @@ class WordCodes(dict):
         return code
 
 
-def seeds(codes: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """For each mask, the 64-bit hashes that begin at word 0, 1, ..."""
-    for mask, factors in zip(MASKS, FACTORS):
+def masks_for(n_words: int) -> range:
+    """The numbers of the masks that find an item of so many words."""
+    if n_words < MIN_ITEM_WORDS:
+        return range(0)
+    return range(2 if n_words >= WINDOW else 4)
+
+
+def seeds(codes: np.ndarray, masks: Iterable[int]) -> Iterator[np.ndarray]:
+    """For each mask, by its number, the 64-bit hashes that begin at word 0, 1, ..."""
+    for mask, factors in ((MASKS[i], FACTORS[i]) for i in masks):
         n = len(codes) - mask[-1]
         if n > 0:
             total = np.zeros(n, "uint64")
             for at, factor in zip(mask, factors):
                 total += (codes[at:at + n].astype("uint64") + np.uint64(1)) * factor
             total ^= total >> np.uint64(29)
-            yield mask[-1], (total * np.uint64(0x9E3779B97F4A7C15)).view("int64")
+            yield (total * np.uint64(0x9E3779B97F4A7C15)).view("int64")
 
 
-def seeded_places(rows: DataFrame, known: np.ndarray | None, filler: int) -> DataFrame:
+def seeded_places(rows: DataFrame, known: np.ndarray | None, filler: int,
+                  masks: Iterable[int] = ()) -> DataFrame:
     """A row for each place of ``text`` with seeds: ``place, n_words, seeds, around``, beside the other columns.
 
     ``around`` holds the codes of the words from 12 before to 12 after the
     place, ``filler`` beyond the text's ends.  With ``known`` (a bit set over
-    the lowest bits of the wanted seeds) other seeds are left out.
+    the lowest bits of the wanted seeds) other seeds are left out, and only ``masks``
+    are used; without it, the masks that suit each text's length.
     """
     def prepare():
         codes = WordCodes()
@@ -64,7 +74,7 @@ def seeded_places(rows: DataFrame, known: np.ndarray | None, filler: int) -> Dat
             words = WORDS.findall(text.lower())
             own = np.fromiter(map(codes.__getitem__, words), "int64", len(words))
             at: dict[int, list[int]] = {}
-            for _, hashes in seeds(own):
+            for hashes in seeds(own, masks_for(len(own)) if known is None else masks):
                 if known is None:
                     places = range(len(hashes))
                 else:
@@ -91,14 +101,16 @@ def seeded_places(rows: DataFrame, known: np.ndarray | None, filler: int) -> Dat
                        F.col("p.around").alias("around"))
 
 
-def seed_filter(items: DataFrame) -> np.ndarray:
-    """Bit set over the lowest bits of all item seeds: 2 MB, however many items there are."""
+def seed_filter(items: DataFrame) -> tuple[np.ndarray, list[int]]:
+    """Bit set over the lowest bits of all item seeds (2 MB, however many items there are), and the masks in use."""
     slot = F.col("seed").bitwiseAND((1 << FILTER_BITS) - 1)
-    words = items.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, int(seed & 63))").alias("bit"))
-    table = words.groupBy("word").agg(F.bit_or("bit").alias("bits")).toArrow()
+    words = items.select(F.shiftright(slot, 6).alias("word"), F.expr("shiftleft(1L, int(seed & 63))").alias("bit"),
+                         F.expr(f"shiftleft(1, least(n_words, {WINDOW}))").alias("length"))
+    table = words.groupBy("word").agg(F.bit_or("bit").alias("bits"), F.bit_or("length").alias("lengths")).toArrow()
     known = np.zeros(1 << FILTER_BITS - 6, "int64")
     known[table.column("word").to_numpy()] = table.column("bits").to_numpy()
-    return known
+    lengths = int(np.bitwise_or.reduce(table.column("lengths").to_numpy(), initial=0))
+    return known, sorted({m for n in range(WINDOW + 1) if lengths >> n & 1 for m in masks_for(n)})
 
 
 def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -112,11 +124,11 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     texts hold nothing; rows without an id are left out; repeated rows count once.
     """
     items = seeded_places(benchmark.where("item_id is not null").select("item_id", "text").distinct(), None, -2)
-    items = items.where(F.col("n_words") >= MIN_ITEM_WORDS).select(
-        "item_id", F.explode("seeds").alias("seed"), F.col("around").alias("item_around"),
+    items = items.select(
+        "item_id", "n_words", F.explode("seeds").alias("seed"), F.col("around").alias("item_around"),
         F.ceil(MIN_SHARE * F.least("n_words", F.lit(WINDOW))).alias("needed"))
-    known = seed_filter(items)
-    places = seeded_places(documents.where("doc_id is not null").select("doc_id", "text"), known, -1)
+    known, masks = seed_filter(items)
+    places = seeded_places(documents.where("doc_id is not null").select("doc_id", "text"), known, -1, masks)
     hits = places.select("doc_id", "place", "around", F.explode("seeds").alias("seed")).join(items, "seed")
     same = F.zip_with("around", "item_around", lambda a, b: (a == b).cast("int"))
     counts = F.transform(F.sequence(F.lit(1), F.lit(WINDOW)), lambda i: F.aggregate(

@@ -78,6 +78,25 @@ def test_leaks_survive_two_replaced_words(spark):
     assert decontamination.find_leaks(documents, items.limit(0)).count() == 0
 
 
+@pytest.mark.parametrize("size", [10, 11, 12, 13])
+def test_seeds_hit_all_placings_of_two_replaced_words(size):
+    masks = decontamination.masks_for(size)
+    item = np.arange(size)
+    want = list(decontamination.seeds(item, masks))
+    for a in range(size):
+        for b in range(a):
+            text = np.where((item == a) | (item == b), 99, item)
+            assert any((x == y).any() for x, y in zip(want, decontamination.seeds(text, masks))), (a, b)
+
+
+def test_short_items_survive_two_replaced_words(spark):
+    words = ITEM.split()[:10]
+    docs = [(10 * a + b, " ".join("new" if i in (a, b) else w for i, w in enumerate(words))) for a in range(10) for b in range(a)]
+    documents = spark.createDataFrame(docs, "doc_id bigint, text string")
+    items = spark.createDataFrame([(1, " ".join(words))], "item_id bigint, text string")
+    assert {(r.doc_id, r.matching_words) for r in decontamination.find_leaks(documents, items).collect()} == {(i, 8) for i, _ in docs}
+
+
 @needs_tokenizers
 def test_token_files_round_trip(spark, monkeypatch):
     from tokenizers import Tokenizer
