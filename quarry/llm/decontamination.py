@@ -6,6 +6,11 @@ stretch of 13 words in which up to two words differ; all four together do so for
 10 words, and serve the items of 10 to 12 words.  Seeds of documents and
 benchmark items are joined, and around each hit the aligned words are compared:
 an item has leaked into a document if 80 % of a stretch of 13 words agree.
+
+Items under ten words are hashed whole and have to agree in every word.  Up to
+three words meet by chance in any text, so these must also stand alone in the
+document, as a line or sentence.  In scripts without spaces between words, each
+character counts as a word.
 """
 
 from __future__ import annotations
@@ -21,11 +26,21 @@ from pyspark.sql import functions as F
 from quarry.llm.common import map_texts
 from quarry.sources.tables import read_table
 
-MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 5, 7, 8, 9), (0, 1, 3, 4, 5), (0, 1, 2, 6, 7))
+MASKS = ((0, 1, 2, 3, 5, 6), (0, 1, 5, 7, 8, 9), (0, 1, 3, 4, 5), (0, 1, 2, 6, 7),
+         *(tuple(range(n)) for n in range(1, 10)))
 WINDOW = 13
 MIN_SHARE = 0.8
-MIN_ITEM_WORDS = 10
+WHOLE_WORDS = 9  # items of up to so many words are hashed whole, by the masks from WHOLE_MASKS on
+WHOLE_MASKS = 4
+ALONE_WORDS = 3
 WORDS = re.compile(r"\w+")
+# Thai, Lao, Burmese, Khmer, Japanese and Chinese characters, without punctuation.
+UNSPACED = ("\u0e01-\u0e3a\u0e40-\u0e4e\u0e50-\u0e59\u0e81-\u0edf\u1000-\u1049\u1050-\u109f\u1780-\u17d3\u17e0-\u17e9"
+            "\u3005-\u3007\u3041-\u3096\u30a1-\u30fa\u30fc-\u30ff\u31f0-\u31ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff"
+            "\uff66-\uff9f\U00020000-\U0003ffff")
+UNSPACED_CHARACTER = re.compile(f"[{UNSPACED}]")
+MIXED_WORDS = re.compile(rf"[^\W{UNSPACED}]+|[{UNSPACED}]")
+BORDER = re.compile(r"""[\r\n\t.!?:;…|"“”„«»()\[\]{}<>*#=。！？：；「」『』（）।]""")
 FACTORS = np.random.default_rng(5).integers(1, 2**63, (len(MASKS), max(map(len, MASKS))), dtype="uint64") | np.uint64(1)
 FILTER_BITS = 24
 MEMO_WORDS = 400_000
@@ -41,21 +56,35 @@ class WordCodes(dict):
 
 def masks_for(n_words: int) -> range:
     """The numbers of the masks that find an item of so many words."""
-    if n_words < MIN_ITEM_WORDS:
-        return range(0)
-    return range(2 if n_words >= WINDOW else 4)
+    if n_words <= WHOLE_WORDS:
+        return range(WHOLE_MASKS + n_words - 1, WHOLE_MASKS + n_words) if n_words else range(0)
+    return range(2 if n_words >= WINDOW else WHOLE_MASKS)
+
+
+def word_pattern(text: str) -> re.Pattern:
+    return WORDS if text.isascii() or not UNSPACED_CHARACTER.search(text) else MIXED_WORDS
+
+
+def standing_alone(text: str, places: list[int], n_words: int) -> list[int]:
+    """Those places where so many words are a whole line or sentence of the text."""
+    spans = [m.span() for m in word_pattern(text).finditer(text)]
+
+    def border(i: int) -> bool:
+        return i in (0, len(spans)) or BORDER.search(text, spans[i - 1][1], spans[i][0]) is not None
+    return [i for i in places if border(i) and border(i + n_words)]
 
 
-def seeds(codes: np.ndarray, masks: Iterable[int]) -> Iterator[np.ndarray]:
-    """For each mask, by its number, the 64-bit hashes that begin at word 0, 1, ..."""
-    for mask, factors in ((MASKS[i], FACTORS[i]) for i in masks):
+def seeds(codes: np.ndarray, masks: Iterable[int]) -> Iterator[tuple[int, np.ndarray]]:
+    """For each mask that fits, its number and the 64-bit hashes that begin at word 0, 1, ..."""
+    for number in masks:
+        mask, factors = MASKS[number], FACTORS[number]
         n = len(codes) - mask[-1]
         if n > 0:
             total = np.zeros(n, "uint64")
             for at, factor in zip(mask, factors):
                 total += (codes[at:at + n].astype("uint64") + np.uint64(1)) * factor
             total ^= total >> np.uint64(29)
-            yield (total * np.uint64(0x9E3779B97F4A7C15)).view("int64")
+            yield number, (total * np.uint64(0x9E3779B97F4A7C15)).view("int64")
 
 
 def seeded_places(rows: DataFrame, known: np.ndarray | None, filler: int,
@@ -71,16 +100,20 @@ def seeded_places(rows: DataFrame, known: np.ndarray | None, filler: int,
         codes = WordCodes()
 
         def found(text: str) -> tuple[list, list, list, int]:
-            words = WORDS.findall(text.lower())
+            text = text.lower()
+            words = word_pattern(text).findall(text)
             own = np.fromiter(map(codes.__getitem__, words), "int64", len(words))
             at: dict[int, list[int]] = {}
-            for hashes in seeds(own, masks_for(len(own)) if known is None else masks):
+            used = masks_for(len(own)) if known is None else masks
+            for mask, hashes in seeds(own, used):
                 if known is None:
                     places = range(len(hashes))
                 else:
                     slot = hashes & (1 << FILTER_BITS) - 1
                     places = np.flatnonzero(known[slot >> 6].view("uint64") >> (slot & 63).astype("uint64")
                                             & np.uint64(1)).tolist()
+                    if places and WHOLE_MASKS <= mask < WHOLE_MASKS + ALONE_WORDS:
+                        places = standing_alone(text, places, len(MASKS[mask]))
                 for i in places:
                     at.setdefault(i, []).append(int(hashes[i]))
             edge = np.full(WINDOW - 1, filler)
@@ -119,8 +152,8 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
     Words are compared in lower case and without punctuation.
     ``first_word`` is the place of the first agreeing seed in the document,
     ``matching_words`` the most words that agree in one stretch of 13.  Items
-    shorter than 13 words must agree in 80 % of their words; items under ten
-    words can't tell a leak from chance and are never reported.  Null and empty
+    of 10 to 12 words must agree in 80 % of their words, shorter ones in all; up
+    to three words must be a line or sentence of their own.  Null and empty
     texts hold nothing; rows without an id are left out; repeated rows count once.
     """
     items = seeded_places(benchmark.where("item_id is not null").select("item_id", "text").distinct(), None, -2)

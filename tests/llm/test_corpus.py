@@ -86,7 +86,7 @@ def test_seeds_hit_all_placings_of_two_replaced_words(size):
     for a in range(size):
         for b in range(a):
             text = np.where((item == a) | (item == b), 99, item)
-            assert any((x == y).any() for x, y in zip(want, decontamination.seeds(text, masks))), (a, b)
+            assert any((x == y).any() for (_, x), (_, y) in zip(want, decontamination.seeds(text, masks))), (a, b)
 
 
 def test_short_items_survive_two_replaced_words(spark):
@@ -97,6 +97,17 @@ def test_short_items_survive_two_replaced_words(spark):
     assert {(r.doc_id, r.matching_words) for r in decontamination.find_leaks(documents, items).collect()} == {(i, 8) for i, _ in docs}
 
 
+def test_items_under_ten_words_leak_verbatim(spark):
+    items = {1: "What is the capital of France?", 2: "法国的首都是哪里？", 3: "Who won?", 4: "one two three four five six seven eight nine",
+             5: "水的化学式是什么，它在多少度的时候会结成冰？", 6: "?!"}
+    docs = {1: "Q7 what is the capital of France and why", 2: "问：法国的首都是哪里？答：巴黎", 3: "So: who won? They did.", 4: "They know who won the game.",
+            5: "zero " + items[4] + " ten", 6: "what is the capital of Spain", 7: "我想知道水的化学式是什么，它在多少度的时候会结成冰", 8: "one two three four five six seven eight ten"}
+    found = decontamination.find_leaks(spark.createDataFrame(list(docs.items()), "doc_id bigint, text string"),
+                                       spark.createDataFrame(list(items.items()), "item_id bigint, text string")).collect()
+    assert {(r.doc_id, r.item_id, r.first_word, r.matching_words) for r in found} == {
+        (1, 1, 1, 6), (2, 2, 1, 8), (3, 3, 1, 2), (5, 4, 1, 9), (7, 5, 4, 13)}
+
+
 @needs_tokenizers
 def test_token_files_round_trip(spark, monkeypatch):
     from tokenizers import Tokenizer
