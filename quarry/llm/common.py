@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, islice
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +16,7 @@ from pyspark.sql.types import StructType
 from quarry.operators.partitioning import ensure_parallelism
 
 SLICE_BYTES = 4_000_000
+RESULT_ROWS = 4_096
 
 
 def is_held_out(doc_id: Column) -> Column:
@@ -65,3 +67,23 @@ def bounded_sample(rows: DataFrame, key: str, max_rows: int) -> DataFrame:
         cut = int(-(2**63) + max_rows / total * 2**64)
         rows = rows.where(F.xxhash64(key) < F.lit(cut))
     return rows.limit(max_rows)
+
+
+def map_runs(df: DataFrame, key: list[str], order: list[str], result: str,
+             work: Callable[[Iterator[tuple]], Iterable[tuple]]) -> DataFrame:
+    """Give the rows of each key, in order, to ``work`` and return the rows (DDL ``result``) that it yields.
+
+    Rows come from Spark's sort one after another, as tuples of all columns, so
+    a task holds no more of a key than ``work`` keeps.
+    """
+    arrow = to_arrow_schema(StructType.fromDDL(result))
+    width = len(key)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(*(c.to_pylist() for c in batch.columns)))
+        found = (new for _, group in groupby(rows, lambda row: row[:width]) for new in work(group))
+        while part := list(islice(found, RESULT_ROWS)):
+            yield pa.RecordBatch.from_arrays([pa.array(v, f.type) for v, f in zip(zip(*part), arrow)], schema=arrow)
+
+    keyed = df.select(*key, *(c for c in df.columns if c not in key))
+    return keyed.repartition(*key).sortWithinPartitions(*key, *order).mapInArrow(run, result)
