@@ -15,7 +15,9 @@ rows the stream does (the test suite checks this), so they need no stream.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from urllib.parse import unquote
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quarry.functions.korean import (EXCLUDED_NOUNS, KEYWORD_STOP_WORDS, noun_reader, without_excluded,
@@ -23,9 +25,10 @@ from quarry.functions.korean import (EXCLUDED_NOUNS, KEYWORD_STOP_WORDS, noun_re
 from quarry.functions.reviews import sentiment
 from quarry.operators import admission
 from quarry.operators.keywords import keyword_weights, log_odds_scores, top_keywords
+from quarry.operators.outputs import write_reports
 from quarry.operators.text_counts import term_counts
 from quarry.session import work_dir
-from quarry.sources.files import read_csv, write_csv
+from quarry.sources.files import data_files, read_csv, read_csv_by_name, write_csv
 from quarry.sources.tables import read_table, stream_source
 from quarry.streaming import review_feed
 
@@ -99,13 +102,26 @@ def keywords_from_counts(counts: DataFrame, sizes: DataFrame, alpha0: float = AL
 
 # --------------------------------------------------------------------------- collection
 
-def review_block_parse(spark, data_dir, classes: dict[str, str] | None = None):
-    """Date, rating and text of every block that parses; broken blocks are skipped."""
+def parsed_reviews(spark: SparkSession, data_dir: str, classes: dict[str, str] | None = None) -> DataFrame:
+    """Date, rating and text of every block that parses."""
     parsed = admission.parse_blocks(_blocks(spark, data_dir), classes)
     return admission.parsed_only(parsed).select("arrival_seq", "device", "review_date", "rating",
                                                 "content")
 
 
+def review_block_parse(spark, data_dir, classes: dict[str, str] | None = None, output_dir: str | None = None):
+    """Date, rating and text of every block that parses, with a count of the others.
+
+    Blocks are parsed once, into ``blocks`` below ``output_dir``.  The result
+    and the report ``broken_blocks`` (number per device and reason) come from there.
+    """
+    out = (output_dir or work_dir(spark, "review-parse")).rstrip("/")
+    admission.parse_blocks(_blocks(spark, data_dir), classes).write.mode("overwrite").parquet(f"{out}/blocks")
+    parsed = spark.read.parquet(f"{out}/blocks")
+    write_reports({"broken_blocks": admission.broken_counts(parsed)}, out)
+    return admission.parsed_only(parsed).select("arrival_seq", "device", "review_date", "rating", "content")
+
+
 def review_broken_blocks(spark, data_dir, classes: dict[str, str] | None = None):
     """Blocks that cannot be parsed, counted per device and reason."""
     return admission.broken_counts(admission.parse_blocks(_blocks(spark, data_dir), classes))
@@ -113,7 +129,7 @@ def review_broken_blocks(spark, data_dir, classes: dict[str, str] | None = None)
 
 def review_period_assign(spark, data_dir, periods=admission.PERIODS):
     """The redesign period holding each parsed review's date, or NULL outside all periods."""
-    parsed = review_block_parse(spark, data_dir)
+    parsed = parsed_reviews(spark, data_dir)
     return admission.with_period(parsed, periods).select("arrival_seq", "device", "review_date",
                                                          "period")
 
@@ -154,8 +170,60 @@ def review_stream_progress(spark, data_dir, root: str | None = None, quota: int
     return review_feed.admission_progress(spark, review_feed.FeedLayout(target), devices, quota)
 
 
+def reaction_trend(reviews: DataFrame) -> DataFrame:
+    """Ratings per device and month, and the change of the negative share since the last month with ratings."""
+    positive, negative = sentiment(F.col("rating")) == "positive", sentiment(F.col("rating")) == "negative"
+    months = reviews.groupBy("device", F.trunc("review_date", "month").alias("month")).agg(
+        F.count("*").alias("n_reviews"), F.count("rating").alias("n_rated"), F.avg("rating").alias("mean_rating"),
+        F.count_if(positive).alias("positive"), F.count_if(negative).alias("negative"))
+    share = {c: F.try_divide(F.col(c), F.col("n_rated")) for c in ("positive", "negative")}
+    # Months without ratings have no share, and last() skips them.
+    earlier = Window.partitionBy("device").orderBy("month").rowsBetween(Window.unboundedPreceding, -1)
+    return (months.withColumns({"positive_share": share["positive"], "negative_share": share["negative"]})
+            .withColumn("negative_change", F.col("negative_share") - F.last("negative_share", ignorenulls=True).over(earlier))
+            .drop("positive", "negative"))
+
+
+def review_reaction_trend(spark, data_dir):
+    """How ratings change from month to month on each device, over all distinct reviews."""
+    return reaction_trend(admission.first_arrivals(parsed_reviews(spark, data_dir)))
+
+
 # --------------------------------------------------------------------------- transform and load
 
+SAVED_SCHEMA = "date date, rating double, period string, content string"
+
+
+def load_saved_reviews(spark: SparkSession, folder: str) -> DataFrame:
+    """Reviews saved as CSV below ``device=<name>`` folders, stacked by column name.
+
+    Each file is read by its own header, so the order of its columns doesn't
+    matter and a column that it lacks is NULL.
+    """
+    by_device: dict[str, list[str]] = {}
+    for file in data_files(spark, folder):
+        for part in unquote(file).split("/"):
+            if part.startswith("device="):
+                by_device.setdefault(part.removeprefix("device="), []).append(file)
+    frames = [read_csv_by_name(spark, files, SAVED_SCHEMA).withColumn("device", F.lit(device))
+              for device, files in sorted(by_device.items())]
+    return stack_devices(frames or [spark.createDataFrame([], f"{SAVED_SCHEMA}, device string")]).select(
+        "device", F.col("date").alias("review_date"), "rating", "period", "content")
+
+
+def review_devices_stacked(spark, data_dir, saved: str | None = None):
+    """The reviews of both devices from their saved CSV files.
+
+    ``saved`` is the CSV folder of an earlier collection; without it, the feed
+    is collected and saved first.
+    """
+    if saved is None:
+        root = work_dir(spark, "review-saved")
+        review_collect(spark, data_dir, root)
+        saved = review_feed.FeedLayout(root).csv
+    return load_saved_reviews(spark, saved)
+
+
 def review_sentiment(spark, data_dir):
     """Admitted reviews of both devices, labelled positive or negative.
 

@@ -10,8 +10,13 @@ part files, one per task.
 
 from __future__ import annotations
 
+import csv
+from collections import defaultdict
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
 CSV_WRITE_OPTIONS = {
     "escape": '"',
@@ -54,7 +59,7 @@ def write_csv(df: DataFrame, path: str, header: bool = True, encoding: str = "UT
     writer.csv(path)
 
 
-def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
+def read_csv(spark: SparkSession, path: str | list[str], schema: StructType | str | None = None,
              header: bool = True, encoding: str = "UTF-8", multi_line: bool = False,
              infer_schema: bool = False) -> DataFrame:
     """Read CSV written by :func:`write_csv` (or any RFC-4180 CSV) with a fixed schema.
@@ -72,6 +77,43 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return reader.csv(path)
 
 
+def data_files(spark: SparkSession, path: str) -> list[str]:
+    """All files below ``path``, sub-folders included."""
+    return spark.read.option("recursiveFileLookup", "true").text(path).inputFiles()
+
+
+def csv_header(spark: SparkSession, file: str) -> tuple[str, ...]:
+    """Column names in a file's first line, without a byte-order mark; none for an empty file."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(jvm.java.net.URI(file))
+    stream = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).open(path)
+    try:
+        line = jvm.java.io.BufferedReader(jvm.java.io.InputStreamReader(stream, "UTF-8")).readLine()
+    finally:
+        stream.close()
+    return tuple(next(csv.reader([line.removeprefix("\ufeff")]), ())) if line else ()
+
+
+def read_csv_by_name(spark: SparkSession, files: list[str], schema: str) -> DataFrame:
+    """Read CSV files, each by its own header, into the columns of ``schema`` (DDL).
+
+    Spark itself matches columns by position and looks at one header only.
+    Here files with the same header are read together.  A column that a file
+    lacks is NULL for its rows, and columns outside ``schema`` are ignored.
+    """
+    wanted = StructType.fromDDL(schema)
+    groups: dict[tuple[str, ...], list[str]] = defaultdict(list)
+    for file in files:
+        if header := csv_header(spark, file):
+            groups[header].append(file)
+    frames = [spark.createDataFrame([], wanted)]
+    for header, same in groups.items():
+        texts = read_csv(spark, same, StructType([StructField(name, StringType()) for name in header]), multi_line=True)
+        frames.append(texts.select(*[(F.col(f"`{f.name}`") if f.name in header else F.lit(None)).cast(f.dataType).alias(f.name)
+                                     for f in wanted]))
+    return reduce(DataFrame.unionByName, frames)
+
+
 def write_json(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     """Write JSON Lines records, NULL fields kept as ``null``, non-ASCII text unescaped."""
     df.write.mode(mode).option("ignoreNullFields", "false").json(path)

@@ -322,3 +322,49 @@ def test_kept_keys_are_read_back_by_bucket(spark, sf001, tmp_path):
     spark.conf.set("spark.sql.maxMetadataStringLength", "10000")
     plan = df._jdf.queryExecution().executedPlan().toString()
     assert "bucket" in plan.split("PartitionFilters:")[1].split("]")[0]
+
+
+def test_saved_files_are_stacked_by_their_own_headers(spark, tmp_path):
+    # Made-up saved files: columns in another order, a missing one, a byte-order mark, odd texts.
+    files = {
+        "device=phone/batch=0/a.csv": '\ufeffdate,rating,period,content\n2025-01-02,4.0,p,"a, ""b""\n 😀 "\n2025-01-03,,p,""\n',
+        "device=phone/batch=1/b.csv": "content,extra,date,rating,period\nlate,x,2025-02-01,1.5,q\n",
+        "device=tablet/batch=0/a.csv": "content,date\nshort,2025-03-01\n",
+        "device=tablet/batch=1/none.csv": "",
+    }
+    for name, text in files.items():
+        path = tmp_path / name
+        path.parent.mkdir(parents=True, exist_ok=True)
+        path.write_text(text, encoding="utf-8")
+    got = {tuple(r) for r in reviews.load_saved_reviews(spark, str(tmp_path)).collect()}
+    assert got == {("phone", date(2025, 1, 2), 4.0, "p", 'a, "b"\n 😀 '), ("phone", date(2025, 1, 3), None, "p", ""),
+                   ("phone", date(2025, 2, 1), 1.5, "q", "late"), ("tablet", date(2025, 3, 1), None, None, "short")}
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_saved_reviews_equal_the_admitted_ones(spark, folder):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    want = Counter((r.device, r.review_date, r.rating, r.period, r.content) for r in reviews.review_quota_batch(spark, data).collect())
+    assert Counter(map(tuple, reviews.review_devices_stacked(spark, data).collect())) == want
+
+
+def test_broken_blocks_are_counted_beside_the_parsed_ones(spark, tmp_path):
+    pages = [block(), block(with_date=False), block(with_body=False), block(date_text="3일 전"), block(date_text="어제")]
+    rows = [(i, "phone" if i < 4 else "tablet", html) for i, html in enumerate(pages)]
+    spark.createDataFrame(rows, "arrival_seq long, device string, html string").write.parquet(f"{tmp_path}/review_blocks.parquet")
+    assert [r.arrival_seq for r in reviews.review_block_parse(spark, str(tmp_path), output_dir=f"{tmp_path}/out").collect()] == [0]
+    counts = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/out/broken_blocks").collect()}
+    assert counts == {("phone", "no_date", 1), ("phone", "no_body", 1), ("phone", "bad_date", 1), ("tablet", "bad_date", 1)}
+    assert {tuple(r) for r in reviews.review_broken_blocks(spark, str(tmp_path)).collect()} == counts
+
+
+def test_change_looks_back_over_months_without_ratings(spark):
+    rows = [("phone", "2024-01-05", 1.0), ("phone", "2024-01-31", 5.0), ("phone", "2024-02-01", None), ("phone", "2024-05-01", 2.0),
+            ("phone", "2024-05-02", 3.0), ("phone", "2024-05-03", 4.0), ("phone", "2024-05-04", None), ("tablet", "2024-05-04", 2.5)]
+    table = spark.createDataFrame(rows, "device string, review_date string, rating double")
+    got = {(r[0], str(r[1])): tuple(r)[2:] for r in reviews.reaction_trend(
+        table.withColumn("review_date", F.col("review_date").cast("date"))).collect()}
+    third = pytest.approx(1 / 3)
+    assert got == {("phone", "2024-01-01"): (2, 2, 3.0, 0.5, 0.5, None), ("phone", "2024-02-01"): (1, 0, None, None, None, None),
+                   ("phone", "2024-05-01"): (4, 3, 3.0, third, third, pytest.approx(1 / 3 - 1 / 2)),
+                   ("tablet", "2024-05-01"): (1, 1, 2.5, 0.0, 0.0, None)}
