@@ -22,8 +22,7 @@ def region_lookup(names: DataFrame, name_col: str, aliases: DataFrame, alias_col
     Names and aliases match when equal after :func:`normalized_name`; aliases
     are unique under it, so a name matches at most once.  Unmatched names keep
     themselves as region (``keep_unmatched``) or get NULL.  Output:
-    ``country, region, matched``.  The alias table is a small dimension and is
-    broadcast after a size check; the names side is deduplicated first.
+    ``country, region, matched``.  Names are made distinct before the join.
     """
     distinct = names.select(F.col(name_col).alias("country")).filter(F.col("country").isNotNull()).distinct()
     table = aliases.select(normalized_name(F.col(alias_col)).alias("_key"),

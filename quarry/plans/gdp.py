@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from quarry.functions.numbers import clean_numeric, round_half_even
 from quarry.operators.lookup import normalized_name, region_lookup
+from quarry.operators.outputs import write_reports
 from quarry.operators.text_counts import top_per_group
 from quarry.session import work_dir
 from quarry.sources.files import read_json, write_json
@@ -114,25 +115,26 @@ def transform_records(records: DataFrame, aliases: DataFrame) -> DataFrame:
     gdp = round_half_even(clean_numeric(F.col("_raw")) / F.lit(1000.0), 2)
     cleaned = (raw.withColumn("GDP_USD_billion", gdp)
                .filter(~F.col("Country").eqNullSafe(TOTAL_ROW) & F.col("GDP_USD_billion").isNotNull()))
-    # The alias table is a small dimension: broadcast after a size check, so the
-    # parsed rows are joined in place without a shuffle.
     table = aliases.select(normalized_name(F.col("alias")).alias("_key"), F.col("region").alias("_region"))
     joined = cleaned.join(table, normalized_name(F.col("Country")) == F.col("_key"), "left")
     region = F.when(F.col("_key").isNotNull(), F.col("_region")).otherwise(F.col("Country"))
     return joined.select("page_id", "row_pos", "Country", region.alias("Region"), "GDP_USD_billion")
 
 
+def page_status(main: DataFrame) -> DataFrame:
+    """Per page: ``status`` is ok, no_main_table or no_imf_column."""
+    header = F.coalesce(F.get("rows", 0), F.array().cast("array<string>"))
+    return main.select("page_id", F.when(~F.col("found"), "no_main_table")
+                       .when(value_column(header).isNull(), "no_imf_column").otherwise("ok").alias("status"))
+
+
 def validate_pages(main: DataFrame, records: DataFrame, transformed: DataFrame) -> DataFrame:
-    """Per page: ``status`` (ok, no_main_table, no_imf_column), record and clean-row counts."""
-    header = main.select("page_id", "found", F.get("rows", 0).alias("header"))
+    """Per page: its status, record and clean-row counts."""
     n_rec = records.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_records"))
     n_rows = transformed.groupBy("page_id").agg(F.count(F.lit(1)).alias("n_rows"))
-    status = (F.when(~F.col("found"), "no_main_table")
-              .when(value_column(F.coalesce(F.col("header"), F.array().cast("array<string>"))).isNull(),
-                    "no_imf_column")
-              .otherwise("ok"))
-    out = header.join(n_rec, "page_id", "left").join(n_rows, "page_id", "left")
-    return out.select("page_id", status.alias("status"),
+    status = F.col("status")
+    out = page_status(main).join(n_rec, "page_id", "left").join(n_rows, "page_id", "left")
+    return out.select("page_id", "status",
                       F.coalesce("n_records", F.lit(0)).cast("long").alias("n_records"),
                       F.when(status == "ok", F.coalesce("n_rows", F.lit(0))).otherwise(0)
                       .cast("long").alias("n_rows"))
@@ -198,9 +200,15 @@ def country_region_lookup(spark, data_dir):
     return region_lookup(records, "Country", aliases)
 
 
-def gdp_transform(spark, data_dir):
-    """Cleaned ``page_id, row_pos, Country, Region, GDP_USD_billion`` rows."""
-    return _stages(spark, data_dir)[2]
+def gdp_transform(spark, data_dir, output_dir: str | None = None):
+    """Cleaned ``page_id, row_pos, Country, Region, GDP_USD_billion`` rows.
+
+    Pages that give none, because they lack the main table or its IMF column,
+    are listed in ``page_report`` below ``output_dir``.  Pages are parsed once for both.
+    """
+    main, _, transformed = _stages(spark, data_dir, materialize=True)
+    write_reports({"page_report": page_status(main).where("status != 'ok'")}, output_dir or work_dir(spark, "gdp-transform"))
+    return transformed
 
 
 def revision_changes(rows: DataFrame, pages: DataFrame) -> DataFrame:
@@ -218,7 +226,8 @@ def revision_changes(rows: DataFrame, pages: DataFrame) -> DataFrame:
 
 def gdp_revision_changes(spark, data_dir):
     """How every country's GDP changed from one saved revision of the page to the next."""
-    return revision_changes(gdp_transform(spark, data_dir), _pages(spark, data_dir))
+    pages = read_table(spark, data_dir, "gdp_pages").select("page_id", "fetched_at")
+    return revision_changes(_stages(spark, data_dir)[2], pages)
 
 
 def gdp_high_gdp_report(spark, data_dir, threshold: float = HIGH_GDP_BILLIONS):
@@ -318,8 +327,9 @@ def gdp_etl_stored(spark, data_dir, output_dir: str | None = None, strict: bool
                    database: str = "quarry_gdp"):
     """Whole GDP job, table variant: replace the stored table, then report by SQL over it.
 
-    Writes ``high_gdp`` and ``page_report`` under ``output_dir``; returns the
-    regional report rounded half away from zero, as SQL ``ROUND`` does.
+    Writes ``high_gdp``, ``region_top_mean`` and ``page_report`` under
+    ``output_dir``; returns the regional report from there, so a later run may
+    replace the table.  Means are rounded half away from zero, as SQL ``ROUND`` does.
     """
     out = (output_dir or work_dir(spark, "gdp-etl-stored")).rstrip("/")
     main, records, transformed = _stages(spark, data_dir, materialize=True)
@@ -331,4 +341,5 @@ def gdp_etl_stored(spark, data_dir, output_dir: str | None = None, strict: bool
             raise PageValidationError(f"page {bad[0]['page_id']}: {bad[0]['status']}")
     name = replace_stored_table(spark, transformed, database)
     spark.sql(HIGH_GDP_SQL.format(table=name)).write.mode("overwrite").parquet(f"{out}/high_gdp")
-    return spark.sql(REGION_TOP_MEAN_SQL.format(table=name))
+    spark.sql(REGION_TOP_MEAN_SQL.format(table=name)).write.mode("overwrite").parquet(f"{out}/region_top_mean")
+    return spark.read.parquet(f"{out}/region_top_mean")

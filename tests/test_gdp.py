@@ -154,3 +154,30 @@ def test_changes_between_revisions(spark):
     got = {tuple(r) for r in gdp.revision_changes(rows, pages).collect()}
     assert got == {(3, "erland", 150.0, None, None, None, None), (1, "erland", 100.0, 3, 150.0, -50.0, -100 / 3),
                    (2, "atlantis", 0.0, None, None, None, None), (3, "atlantis", 2.0, 2, 0.0, 2.0, None)}
+
+
+def test_pages_without_rows_are_reported(spark, small_dir, tmp_path):
+    assert {r.page_id for r in gdp.gdp_transform(spark, small_dir, str(tmp_path)).collect()} == {1}
+    report = {tuple(r) for r in spark.read.parquet(f"{tmp_path}/page_report").collect()}
+    assert report == {(2, "no_main_table"), (3, "no_imf_column")}
+
+
+def test_countries_get_their_continents(spark, small_dir):
+    got = {r.country: (r.region, r.matched) for r in gdp.country_region_lookup(spark, small_dir).collect()}
+    assert got["Erland"] == ("Europe", True) and got["Umdoene"] == ("Africa", True) and got["Atlantis"] == ("Atlantis", False)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_revision_changes_of_stored_pages(spark, folder):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    times = {r.page_id: (r.fetched_at, r.page_id) for r in spark.read.parquet(f"{data}/gdp_pages.parquet").collect()}
+    first = {}
+    for r in sorted(gdp.gdp_transform(spark, data).collect(), key=lambda r: r.row_pos):
+        if r.Country is not None:
+            first.setdefault((r.Country.lower(), r.page_id), r.GDP_USD_billion)
+    want, last = set(), {}
+    for country, page in sorted(first, key=lambda k: times[k[1]]):
+        before = last.get(country, (None, None))
+        want.add((page, country, first[country, page], *before))
+        last[country] = page, first[country, page]
+    assert {tuple(r)[:5] for r in gdp.gdp_revision_changes(spark, data).collect()} == want
