@@ -1,16 +1,17 @@
 """Table changes (INSERT, UPDATE, DELETE, CREATE TABLE AS) on Parquet tables.
 
-Parquet tables have no transactions, so a change never rewrites the table in
-place: it computes the whole new table as a DataFrame, writes it as a new
-version folder, and only then points the table's catalog view at it.  Readers
-of the old version are unaffected, and a failed write leaves the old version
-current.  One writer per table is assumed.
+Parquet tables have no transactions, so a change never touches stored files.
+It writes new ones, and only then points the table's catalog view at them.  An
+insert writes just its new rows.  Readers of the old version are unaffected,
+and a failed write leaves the old version current.  One writer per table is
+assumed.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quarry.operators.ordering import global_row_number
 
@@ -34,14 +35,6 @@ def with_literal_ids(existing: DataFrame, new_rows: DataFrame, id_col: str,
     return new_rows.withColumn(id_col, m + F.col(seq_col).cast("long")).drop(seq_col)
 
 
-def insert_rows(table: DataFrame, new_rows: DataFrame) -> DataFrame:
-    """Append rows by column name; columns the new rows lack are NULL."""
-    aligned = new_rows.select(*[
-        (F.col(f.name) if f.name in new_rows.columns else F.lit(None)).cast(f.dataType).alias(f.name)
-        for f in table.schema.fields])
-    return table.unionByName(aligned)
-
-
 def update_where(table: DataFrame, condition: Column, assignments: dict[str, Column]) -> DataFrame:
     """``UPDATE t SET c = v WHERE p``: every SET sees the old row; NULL conditions change nothing."""
     hit = F.coalesce(condition, F.lit(False))
@@ -57,32 +50,58 @@ def delete_where(table: DataFrame, condition: Column) -> DataFrame:
 
 
 class VersionedTable:
-    """A table stored as numbered Parquet versions under ``root``, with a catalog view.
+    """A table whose versions are lists of Parquet folders, with a catalog view on the current one.
 
-    ``commit`` writes the next version and then re-points the temporary view
-    ``name`` at it, so later reads through the view see the change.
+    ``append`` writes the new rows alone and adds their folder to the list;
+    ``replace`` writes the whole table to a single new folder.  The list of each
+    version is stored below ``root``, so a later session can :meth:`open` the table.
+    Folders are never changed, and readers of an older version keep it.
     """
 
-    def __init__(self, spark: SparkSession, name: str, root: str, current: DataFrame):
-        self.spark = spark
-        self.name = name
-        self.root = root.rstrip("/")
-        self.version = 0
-        self.current = current
-        current.createOrReplaceTempView(name)
+    def __init__(self, spark: SparkSession, name: str, root: str, folders: list[str], version: int = 0):
+        self.spark, self.name, self.root = spark, name, root.rstrip("/")
+        self.version = version
+        self._show(folders, spark.read.parquet(*folders).schema)
+
+    @classmethod
+    def open(cls, spark: SparkSession, name: str, root: str) -> VersionedTable:
+        """The latest version stored below ``root``."""
+        lists = spark.read.json(f"{root.rstrip('/')}/versions/*")
+        version = lists.agg(F.max("version")).first()[0]
+        rows = lists.where(F.col("version") == version).orderBy("place").collect()
+        return cls(spark, name, root, [row.folder for row in rows], version)
+
+    def _show(self, folders: list[str], schema: StructType) -> None:
+        self.folders = folders
+        self.current = self.spark.read.schema(schema).parquet(*folders)
+        self.current.createOrReplaceTempView(self.name)
 
     def read(self) -> DataFrame:
         """The current version (held directly, so another job re-pointing the view cannot swap it)."""
         return self.current
 
-    def commit(self, new_table: DataFrame) -> DataFrame:
-        self.version += 1
-        path = f"{self.root}/v{self.version:06d}"
-        new_table.write.mode("errorifexists").parquet(path)
-        self.current = self.spark.read.parquet(path)
-        self.current.createOrReplaceTempView(self.name)
+    def _store(self, rows: DataFrame, kept: list[str]) -> DataFrame:
+        version, schema = self.version + 1, self.current.schema
+        folder = f"{self.root}/rows/{version:06d}"
+        rows.write.mode("errorifexists").parquet(folder)
+        folders = [*kept, folder]
+        names = self.spark.createDataFrame([(version, i, f) for i, f in enumerate(folders)], "version int, place int, folder string")
+        names.coalesce(1).write.json(f"{self.root}/versions/{version:06d}")
+        self.version = version
+        self._show(folders, schema)
         return self.current
 
+    def append(self, new_rows: DataFrame) -> DataFrame:
+        """``INSERT``: add rows by column name; columns that they lack are NULL.  Nothing stored is written again."""
+        known = set(new_rows.columns)
+        return self._store(new_rows.select(*[
+            (F.col(f.name) if f.name in known else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in self.current.schema]), self.folders)
+
+    def replace(self, new_table: DataFrame) -> DataFrame:
+        """``UPDATE`` or ``DELETE``: store the whole changed table."""
+        return self._store(new_table, [])
+
 
 def create_table_as(spark: SparkSession, database: str, location: str, table: str,
                     source: DataFrame) -> DataFrame:

@@ -80,7 +80,7 @@ GROUP BY ALL
 
 def products_bought_together(spark, data_dir):
     """Pairs of products that share an order, how often, and how much more often than by chance (lift)."""
-    held = read_table(spark, data_dir, "shop_order_details").select("order_id", "product_id").distinct()
+    held = read_table(spark, data_dir, "shop_order_details").select("order_id", "product_id").where("order_id is not null").distinct()
     pairs = (held.withColumnRenamed("product_id", "product_a")
              .join(held.withColumnRenamed("product_id", "product_b"), "order_id")
              .where("product_a < product_b").groupBy("product_a", "product_b").agg(F.count("*").alias("n_orders")))
@@ -106,10 +106,11 @@ GROUP BY a.product_id, b.product_id
 def reference_audit(children: DataFrame, parents: DataFrame, column: str) -> DataFrame:
     """One row that says how well ``children[column]`` refers to ``parents[column]``.
 
-    Children are counted per key before the join, so a parent with very many children is one row there.
+    Children and parents are counted per key before the join, so very many children
+    of one parent are one row there, and a key that is stored twice doubles nothing.
     """
     counts = children.groupBy(F.col(column).alias("ref")).agg(F.count("*").alias("n"))
-    keys = parents.select(F.col(column).alias("key"))
+    keys = parents.groupBy(F.col(column).alias("key")).agg(F.count("*").alias("n_parents"))
     known, named = F.col("key").isNotNull(), F.col("ref").isNotNull()
 
     def total(condition):
@@ -117,7 +118,8 @@ def reference_audit(children: DataFrame, parents: DataFrame, column: str) -> Dat
 
     return counts.join(keys, F.col("ref") == F.col("key"), "full").agg(
         total(F.lit(True)).alias("n_rows"), total(~named).alias("n_null"), total(named & ~known).alias("n_orphan"),
-        F.count_if(known & F.col("n").isNull()).alias("n_childless"),
+        F.coalesce(F.sum(F.when(F.col("n_parents").isNotNull() & F.col("n").isNull(), F.col("n_parents"))), F.lit(0))
+        .alias("n_childless"),
         F.coalesce(F.max(F.when(known, F.col("n"))), F.lit(0)).alias("max_children"))
 
 

@@ -19,11 +19,10 @@ from pyspark.sql import functions as F
 from quarry.functions.patterns import glob_match, like_ascii_ci
 from quarry.operators import joins
 from quarry.operators.ordering import global_row_number, leading_percent
-from quarry.operators.table_changes import (VersionedTable, create_table_as, delete_where,
-                                             insert_rows, update_where, with_literal_ids,
-                                             with_next_ids)
+from quarry.operators.table_changes import (VersionedTable, create_table_as, delete_where, update_where,
+                                             with_literal_ids, with_next_ids)
 from quarry.session import work_dir
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, table_path
 
 CUSTOMER_COLUMNS = ["customer_id", "customer_name", "contact_name", "address", "city",
                     "postal_code", "country"]
@@ -250,8 +249,7 @@ NEW_CUSTOMER_ROWS = [
 
 
 def _customers_table(spark, data_dir, label):
-    base = _t(spark, data_dir, "shop_customers")
-    return VersionedTable(spark, "customers", work_dir(spark, label), base)
+    return VersionedTable(spark, "customers", work_dir(spark, label), [table_path(data_dir, "shop_customers")])
 
 
 def customer_insert_rows(spark, data_dir, rows=None):
@@ -264,7 +262,7 @@ def customer_insert_rows(spark, data_dir, rows=None):
         "seq int, customer_name string, contact_name string, address string, city string, "
         "postal_code string, country string")
     new = with_literal_ids(current, new, "customer_id", "seq")
-    return table.commit(insert_rows(current, new))
+    return table.append(new)
 
 
 CUSTOMER_INSERT_ROWS_SQL = """
@@ -286,7 +284,7 @@ def customer_insert_from_suppliers(spark, data_dir, country: str = "Erland"):
     s = _t(spark, data_dir, "shop_suppliers").filter(F.col("country") == F.lit(country))
     new = s.select("supplier_id", F.col("supplier_name").alias("customer_name"), "city", "country")
     new = with_next_ids(current, new, "customer_id", [F.col("supplier_id")]).drop("supplier_id")
-    return table.commit(insert_rows(current, new))
+    return table.append(new)
 
 
 CUSTOMER_INSERT_FROM_SUPPLIERS_SQL = """
@@ -305,7 +303,7 @@ def customer_update_where(spark, data_dir, country: str = "Rinuth",
     current = table.read()
     changed = update_where(current, F.col("country") == F.lit(country),
                            {"contact_name": F.lit(contact_name)})
-    return table.commit(changed)
+    return table.replace(changed)
 
 
 CUSTOMER_UPDATE_WHERE_SQL = """
@@ -320,7 +318,7 @@ def customer_delete_where(spark, data_dir, name: str = "Garrow Foods"):
     """DELETE: remove customers with an exact name; NULL conditions keep the row."""
     table = _customers_table(spark, data_dir, "customer-delete")
     current = table.read()
-    return table.commit(delete_where(current, F.col("customer_name") == F.lit(name)))
+    return table.replace(delete_where(current, F.col("customer_name") == F.lit(name)))
 
 
 CUSTOMER_DELETE_WHERE_SQL = """

@@ -54,3 +54,15 @@ def test_rows_set_aside(spark, tmp_path):
     assert [tuple(r) for r in spark.read.parquet(f"{out}/repeated_keys").collect()] == [("shop_order_details", 1, 2)]
     assert {(r.child, r.child_column) for r in spark.read.parquet(f"{out}/orphan_rows").collect()} == {
         ("shop_orders", "customer_id"), ("shop_order_details", "order_id"), ("shop_order_details", "product_id")}
+
+
+def test_repeated_parents_double_no_children(spark):
+    children = spark.createDataFrame([(1, 7), (2, 7), (3, 8), (4, None), (5, 1)], "id long, parent long")
+    parents = spark.createDataFrame([(7,), (7,), (8,), (9,), (9,)], "parent long")
+    assert tuple(sales.reference_audit(children, parents, "parent").first()) == (5, 1, 1, 2, 2)
+
+
+def test_lines_without_an_order_share_none(spark, tmp_path):
+    lines = [(1, 1, 10), (2, 1, 11), (3, 2, 10), (4, None, 10), (5, None, 11), (6, 3, 12)]
+    spark.createDataFrame(lines, "order_detail_id long, order_id long, product_id long").write.parquet(f"{tmp_path}/shop_order_details.parquet")
+    assert [tuple(r) for r in sales.products_bought_together(spark, str(tmp_path)).collect()] == [(10, 11, 1, 1 * 3 / (2 * 1))]
