@@ -9,9 +9,14 @@ aggregates skip it.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, FloatType, NumericType
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import DoubleType, FloatType, NumericType, StructType
 
 from quarry.session import checkpoint_root
 
@@ -149,28 +154,44 @@ def exact_quantiles(long: DataFrame, quantiles: list[float]) -> DataFrame:
             .select("column", F.transform("_qs", lambda x: x["v"]).alias("q")))
 
 
+PAIR_SUMS = "i int, j int, n double, x double, y double, xx double, yy double, xy double"
+
+
 def correlation(df: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Pearson correlation of every ordered column pair over pairwise complete rows.
 
-    Each input row is expanded into one ``(i, j, x, y)`` row per unordered
-    pair, with both values present; a partial aggregation grouped by pair then
-    computes the sample covariance and both deviations, so the expansion never
-    crosses a shuffle (one small row per pair and task does).  ``r`` is NULL
-    when fewer than two complete rows remain or a column is constant on them;
-    the diagonal is 1 wherever defined.
+    Tasks multiply whole batches: with missing values as zeros and a mask of the
+    present ones, four matrix products hold the sums of all pairs.  Values are
+    taken from their column's mean, so the sums lose no digits, and each task
+    sends one small row per pair.  ``r`` is NULL when fewer than two complete
+    rows remain or a column is constant on them; the diagonal is 1 wherever defined.
     """
     names = columns or numeric_columns(df)
-    vals = {n: present(df, n).cast("double") for n in names}
-    pair_structs = [
-        F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), vals[x].alias("x"), vals[names[j]].alias("y"))
-        for i, x in enumerate(names) for j in range(i, len(names))]
-    pairs = (df.select(F.explode(F.array(*pair_structs)).alias("p")).select("p.*")
-             .filter(F.col("x").isNotNull() & F.col("y").isNotNull()))
-    stats = pairs.groupBy("i", "j").agg(F.covar_samp("x", "y").alias("cov"),
-                                        F.stddev_samp("x").alias("sx"), F.stddev_samp("y").alias("sy"))
-    denom = F.col("sx") * F.col("sy")
-    ok = denom.isNotNull() & (denom > 0)
-    r = F.when(ok & (F.col("i") == F.col("j")), F.lit(1.0)).when(ok, F.try_divide(F.col("cov"), denom))
+    values = df.select(*[present(df, n).cast("double").alias(f"c{i}") for i, n in enumerate(names)])
+    means = np.array([m or 0.0 for m in values.agg(*[F.avg(c) for c in values.columns]).first()])
+    schema = to_arrow_schema(StructType.fromDDL(PAIR_SUMS))
+    pairs = [(i, j) for i in range(len(names)) for j in range(i, len(names))]
+
+    def sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros((4, len(names), len(names)))
+        for batch in batches:
+            x = np.stack([c.to_numpy(zero_copy_only=False).astype("float64") for c in batch.columns], 1) - means
+            known = ~np.isnan(x)
+            x, known = np.where(known, x, 0.0), known.astype("float64")
+            total += known.T @ known, x.T @ known, (x * x).T @ known, x.T @ x
+        n, one, square, both = total
+        yield pa.RecordBatch.from_pylist([
+            {"i": i, "j": j, "n": n[i, j], "x": one[i, j], "y": one[j, i], "xx": square[i, j], "yy": square[j, i], "xy": both[i, j]}
+            for i, j in pairs], schema)
+
+    parts = ["n", "x", "y", "xx", "yy", "xy"]
+    stats = values.mapInArrow(sums, PAIR_SUMS).groupBy("i", "j").agg(*[F.sum(c).alias(c) for c in parts])
+    n, x, y, xx, yy, xy = (F.col(c) for c in parts)
+    spread_x, spread_y = xx - F.try_divide(x * x, n), yy - F.try_divide(y * y, n)
+    # What is left of a constant column's spread is a rounding error.
+    ok = (n > 1) & (spread_x > 1e-12 * xx) & (spread_y > 1e-12 * yy)
+    r = (F.when(ok & (F.col("i") == F.col("j")), F.lit(1.0))
+         .when(ok, (xy - F.try_divide(x * y, n)) / F.sqrt(spread_x) / F.sqrt(spread_y)))
     name_of = F.array(*[F.lit(n) for n in names])
     scored = stats.select("i", "j", r.alias("r"))
     grid = (df.sparkSession.range(len(names)).select(F.col("id").cast("int").alias("i"))

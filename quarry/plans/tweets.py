@@ -13,13 +13,16 @@ from pyspark.sql import functions as F
 
 from quarry.functions.text import clean_text, remove_stop_words, tokenize
 from quarry.operators.keywords import log_odds_scores, top_keywords
+from quarry.operators.naive_bayes import cross_validated, fold_of
 from quarry.operators.ordering import global_row_number
+from quarry.operators.outputs import write_reports
 from quarry.operators.partitioning import ensure_parallelism
 from quarry.operators.sampling import exact_sample
 from quarry.operators.text_counts import scaled_weights, term_counts, top_terms
-from quarry.session import work_dir
+from quarry.session import checkpoint_root, work_dir
 from quarry.sources.files import read_csv, write_csv
-from quarry.sources.tables import read_table
+from quarry.sources.tables import read_table, stream_source
+from quarry.streaming.message_days import daily_sentiment
 
 MESSAGE_SCHEMA = "target int, ids bigint, date string, flag string, user string, text string"
 MESSAGE_COLUMNS = ["target", "ids", "date", "flag", "user", "text"]
@@ -66,30 +69,34 @@ def tweet_term_frequency(spark, data_dir, stop_words: list[str] | None = None):
     return term_counts(tok, ["target"], "tokens_clean")
 
 
-def token_population(spark: SparkSession, data_dir: str,
-                     stop_words: list[str] | None = None) -> DataFrame:
-    """Every token occurrence with a unique identity: (file, row index, position)."""
-    m = _messages(spark, data_dir).select(
-        "target", "text", F.col("_metadata.file_path").alias("_file"),
-        F.col("_metadata.row_index").alias("_row"))
-    tok = with_tokens(m, stop_words)
-    return tok.select("target", "_file", "_row",
-                      F.posexplode("tokens_clean").alias("_pos", "term"))
+def token_occurrences(counts: DataFrame, block: int = 1_000_000) -> DataFrame:
+    """One row per counted token, numbered from 1 among the equal ones of its label.
+
+    Equal tokens are interchangeable, so term and number identify an occurrence
+    however the messages are stored.  A frequent term is dealt over several
+    tasks, ``block`` occurrences each.
+    """
+    blocks = counts.select("target", "term", "n", F.explode(F.sequence(F.lit(0), F.expr(f"(n - 1) div {block}"))).alias("_block"))
+    first = F.col("_block") * block
+    return blocks.repartition("target", "term", "_block").select(
+        "target", "term", F.explode(F.sequence(first + 1, F.least(first + block, F.col("n")))).alias("_number"))
+
+
+def sample_tokens(counts: DataFrame, n: int = SAMPLE_SIZE, seed: int = SEED) -> DataFrame:
+    """Exactly ``min(n, N)`` occurrences per label from its term counts."""
+    sizes = counts.groupBy("target").agg(F.sum("n").alias("_N"))
+    return exact_sample(token_occurrences(counts), "target", ["term", "_number"], n, seed, sizes=sizes).select("target", "term")
 
 
 def tweet_token_sample(spark, data_dir, n: int = SAMPLE_SIZE, seed: int = SEED,
-                       stop_words: list[str] | None = None, counts: DataFrame | None = None):
+                       stop_words: list[str] | None = None):
     """Exactly ``min(n, N)`` token occurrences per label, uniform without replacement.
 
-    ``counts`` (term counts per label), when already computed, give the label
-    sizes without another pass over the messages.
+    The draw depends on the tokens and the seed alone: copying the table or
+    splitting its files anew changes nothing.
     """
-    pop = token_population(spark, data_dir, stop_words)
-    sizes = None
-    if counts is not None:
-        sizes = counts.groupBy("target").agg(F.sum("n").alias("_N"))
-    return exact_sample(pop, "target", ["_file", "_row", "_pos"], n, seed,
-                        sizes=sizes).select("target", "term")
+    checkpoint_root(spark)
+    return sample_tokens(tweet_term_frequency(spark, data_dir, stop_words).checkpoint(), n, seed)
 
 
 def cloud_weights(sample: DataFrame, size: int = CLOUD_SIZE) -> DataFrame:
@@ -130,11 +137,10 @@ def tweet_vocabulary(spark, data_dir, top: int = TOP_TERMS, sample_size: int = S
     """
     messages = _messages(spark, data_dir).select(*MESSAGE_COLUMNS)
     tok = with_tokens(messages)
-    # Term counts are small (one row per label and term); keeping them lets the
-    # sample take its label sizes from them instead of re-reading the corpus.
+    # The sample is drawn from the term counts too, so the corpus is cleaned once.
     counts = term_counts(tok, ["target"], "tokens_clean").checkpoint(eager=True)
     out = (output_dir or work_dir(spark, "tweet-vocabulary")).rstrip("/")
-    sample = tweet_token_sample(spark, data_dir, sample_size, seed, counts=counts)
+    sample = sample_tokens(counts, sample_size, seed)
     sample.write.mode("overwrite").parquet(f"{out}/sample")
     cloud_weights(spark.read.parquet(f"{out}/sample"), cloud_size).write.mode(
         "overwrite").parquet(f"{out}/cloud_weights")
@@ -155,3 +161,30 @@ def tweet_label_log_odds(spark, data_dir, alpha0: float = 200.0, z_min: float =
     sizes = _messages(spark, data_dir).groupBy("target").agg(F.count(F.lit(1)).alias("group_messages"))
     return ranked.join(sizes, "target").select("target", "term", "count_group", "count_rest", "z",
                                                 "rank", "group_messages")
+
+
+def tweet_sentiment_model(spark, data_dir, folds: int = 15, seed: int = SEED, output_dir: str | None = None):
+    """The label that each message's text suggests, by naive Bayes models that never saw its fold.
+
+    Messages with the same id share a fold.  ``accuracy`` below ``output_dir``
+    has the share of right predictions per fold, and overall where ``fold`` is NULL.
+    """
+    out = (output_dir or work_dir(spark, "tweet-sentiment")).rstrip("/")
+    messages = with_tokens(_messages(spark, data_dir).select("ids", "target", "text"))
+    rows = messages.select("ids", "target", fold_of(F.col("ids"), folds, seed).alias("fold"), F.col("target").alias("label"),
+                           F.col("tokens_clean").alias("tokens"))
+    cross_validated(rows).select("ids", "target", "fold", "prediction").write.mode("overwrite").parquet(f"{out}/predictions")
+    found = spark.read.parquet(f"{out}/predictions")
+    right = F.avg((F.col("prediction") == F.col("target")).cast("double"))
+    write_reports({"accuracy": found.rollup("fold").agg(F.count("*").alias("n"), right.alias("accuracy"))}, out)
+    return found
+
+
+def tweet_daily_sentiment(spark, data_dir, root: str | None = None):
+    """Positive and negative messages per day, kept up to date over a message stream.
+
+    Calling it again with the same ``root`` goes on from where the stream stopped.
+    ``unreadable`` below it counts the messages whose date can't be read.
+    """
+    source, glob = stream_source(spark, data_dir, "tweets")
+    return daily_sentiment(spark, source, root or work_dir(spark, "tweet-days"), glob)

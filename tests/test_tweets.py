@@ -9,9 +9,12 @@ from collections import Counter
 
 import duckdb
 import pytest
+from pyspark.sql import functions as F
 
 from quarry.functions.text import ENGLISH_STOP_WORDS
+from quarry.operators.naive_bayes import cross_validated
 from quarry.plans import tweets
+from quarry.streaming.message_days import daily_sentiment, day_counts, message_day
 from tests.compare import assert_same
 
 STOP = set(ENGLISH_STOP_WORDS)
@@ -154,3 +157,77 @@ def test_label_log_odds_counts(spark, sf001):
     for target, _, text in messages(sf001):
         counts[(target,)].update(t for t in py_clean(text).split() if t not in STOP)
     check_scored_terms(tweets.tweet_label_log_odds(spark, sf001).collect(), ["target"], counts)
+
+
+def test_sample_ignores_how_files_are_stored(spark, sf001, tmp_path):
+    table = spark.read.parquet(f"{sf001}/tweets.parquet")
+    table.orderBy(F.xxhash64("text")).repartition(5).write.parquet(f"{tmp_path}/tweets.parquet")
+    once, again = (Counter(map(tuple, tweets.tweet_token_sample(spark, d, 500).collect())) for d in (sf001, str(tmp_path)))
+    assert once == again and sum(once.values()) == 1000
+
+
+def test_frequent_tokens_are_numbered_in_blocks(spark):
+    counts = spark.createDataFrame([(0, "a", 7), (0, "b", 3), (4, "a", 1)], "target int, term string, n long")
+    got = sorted(map(tuple, tweets.token_occurrences(counts, 3).collect()))
+    assert got == [*((0, "a", i) for i in range(1, 8)), *((0, "b", i) for i in range(1, 4)), (4, "a", 1)]
+
+
+def test_predictions_equal_models_trained_without_the_fold(spark, odd_dir, tmp_path):
+    found = tweets.tweet_sentiment_model(spark, odd_dir, output_dir=str(tmp_path)).collect()
+    rows = tweets.tweet_clean_tokens(spark, odd_dir).collect()
+    folds = {r.ids: r.fold for r in found}
+    assert len(found) == len(rows) and len({(r.ids, r.fold) for r in found}) == len(folds)
+    right = total = 0
+    got = Counter((r.ids, r.prediction) for r in found)
+    for fold in range(15):
+        words, texts = {0: Counter(), 4: Counter()}, Counter()
+        for r in rows:
+            if folds[r.ids] != fold:
+                words[r.target].update(r.tokens_clean or [])
+                texts[r.target] += 1
+        distinct = len(words[0].keys() | words[4].keys())
+        for r in rows:
+            if folds[r.ids] == fold:
+                score = {t: math.log(texts[t]) + sum(math.log((words[t][w] + 1) / (words[t].total() + distinct)) for w in r.tokens_clean or [])
+                         for t in (0, 4)}
+                total += 1
+                right += got[r.ids, max(score, key=score.get)] > 0
+    assert right >= 0.999 * total  # the rest are ties
+    accuracy = {r.fold: (r.n, r.accuracy) for r in spark.read.parquet(f"{tmp_path}/accuracy").collect()}
+    assert accuracy[None] == (len(found), pytest.approx(sum(r.target == r.prediction for r in found) / len(found)))
+    assert sum(n for fold, (n, _) in accuracy.items() if fold is not None) == len(found)
+
+
+def test_no_other_folds_give_no_prediction(spark):
+    rows = spark.createDataFrame([(3, 4, ["a"]), (3, 0, None)], "fold int, label int, tokens array<string>")
+    assert {r.prediction for r in cross_validated(rows).collect()} == {None}
+    assert cross_validated(rows.where("false")).collect() == []
+
+
+def test_message_days(spark):
+    dates = {"Mon Apr 06 22:19:45 PDT 2009": "2009-04-06", "Sun Feb 29 00:00:00 UTC 2009": "None", "Mon Apr 06 24:00:00 PDT 2009": "None",
+             "Tue Feb 29 23:59:59 PST 2028": "2028-02-29", "2009-04-06": "None", "mon Apr 06 22:19:45 PDT 2009": "None", "": "None"}
+    table = spark.createDataFrame([(d,) for d in dates], "date string")
+    assert {r.date: str(r.day) for r in table.withColumn("day", message_day(F.col("date"))).collect()} == dates
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_days_of_a_stream_survive_restarts_and_late_messages(spark, tmp_path, folder):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    table = spark.read.parquet(f"{data}/tweets.parquet")
+    want = {(r.day, r.n, r.n_positive, r.n_negative) for r in day_counts(table).collect()}
+    once = tweets.tweet_daily_sentiment(spark, data).collect()
+    assert {tuple(r)[:4] for r in once} == {w for w in want if w[0] is not None}
+    assert all(r.positive_share == (r.n_positive / (r.n_positive + r.n_negative) if r.n_positive + r.n_negative else None) for r in once)
+    # The same messages in three deliveries, the latest days first, with a stop in between.
+    feed, root = str(tmp_path / "feed"), str(tmp_path / "run")
+    parts = [table.where(F.pmod(F.xxhash64("ids"), F.lit(3)) == i) for i in range(3)]
+    for part in parts[:2]:
+        part.orderBy(F.desc("ids")).coalesce(1).write.mode("append").parquet(feed)
+    daily_sentiment(spark, feed, root, max_files_per_trigger=1)
+    parts[2].coalesce(1).write.mode("append").parquet(feed)
+    for _ in range(2):  # the second run finds nothing new
+        again = daily_sentiment(spark, feed, root, max_files_per_trigger=1).collect()
+        assert sorted(again) == sorted(once)
+    unreadable = sum(r.n for r in spark.read.parquet(f"{root}/unreadable").collect())
+    assert unreadable == sum(w[1] for w in want if w[0] is None)
