@@ -27,6 +27,7 @@ import os
 from array import array
 from bisect import bisect_left
 from collections.abc import Iterator
+from functools import lru_cache
 from zlib import crc32
 
 import numpy as np
@@ -64,6 +65,7 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
         self.known: dict[str, bytes | None] = {}
+        self.older: dict[str, bytes | None] = {}
 
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
@@ -81,13 +83,15 @@ class Encoder:
         self.known.update((w, None) for w in words if w[1:2].isspace() or w[-1:].isspace())
 
     def __call__(self, texts: list[str]) -> list[bytes]:
-        if len(self.known) > MEMO_UNITS:
-            self.known.clear()
-        known, split = self.known, []
+        if len(self.known) > MEMO_UNITS:  # words that return are taken over from the older half
+            self.older, self.known = self.known, {}
+        known, older, split = self.known, self.older, []
         for text in texts:
             first, *others = text.split(" ")
             split.append([first, *(" " + w for w in others)])
-        self.learn([w for w in {w for words in split for w in words} if w not in known])
+        new = {w for words in split for w in words} - known.keys()
+        known.update((w, older[w]) for w in new & older.keys())
+        self.learn([w for w in new if w not in known])
         out = []
         for text, words in zip(texts, split):
             parts = [known[w] for w in words]
@@ -95,6 +99,12 @@ class Encoder:
         return out
 
 
+@lru_cache(1)
+def shared_encoder(tokenizer_file: str) -> Encoder:
+    """The Python worker's own encoder; later tasks of the worker find its words known."""
+    return Encoder(tokenizer_file)
+
+
 def pack(ids: np.ndarray) -> list[bytes]:
     """Compressed byte planes of a block of ids."""
     planes = np.ascontiguousarray(ids.astype("<u4").view("uint8").reshape(-1, 4).T)
@@ -155,7 +165,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
     schema = to_arrow_schema(StructType.fromDDL(BLOCKS))
 
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, writer = Encoder(tokenizer_file), BlockWriter(TaskContext.get().partitionId())
+        encoder, writer = shared_encoder(tokenizer_file), BlockWriter(TaskContext.get().partitionId())
         end = np.array([end_id], "<u4").tobytes()
         for rows in slices(batches, "text"):
             coded = [x + end for x in encoder([t or "" for t in rows.column("text").to_pylist()])]
