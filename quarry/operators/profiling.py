@@ -265,14 +265,17 @@ def group_size(df: DataFrame, keys: list[str]) -> DataFrame:
     return kept.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"))
 
 
-def crosstab_long(df: DataFrame, row_key: str, col_key: str) -> DataFrame:
+def crosstab_long(df: DataFrame, row_key: str, col_key: str, max_columns: int = 10_000) -> DataFrame:
     """Every (row value, column value) cell, zero included, in long form.
 
-    The column values (a short list of pivot values) reach the driver; the
-    counts are a pivot, so no cross join of the two key sets is needed.
+    The column values reach the driver, so more than ``max_columns`` of them are
+    an error; put the key with fewer values there.  The counts are a pivot, so
+    no cross join of the two key sets is needed.
     """
     kept = df.na.drop(subset=[row_key, col_key]).select(row_key, col_key)
-    values = sorted(r[0] for r in kept.select(col_key).distinct().collect())
+    values = sorted(r[0] for r in kept.select(col_key).distinct().limit(max_columns + 1).collect())
+    if len(values) > max_columns:
+        raise ValueError(f"{col_key} has more than {max_columns} values; use it as the row key")
     if not values:
         return kept.select(row_key, col_key, F.lit(0).cast("long").alias("n")).limit(0)
     wide = kept.groupBy(row_key).pivot(col_key, values).count()

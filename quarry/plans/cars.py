@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from quarry.operators import profiling
 from quarry.operators.outputs import write_reports
+from quarry.operators.regression import least_squares
 from quarry.session import work_dir
 from quarry.sources.files import read_csv, write_csv
 from quarry.sources.tables import read_table
@@ -263,3 +264,8 @@ CAR_STATS_BY_TRANSMISSION_SQL = " UNION ALL ".join(
     f"min(v) AS min, max(v) AS max FROM (SELECT am, {_present_sql(c)} AS v FROM cars "
     f"WHERE am IS NOT NULL) GROUP BY am"
     for c in NUMERIC if c != "am")
+
+
+def car_fuel_economy_model(spark, data_dir):
+    """How much each car property changes fuel economy, all others held equal, and how certain that is."""
+    return least_squares(_cars(spark, data_dir), "mpg", [c for c in NUMERIC if c != "mpg"])

@@ -183,3 +183,36 @@ SELECT l.child, l.child_column, l.parent,
     (SELECT coalesce(max(n), 0) FROM families f WHERE f.child = l.child AND f.child_column = l.child_column) AS max_children
 FROM listed l
 """
+
+
+def shop_customer_retention(spark, data_dir):
+    """Of the customers who first ordered in a month, how many order again in each later month.
+
+    Orders become one row per customer and month, then one per cohort and month.
+    """
+    month = F.trunc("order_date", "month")
+    active = (read_table(spark, data_dir, "shop_orders").where("customer_id is not null and order_date is not null")
+              .select("customer_id", month.alias("month")).distinct())
+    first = active.groupBy("customer_id").agg(F.min("month").alias("cohort"))
+    number = F.months_between("month", "cohort").cast("int")
+    counts = active.join(first, "customer_id").groupBy("cohort", number.alias("month_number")).agg(F.count("*").alias("n_customers"))
+    sizes = first.groupBy("cohort").agg(F.count("*").alias("cohort_size"))
+    last = F.months_between(active.agg(F.max("month")).scalar(), "cohort").cast("int")
+    months = sizes.select("*", F.explode(F.sequence(F.lit(0), last)).alias("month_number"))
+    n = F.coalesce("n_customers", F.lit(0))
+    return months.join(counts, ["cohort", "month_number"], "left").select(
+        "cohort", "month_number", "cohort_size", n.alias("n_customers"), (n / F.col("cohort_size")).alias("retention"))
+
+
+SHOP_CUSTOMER_RETENTION_SQL = """
+WITH active AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month FROM shop_orders
+                WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+     first AS (SELECT customer_id, min(month) AS cohort FROM active GROUP BY customer_id),
+     sizes AS (SELECT cohort, count(*) AS cohort_size FROM first GROUP BY cohort),
+     months AS (SELECT cohort, cohort_size, unnest(range(0, date_diff('month', cohort, (SELECT max(month) FROM active)) + 1)) AS k FROM sizes)
+SELECT m.cohort, CAST(m.k AS INTEGER) AS month_number, m.cohort_size, count(a.customer_id) AS n_customers,
+       count(a.customer_id) / m.cohort_size AS retention
+FROM months m JOIN first f USING (cohort)
+LEFT JOIN active a ON a.customer_id = f.customer_id AND date_diff('month', m.cohort, a.month) = m.k
+GROUP BY m.cohort, m.k, m.cohort_size
+"""

@@ -105,8 +105,11 @@ FROM shop_order_details
 
 
 def order_revenue(spark, data_dir):
-    """Sum of price times quantity over a left join of order lines to products."""
-    d = _t(spark, data_dir, "shop_order_details").select("product_id", "quantity")
+    """Sum of price times quantity over a left join of order lines to products.
+
+    Quantities are summed per product first, so few rows reach the join.
+    """
+    d = _t(spark, data_dir, "shop_order_details").groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
     p = _t(spark, data_dir, "shop_products").select("product_id", "price")
     joined = d.join(p, "product_id", "left")
     return joined.agg(F.sum(F.col("price") * F.col("quantity")).alias("revenue"))
@@ -147,11 +150,14 @@ GROUP BY s.shipper_name
 
 
 def employees_with_many_orders(spark, data_dir, min_orders: int = 10):
-    """Orders per employee last name, keeping names with more than ``min_orders``."""
-    o = _t(spark, data_dir, "shop_orders").select("employee_id")
+    """Orders per employee last name, keeping names with more than ``min_orders``.
+
+    Orders are counted per employee before the join.
+    """
+    o = _t(spark, data_dir, "shop_orders").groupBy("employee_id").agg(F.count(F.lit(1)).alias("n"))
     e = _t(spark, data_dir, "shop_employees").select("employee_id", "last_name")
     return (o.join(e, "employee_id").groupBy("last_name")
-            .agg(F.count(F.lit(1)).alias("n_orders"))
+            .agg(F.sum("n").alias("n_orders"))
             .filter(F.col("n_orders") > min_orders))
 
 
@@ -816,13 +822,13 @@ FROM shop_order_details d LEFT JOIN shop_products p ON d.product_id = p.product_
 def category_revenue_share(spark, data_dir):
     """Revenue per product category, its share of all revenue, and its rank.
 
-    Order lines join their products (lines with unknown products, or NULL
-    price or quantity, add nothing); revenue is summed per category as
+    Quantities per product join the products (lines with unknown products, or
+    NULL price or quantity, add nothing); revenue is summed per category as
     decimals, so the result does not depend on summation order.  The share
     and rank are computed over the per-category table, which is checkpointed
     once so the total and the ranking do not repeat the join.
     """
-    d = _t(spark, data_dir, "shop_order_details").select("product_id", "quantity")
+    d = _t(spark, data_dir, "shop_order_details").groupBy("product_id").agg(F.sum("quantity").alias("quantity"))
     p = _t(spark, data_dir, "shop_products").select("product_id", "category_id", "price")
     value = (F.col("price").cast("decimal(20,4)") * F.col("quantity").cast("decimal(20,0)"))
     per_cat = (d.join(p, "product_id").filter(F.col("price").isNotNull() & F.col("quantity").isNotNull())

@@ -175,9 +175,9 @@ def dedup_micro_batch(batch: DataFrame, batch_id: int, layout: FeedLayout, class
         keys = ["device", "review_date", "content", "bucket"]
         kept = before.groupBy(*keys).agg(F.min("arrival_seq").alias("kept_seq"))
         fresh = firsts.join(kept, keys, "left").where("kept_seq is null or arrival_seq < kept_seq")
-        # One writer per bucket keeps the file count per batch at most ``buckets``.
+        # Rebalancing joins small buckets in one writer and splits large ones over several.
         (fresh.select("device", "review_date", "content", "arrival_seq", "rating", "bucket")
-         .repartition("bucket")
+         .hint("rebalance", "bucket")
          .write.mode("overwrite").partitionBy("bucket").parquet(f"{layout.seen}/batch={batch_id}"))
     finally:
         firsts.unpersist()

@@ -2,9 +2,13 @@
 
 from __future__ import annotations
 
+import os
+
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quarry.operators.regression import least_squares
 from quarry.plans import cars
 from tests.compare import assert_same, duckdb_rows
 
@@ -109,3 +113,30 @@ def test_sorted_selection_small_cases(spark):
     r = {x["column"]: x for x in describe(df).collect()}
     assert (r["v"]["p25"], r["v"]["p50"], r["v"]["p75"]) == (1.75, 2.5, 4.75)
     assert (r["w"]["p25"], r["w"]["p75"]) == (5.0, 5.0)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_fuel_economy_model_matches_a_direct_solution(spark, folder):
+    data = os.path.join(os.environ["TEST_DATA_DIR"], folder)
+    names = ["cyl", "disp", "hp", "drat", "wt", "qsec", "vs", "am", "gear", "carb"]
+    rows = spark.read.parquet(f"{data}/cars.parquet").select("mpg", *names).toPandas().astype(float).dropna().to_numpy()
+    x, y = np.column_stack([np.ones(len(rows)), rows[:, 1:]]), rows[:, 0]
+    want, *_ = np.linalg.lstsq(x, y, rcond=None)
+    error = np.sqrt(np.diag(np.linalg.inv(x.T @ x)) * ((y - x @ want) ** 2).sum() / (len(rows) - 11))
+    got = {r.term: r for r in cars.car_fuel_economy_model(spark, data).collect()}
+    assert list(got) == ["intercept", *names]
+    for term, c, e in zip(got, want, error):
+        assert (got[term].coefficient, got[term].std_error, got[term].n_rows) == (pytest.approx(c, rel=1e-6), pytest.approx(e, rel=1e-6), len(rows))
+        assert got[term].t_value == pytest.approx(c / e, rel=1e-5)
+
+
+def test_undetermined_models_have_no_coefficients(spark):
+    rows = [(float(i), float(i * i), 2.0 * i * i + 1, 5.0, 3.0 * i + i * i) for i in range(9)]
+    table = spark.createDataFrame(rows, "a double, b double, c double, d double, y double")
+    for columns in (["a", "b", "c"], ["a", "d"]):
+        assert {tuple(r)[1:] for r in least_squares(table, "y", columns).collect()} == {(None, None, None, 9)}
+    exact = {r.term: r.coefficient for r in least_squares(table, "y", ["a", "b"]).collect()}
+    assert exact == {"intercept": pytest.approx(0, abs=1e-9), "a": pytest.approx(3), "b": pytest.approx(1)}
+    three = least_squares(table.where("a < 3"), "y", ["a", "b"]).collect()
+    assert all(r.std_error is None and r.t_value is None and r.coefficient is not None for r in three)
+    assert {tuple(r)[1:] for r in least_squares(table.where("false"), "y", ["a"]).collect()} == {(None, None, None, 0)}

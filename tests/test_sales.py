@@ -13,6 +13,7 @@ CASES = [
     (sales.shop_monthly_sales, sales.SHOP_MONTHLY_SALES_SQL),
     (sales.products_bought_together, sales.PRODUCTS_BOUGHT_TOGETHER_SQL),
     (sales.shop_integrity_audit, sales.SHOP_INTEGRITY_AUDIT_SQL),
+    (sales.shop_customer_retention, sales.SHOP_CUSTOMER_RETENTION_SQL),
 ]
 
 
