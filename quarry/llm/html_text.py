@@ -209,18 +209,22 @@ def main_text(html: str | None) -> str:
 def second_labels(blocks: list[list], labels: list[bool | None]) -> list[bool]:
     """Undecided blocks take the label of the nearest decided block of their article, the earlier at a tie.
 
-    Blocks outside the article (adverts, menus) don't speak for their
-    neighbours in it.  Where nothing in it is decided, text inside an
-    ``article`` or ``main`` element counts as article text, other text doesn't.
+    In an ``article`` or ``main`` element, adverts and lists of links don't speak
+    for their neighbours, and where nothing else is decided its text counts as
+    article text.  A page without any clear article text may be in a language
+    whose function words aren't known: there the undecided blocks of some length
+    count as clear.
     """
     n = len(blocks)
+    if True not in labels:
+        labels = [len(block[0]) >= CLEAR_BLOCK or None if label is None else label for block, label in zip(blocks, labels)]
     before: list[tuple[int, bool] | None] = [None] * n
     after: list[tuple[int, bool] | None] = [None] * n
     for near, order in ((before, range(n)), (after, range(n - 1, -1, -1))):
         last: dict[int, tuple[int, bool]] = {}
         for i in order:
             article, outside = blocks[i][2], blocks[i][3]
-            if labels[i] is not None and not (article and outside):
+            if labels[i] is not None and not (article and (outside or not labels[i])):
                 last[article] = (i, labels[i])
             near[i] = last.get(article)
     out = []

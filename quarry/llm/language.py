@@ -8,29 +8,30 @@ word that repeats is read once in a task and counted as often as it stands.
 
 from __future__ import annotations
 
-import re
-
 import numpy as np
+import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import bounded_sample, is_held_out, map_texts
+from quarry.llm.common import is_held_out, map_texts
+from quarry.operators.text_counts import top_per_group
 from quarry.sources.tables import read_table
 
-WORDS = re.compile(r"[^\W\d_]+")
+WORDS = regex.compile(r"\p{L}+")
 UNKNOWN = "und"
-MAX_BYTES = 24
+LEARNT_BYTES = 24  # longer words are learnt in parts, but read whole up to WHOLE_BYTES
+WHOLE_BYTES = 65_536
 MEMO_WORDS = 600_000
 BATCH = 4096
 
 
-def byte_matrix(words: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Bytes of the words (rows of at most ``MAX_BYTES``, longer words take several), lengths, and each row's word."""
+def byte_matrix(words: list[str], most: int = LEARNT_BYTES) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Bytes of the words (rows of at most ``most``, longer words take several), lengths, and each row's word."""
     data, owner = [], []
     for i, word in enumerate(words):
         raw = word.encode("utf-8", "replace")
-        for start in range(0, len(raw), MAX_BYTES):
-            data.append(raw[start:start + MAX_BYTES])
+        for start in range(0, len(raw), most):
+            data.append(raw[start:start + most])
             owner.append(i)
     lengths = np.fromiter(map(len, data), "int64", len(data))
     width = int(lengths.max(initial=1))
@@ -144,15 +145,18 @@ def train(words: list[str], languages: list[str], steps: int = 500, batch: int =
 def word_evidence(model: dict, words: list[str]) -> np.ndarray:
     """For each word, the summed log-probabilities of its bytes, and in the last column their number."""
     total = np.zeros((len(words), len(model["languages"]) + 1))
-    data, lengths, owner = byte_matrix(words)
-    order = np.argsort(lengths, kind="stable")
-    for start in range(0, len(order), BATCH):
-        rows = order[start:start + BATCH]
-        width = int(lengths[rows].max())
-        mask = (np.arange(width) < lengths[rows, None]).astype("float32")
-        logs = position_log_probabilities(model, data[rows, :width], mask)
-        found = np.concatenate([np.einsum("btl,bt->bl", logs, mask), lengths[rows, None]], 1)
-        np.add.at(total, owner[rows], found)
+    sizes = np.fromiter(map(len, words), "int64", len(words))
+    order, start = np.argsort(sizes, kind="stable"), 0
+    while start < len(order):
+        end = min(start + BATCH, len(order))
+        while end - start > 1 and (end - start) * sizes[order[end - 1]] > BATCH * LEARNT_BYTES:
+            end = (start + end) // 2
+        rows, start = order[start:end], end
+        data, lengths, owner = byte_matrix([words[i] for i in rows], WHOLE_BYTES)
+        mask = (np.arange(data.shape[1]) < lengths[:, None]).astype("float32")
+        logs = position_log_probabilities(model, data, mask)
+        found = np.concatenate([np.einsum("btl,bt->bl", logs, mask), lengths[:, None]], 1)
+        np.add.at(total, rows[owner], found)
     return total
 
 
@@ -160,13 +164,16 @@ def fit_language(documents: DataFrame, max_documents: int = 2_000, max_words: in
     """Learn from ``text`` and non-null ``lang`` of documents that aren't held out.
 
     At most ``max_documents`` documents and ``max_words`` of their (word,
-    language) pairs are used, drawn by hash from the whole table.
+    language) pairs are used.  They are drawn by hash from the whole table, as
+    many for each language, so a rare language is learnt as well.
     """
     known = documents.where(F.col("lang").isNotNull() & ~is_held_out(F.col("doc_id")))
-    sample = F.broadcast(bounded_sample(known.select("doc_id").distinct(), "doc_id", max_documents))
+    languages = max(known.select("lang").distinct().count(), 1)
+    sample = top_per_group(known.select("lang", "doc_id").distinct(), ["lang"], [F.xxhash64("doc_id"), F.col("doc_id")],
+                           max(max_documents // languages, 1))
     word = F.explode(F.expr(r"regexp_extract_all(lower(text), '\\p{L}+', 0)")).alias("word")
-    pairs = known.join(sample, "doc_id").select("lang", word).distinct()
-    rows = (pairs.orderBy(F.xxhash64("word", "lang"), "word", "lang").limit(max_words)).toArrow()
+    pairs = known.join(F.broadcast(sample.drop("rank")), ["lang", "doc_id"]).select("lang", word).distinct()
+    rows = top_per_group(pairs, ["lang"], [F.xxhash64("word", "lang"), F.col("word")], max(max_words // languages, 1)).toArrow()
     return train(rows.column("word").to_pylist(), rows.column("lang").to_pylist())
 
 

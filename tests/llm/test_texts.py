@@ -218,3 +218,31 @@ def test_chats_read_back(spark):
     assert got[1].t.count("<|im_start|>") == 2  # adjacent turns of one role share a block
     assert [(t.role, t.text) for t in got[3].turns] == [("a<|b", "same")] * 2
     assert [s.text for s in got[None].segments if s.loss] == ["z"] and got[2].turns[0].role == ""
+
+
+@pytest.mark.parametrize("parts", [
+    ["Сегодня утром на площади собрались жители города, чтобы обсудить новый парк.", "Они говорили два часа и разошлись, когда стемнело.", "Конец."],
+    ["今天早上居民们聚集在广场上讨论新公园的计划，他们谈了两个小时，然后回家吃饭，晚上又继续讨论这个问题。", "会议结束。"],
+    ["اجتمع السكان صباح اليوم في الساحة لمناقشة الحديقة الجديدة وتحدثوا لمدة ساعتين.", "انتهى الاجتماع."],
+])
+def test_main_text_in_languages_without_known_stop_words(parts):
+    menu = '<nav><a href="/">Home</a></nav>'
+    links = '<ul><li><a href="/1">One</a></li><li><a href="/2">Two</a></li></ul>'
+    body = "".join(f"<p>{p}</p>" for p in parts)
+    assert html_text.main_text(f"{menu}<div>{body}</div>{links}<footer>2024</footer>") == " ".join(parts)
+
+
+def test_links_in_an_article_decide_no_neighbours():
+    links = '<ul><li><a href="/1">One</a></li><li><a href="/2">Two</a></li></ul>'
+    assert html_text.main_text(f"<article><p>{LONG}</p>{links}<p>The end.</p></article>") == f"{LONG.strip()} The end."
+
+
+def test_rare_languages_are_learnt_and_numerals_are_no_letters(spark):
+    rng = np.random.default_rng(8)
+    rows = [(i, "common", " ".join("".join(rng.choice(list("abcdef"), 5)) for _ in range(12))) for i in range(3000)]
+    rows += [(i, "rare", " ".join("".join(rng.choice(list("uvwxyz"), 5)) for _ in range(12))) for i in range(3000, 3004)]
+    model = language.fit_language(spark.createDataFrame(rows, "doc_id bigint, lang string, text string"), max_documents=100)
+    asked = {"½ ² Ⅷ 12": "und", "vwxy zzuv": "rare", "abcd" * 20_000: "common", "x²": "rare", "": "und"}
+    texts = spark.createDataFrame(list(enumerate(asked)), "doc_id bigint, text string")
+    got = {r.doc_id: r.lang_pred for r in language.predict_language(texts, model).collect()}
+    assert got == dict(enumerate(asked.values()))
