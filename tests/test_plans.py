@@ -63,5 +63,6 @@ def test_group_limits_run_before_the_shuffle(spark, sf001):
 
 
 def test_html_parsed_once_per_plan(spark, sf001):
-    plan = plan_of(reviews.review_block_parse(spark, sf001))
-    assert plan.count("MapInPandas") == 1
+    assert plan_of(reviews.parsed_reviews(spark, sf001)).count("MapInPandas") == 1
+    # The job stores the parsed blocks, and its result and report read them from there.
+    assert "MapInPandas" not in plan_of(reviews.review_block_parse(spark, sf001))
