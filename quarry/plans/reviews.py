@@ -26,7 +26,8 @@ from quarry.functions.reviews import sentiment
 from quarry.operators import admission
 from quarry.operators.keywords import keyword_weights, log_odds_scores, top_keywords
 from quarry.operators.outputs import write_reports
-from quarry.operators.text_counts import term_counts
+from quarry.operators.text_counts import term_counts, top_terms
+from quarry.operators.topics import with_topics
 from quarry.session import work_dir
 from quarry.sources.files import data_files, read_csv, read_csv_by_name, write_csv
 from quarry.sources.tables import read_table, stream_source
@@ -189,6 +190,25 @@ def review_reaction_trend(spark, data_dir):
     return reaction_trend(admission.first_arrivals(parsed_reviews(spark, data_dir)))
 
 
+def review_complaint_topics(spark, data_dir, topics: int = 10, seed: int = 42, output_dir: str | None = None):
+    """The topic of every negative review, by its words, over all distinct reviews.
+
+    Below ``output_dir``, ``leading_terms`` has the ten terms that most reviews of
+    a topic share, and ``topic_periods`` its number of reviews per period.
+    """
+    out = (output_dir or work_dir(spark, "review-topics")).rstrip("/")
+    negative = admission.first_arrivals(parsed_reviews(spark, data_dir)).where(sentiment(F.col("rating")) == "negative")
+    terms = keep_terms(hangul_terms(F.col("content")), KEYWORD_STOP_WORDS + EXCLUDED_NOUNS)
+    negative.select("device", "review_date", "content", terms.alias("terms")).write.mode("overwrite").parquet(f"{out}/negative")
+    with_topics(spark.read.parquet(f"{out}/negative"), "terms", topics, seed).write.mode("overwrite").parquet(f"{out}/topics")
+    found = spark.read.parquet(f"{out}/topics")
+    shared = found.where("topic is not null").select("topic", F.explode(F.array_distinct("terms")).alias("term"))
+    counts = shared.groupBy("topic", "term").agg(F.count("*").alias("n"))
+    write_reports({"leading_terms": top_terms(counts, ["topic"], 10),
+                   "topic_periods": admission.with_period(found).groupBy("topic", "period").agg(F.count("*").alias("n"))}, out)
+    return found.select("device", "review_date", "content", "topic")
+
+
 # --------------------------------------------------------------------------- transform and load
 
 SAVED_SCHEMA = "date date, rating double, period string, content string"

@@ -7,12 +7,14 @@ import re
 from collections import Counter, defaultdict
 from datetime import date
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from quarry.functions.korean import EXCLUDED_NOUNS, KEYWORD_STOP_WORDS
 from quarry.operators import admission
 from quarry.operators.keywords import log_odds_scores
+from quarry.operators.topics import with_topics
 from quarry.plans import reviews
 from quarry.sources.review_html import parse_block
 from quarry.streaming import review_feed
@@ -368,3 +370,42 @@ def test_change_looks_back_over_months_without_ratings(spark):
     assert got == {("phone", "2024-01-01"): (2, 2, 3.0, 0.5, 0.5, None), ("phone", "2024-02-01"): (1, 0, None, None, None, None),
                    ("phone", "2024-05-01"): (4, 3, 3.0, third, third, pytest.approx(1 / 3 - 1 / 2)),
                    ("tablet", "2024-05-01"): (1, 1, 2.5, 0.0, 0.0, None)}
+
+
+def cohesion(vectors, topics):
+    return sum(np.linalg.norm(vectors[topics == t].sum(0)) for t in set(topics.tolist()))
+
+
+def test_complaint_topics_are_as_tight_as_plain_k_means(spark, sf001, tmp_path):
+    found = reviews.review_complaint_topics(spark, sf001, output_dir=str(tmp_path)).collect()
+    texts = [re.findall("[가-힣]{2,}", r.content) for r in found]
+    texts = [Counter(t for t in text if t not in KEYWORD_STOP_WORDS + EXCLUDED_NOUNS) for text in texts]
+    place = {t: i for i, t in enumerate(sorted({t for text in texts for t in text}))}
+    vectors = np.zeros((len(texts), len(place)))
+    for i, text in enumerate(texts):
+        for t, n in text.items():
+            vectors[i, place[t]] = n
+    vectors *= np.log(len(texts) / (vectors > 0).sum(0))
+    sizes = np.linalg.norm(vectors, axis=1)
+    assert [r.topic is None for r in found] == (sizes == 0).tolist()
+    vectors, got = vectors[sizes > 0] / sizes[sizes > 0, None], np.array([r.topic for r in found if r.topic is not None])
+    rng, plain = np.random.default_rng(1), []
+    for _ in range(10):
+        centres, topics = vectors[rng.choice(len(vectors), 10, replace=False)], np.full(len(vectors), -1)
+        while ((new := (vectors @ centres.T).argmax(1)) != topics).any():
+            topics = new
+            sums = np.stack([vectors[topics == t].sum(0) for t in range(10)])
+            centres = sums / np.maximum(np.linalg.norm(sums, axis=1, keepdims=True), 1e-12)
+        plain.append(cohesion(vectors, topics))
+    assert cohesion(vectors, got) >= 0.95 * np.median(plain)
+    by_content = {}
+    assert all(by_content.setdefault(r.content, r.topic) == r.topic for r in found)
+    assert sum(r.n for r in spark.read.parquet(f"{tmp_path}/topic_periods").collect()) == len(found)
+
+
+def test_texts_without_telling_terms_have_no_topic(spark):
+    rows = spark.createDataFrame([(1, ["a", "b"]), (2, ["a"]), (3, ["a", "c", "c"])], "id int, terms array<string>")
+    got = {r.id: r.topic for r in with_topics(rows, "terms", topics=2).collect()}
+    assert got[2] is None and {got[1], got[3]} == {0, 1}
+    assert {r.topic for r in with_topics(rows.where("id = 3"), "terms").collect()} == {None}
+    assert with_topics(rows.where("false"), "terms").collect() == []
