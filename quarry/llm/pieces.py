@@ -2,26 +2,23 @@
 
 Texts fall into units: runs of letters or of other characters, with the spaces
 before them.  No piece of the vocabulary crosses a unit's border (this is
-checked), so each different unit of the corpus is encoded once:
+checked), so each different unit is encoded once:
 
 1. its substrings, no longer than the longest piece, are joined to the table of
    pieces; the matches are the edges of the unit's lattice;
-2. the edges are grouped by unit, and a fold over them picks the pieces.
+2. a fold over the edges of each unit picks the pieces.
 
-There are two folds.  ``best_path`` is the Viterbi search for vocabularies whose
-scores are log-probabilities.  ``merge_path`` is for vocabularies of merged
+There are two folds.  ``best_paths`` is the Viterbi search for vocabularies whose
+scores are log-probabilities.  ``merged_pairs`` is for vocabularies of merged
 pairs (BPE), whose scores are ranks: there the encoding isn't the path with the
 best sum, but joins neighbours again and again, the best-ranked piece first.
+Both work on many units side by side.
 
-The folds take quadratic time, so long units are first cut between characters that
-no piece holds side by side.  What stays longer than ``MAX_UNIT`` is encoded whole,
-by the same rules, in the task that reads it.
-
-Texts aren't shuffled.  The task that reads them numbers the different units of a
-chunk of documents.  What travels is the list of these units once, and for the
-documents the numbers in compressed byte planes.  A chunk stays together from
-there on, so the join, the grouping and the final look-up need no further shuffle,
-and no task ever holds the whole corpus vocabulary.
+Nothing is shuffled.  The task that reads the documents sends on each new unit,
+then the documents as numbers of units.  Exploding and the broadcast join keep the
+order of rows, so the edges of a unit arrive together, and every unit before the
+first document that holds it.  A task forgets its units when they fill
+``KNOWN_CHARS`` characters, so its memory doesn't grow with the corpus.
 """
 
 from __future__ import annotations
@@ -36,24 +33,21 @@ from itertools import islice
 import numpy as np
 import pyarrow as pa
 import regex
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from quarry.llm.common import slices
-from quarry.llm.token_files import pack, record_batch, unpack
 from quarry.operators.partitioning import ensure_parallelism
 from quarry.sources.tables import read_table
 
 SPACE = "▁"
 MAX_UNIT = 128
-CHUNK_CHARS = 100_000_000
+KNOWN_CHARS = 4_000_000
+FOLD_EDGES = 1_000_000
 UNKNOWN_COST = 1e6
-DOCUMENTS = 1 << 30  # slices of documents are numbered from here on, after the units of their chunk
-NUMBERED = pa.schema({"chunk": pa.int64(), "number": pa.int32(), "unit": pa.string(), "coded": pa.list_(pa.int32()),
-                     "docs": pa.struct({
-                         "doc_ids": pa.list_(pa.int64()), "sizes": pa.list_(pa.int32()), "planes": pa.list_(pa.binary())})})
+NUMBERED = pa.schema({"number": pa.int32(), "part": pa.string(), "docs": pa.binary()})
+DOCS = pa.schema({"doc_id": pa.int64(), "numbers": pa.list_(pa.int32())})
 UNITS = regex.compile(rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+")
 
 
@@ -102,199 +96,184 @@ def units(text: str, pairs: set[str]) -> list[str]:
     return parts
 
 
-def merged_starts(unit: str, scores: dict[str, float]) -> list[int]:
-    """Where the symbols of a unit begin after all pair merges: the result of ``merge_path``, in n log n steps."""
-    size, before = [1] * len(unit), list(range(-1, len(unit) - 1))
+def merged_starts(edges: np.ndarray, score: np.ndarray) -> list[int]:
+    """Where the symbols of one unit begin after all pair merges, in n log n steps."""
+    n, longest = len(edges), edges.shape[1] - 2
+    size, before = [1] * n, list(range(-1, n - 1))
 
     def pair(left: int) -> tuple[float, int, int, int] | None:
         middle = left + size[left]
-        end = middle + size[middle] if middle < len(unit) else middle
-        score = scores.get(unit[left:end]) if end > middle else None
-        return None if score is None else (-score, left, middle, end)
+        end = middle + size[middle] if middle < n else middle
+        piece = edges[left, end - left] if middle < end <= left + longest else -1
+        return None if piece < 0 else (-score[piece], left, middle, end)
 
-    queue = [p for p in map(pair, range(len(unit))) if p]
+    queue = [p for p in map(pair, range(n)) if p]
     heapify(queue)
     while queue:
         _, left, middle, end = heappop(queue)
         if size[left] != middle - left or size[middle] != end - middle:
             continue  # one of the two has merged with another symbol
         size[left], size[middle] = end - left, 0
-        if end < len(unit):
+        if end < n:
             before[end] = left
         for start in (before[left], left):
             if start >= 0 and (found := pair(start)):
                 heappush(queue, found)
-    return [i for i, n in enumerate(size) if n]
-
-
-def best_starts(unit: str, scores: dict[str, float], longest: int) -> list[int]:
-    """Where the pieces of the path with the largest sum begin: the result of ``best_path``, in linear time."""
-    best, came = [0.0], [0]
-    for end in range(1, len(unit) + 1):
-        paths = [(best[end - 1] - UNKNOWN_COST, end - 1)]
-        paths += [(best[i] + scores[unit[i:end]], i) for i in range(max(0, end - longest), end) if unit[i:end] in scores]
-        score, start = max(paths)
-        best.append(score)
-        came.append(start)
-    starts, end = [], len(unit)
-    while end:
-        end = came[end]
-        starts.append(end)
-    return starts[::-1]
-
-
-def long_unit_encoder(vocabulary: Vocabulary) -> Callable[[str], list[int]]:
-    """A function from a unit of any length to its token ids."""
-    usable = vocabulary.usable()
-    ids, scores = {p: i for p, i, _ in usable}, {p: s for p, _, s in usable}
-    longest = max(map(len, ids), default=1)
-
-    def encode(unit: str) -> list[int]:
-        starts = merged_starts(unit, scores) if vocabulary.merges else best_starts(unit, scores, longest)
-        out = []
-        for start, end in zip(starts, [*starts[1:], len(unit)]):
-            piece = unit[start:end]
-            out += [ids[piece]] if piece in ids else [vocabulary.first_byte + b for b in piece.encode()]
-        return out
-    return encode
-
-
-def bound(value: Column, body: Callable[[Column], Column]) -> Column:
-    """``body`` of a value that is computed once, however often ``body`` names it."""
-    return F.get(F.transform(F.array(value), body), F.lit(0))
-
-
-def merge_path(edges: Column, size: Column) -> Column:
-    """Fold of pair merges: for each place, the number of the symbol that begins there, or -1 inside a symbol."""
-    begin = F.sequence(F.lit(0), size)
+    return [i for i, width in enumerate(size) if width]
 
-    def step(rank: Column, _: Column) -> Column:
-        # An edge over exactly two neighbouring symbols can join them; the best score wins, then the leftmost.
-        open_edges = F.filter(edges, lambda e: (F.get(rank, e["start"]) >= 0)
-                              & (F.get(rank, e["end"]) - F.get(rank, e["start"]) == 2))
-        best = F.array_max(F.transform(open_edges, lambda e: F.struct(
-            e["score"].alias("score"), (-e["start"]).alias("left"))))
-        second = F.get(rank, -best["left"]) + 1
-        return bound(second, lambda at: F.when(at.isNull(), rank).otherwise(F.transform(
-            rank, lambda r: F.when(r == at, -1).when(r > at, r - 1).otherwise(r))))
 
-    rounds = F.when(size > 1, F.sequence(F.lit(2), size)).otherwise(F.array().cast("array<int>"))
-    return F.aggregate(rounds, begin, step)
+def merged_pairs(edges: np.ndarray, first: np.ndarray, n: int, score: np.ndarray) -> np.ndarray:
+    """Fold of pair merges over units of ``n`` characters: the places where their pieces begin.
 
-
-def joining(edges: Column) -> Column:
-    """The edges over two characters or more, the only ones that merge symbols."""
-    return F.filter(edges, lambda e: e["end"] - e["start"] > 1)
-
-
-def best_path(edges: Column, size: Column) -> Column:
-    """Viterbi fold: the same result as ``merge_path``, for the path with the largest sum of scores.
+    In every round each unit joins its best pair, the leftmost among equals, so
+    units that still merge have equally many symbols and stay rows of one array.
+    """
+    if n > MAX_UNIT:
+        return np.concatenate([np.array(merged_starts(edges[f:f + n], score)) + f for f in first])
+    begins, borders = [], first[:, None] + np.arange(n + 1)
+    while borders.shape[1] > 2 and len(borders):
+        width = np.minimum(borders[:, 2:] - borders[:, :-2], edges.shape[1] - 1)
+        rank = score[edges[borders[:, :-2], width]]
+        best = rank.argmax(1)
+        merges = rank[np.arange(len(rank)), best] > -np.inf
+        begins.append(borders[~merges, :-1].ravel())
+        borders, best = borders[merges], best[merges]
+        stays = np.ones(borders.shape, bool)
+        stays[np.arange(len(best)), best + 1] = False
+        borders = borders[stays].reshape(len(best), borders.shape[1] - 1)
+    return np.concatenate([*begins, borders[:, :-1].ravel()])
+
+
+def best_paths(edges: np.ndarray, first: np.ndarray, n: int, score: np.ndarray) -> np.ndarray:
+    """Viterbi fold: the same result as ``merged_pairs``, for the path with the largest sum of scores.
 
     A character without a piece costs more than any piece.
     """
-    node = "struct<score:double,starts:array<int>>"
-    origin = F.array(F.struct(F.lit(0.0).alias("score"), F.array(F.lit(0)).alias("starts")).cast(node))
-
-    def step(nodes: Column, end: Column) -> Column:
-        last = F.get(nodes, end - 1)
-        unknown = F.struct((last["score"] - UNKNOWN_COST).alias("score"), F.concat(last["starts"], F.array(end)).alias("starts"))
-        paths = F.transform(F.filter(edges, lambda e: e["end"] == end), lambda e: F.struct(
-            (F.get(nodes, e["start"])["score"] + e["score"]).alias("score"),
-            F.concat(F.get(nodes, e["start"])["starts"], F.array(end)).alias("starts")))
-        return F.concat(nodes, F.array(F.array_max(F.concat(paths, F.array(unknown))).cast(node)))
-
-    starts = F.aggregate(F.sequence(F.lit(1), size), origin, step, lambda nodes: F.get(nodes, size)["starts"])
-    return F.transform(F.sequence(F.lit(0), size), lambda p: F.array_position(starts, p).cast("int") - 1)
-
-
-def encode_units(numbered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``chunk, number, docs, ids`` for rows of ``NUMBERED``; a row without a unit keeps the ids in ``coded``."""
-    usable = vocabulary.usable()
-    longest = max((len(p) for p, _, _ in usable), default=1)
-    table = numbered.sparkSession.createDataFrame(usable, "piece string, id int, score double")
-    starts = numbered.select("*", F.explode_outer(F.expr("sequence(0, length(unit) - 1)")).alias("start"))
-    ends = starts.select("*", F.explode_outer(
-        F.expr(f"sequence(start + 1, least(start + {longest}, length(unit)))")).alias("end"))
-    parts = ends.withColumn("piece", F.expr("substring(unit, start + 1, end - start)"))
-    # The vocabulary's size bounds this broadcast.  Unknown characters keep their units in the join.
-    edges = parts.join(F.broadcast(table), "piece", "left").where(
-        F.col("id").isNotNull() | (F.col("end") == 1) | F.col("unit").isNull())
-    lattice = edges.groupBy("chunk", "number").agg(
-        F.first("unit").alias("unit"), F.first("coded").alias("coded"), F.first("docs").alias("docs"), F.collect_list(F.when(
-            F.col("id").isNotNull(), F.struct("start", "end", "score", "id"))).alias("edges"))
-    size = F.length("unit")
-
-    def ids(starts: Column) -> Column:
-        return F.flatten(F.transform(F.filter(starts, lambda s: s < size), lambda start, number: bound(
-            F.filter("edges", lambda e: (e["start"] == start) & (e["end"] == F.get(starts, number + 1))),
-            lambda own: F.when(F.size(own) > 0, F.transform(own, lambda e: e["id"])).otherwise(byte_ids(start)))))
-
-    def byte_ids(start: Column) -> Column:
-        code = F.hex(F.encode(F.substring("unit", start + 1, F.lit(1)), "UTF-8"))
-        return F.transform(F.sequence(F.lit(1), F.length(code), F.lit(2)), lambda i: F.conv(
-            F.substring(code, i, F.lit(2)), 16, 10).cast("int") + vocabulary.first_byte)
-
-    places = F.sequence(F.lit(0), size)
-    path = (bound(joining(F.col("edges")), lambda edges: merge_path(edges, size)) if vocabulary.merges
-            else best_path(F.col("edges"), size))
-    coded = bound(path, lambda rank: bound(
-        F.filter(places, lambda p: F.get(rank, p) >= 0), ids))
-    return lattice.select("chunk", "number", "docs", F.when(F.col("unit").isNotNull(), coded).otherwise(F.col("coded")).alias("ids"))
+    best, came = np.zeros((n + 1, len(first))), np.zeros((n + 1, len(first)), "int64")
+    for end in range(1, n + 1):
+        size = np.arange(1, min(edges.shape[1] - 2, end) + 1)
+        step = score[edges[first + end - size[:, None], size[:, None]]]
+        step[0] = np.maximum(step[0], -UNKNOWN_COST)
+        paths = best[end - size] + step
+        chosen = paths.argmax(0)
+        best[end], came[end] = paths.max(0), end - 1 - chosen
+    begins, at = [], np.full(len(first), n)
+    while at.any():
+        at = came[at, np.arange(len(first))]
+        begins.append(first + at)
+    return np.unique(np.concatenate(begins))
+
+
+def unit_ids(rows: pa.Table, vocabulary: Vocabulary, score: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of all units whose edges are given, one after another, and how many each unit has.
+
+    Each character's edges begin with the one of size 1, which is there even without a piece.
+    """
+    number, size = rows["number"].to_numpy(), rows["size"].to_numpy()
+    place = np.cumsum(size == 1) - 1
+    edges = np.full((place[-1] + 1, longest + 2), -1, "int32")
+    edges[place, size] = rows["id"].fill_null(-1).to_numpy()
+    first = place[np.flatnonzero(np.diff(number, prepend=-1))]
+    lengths = np.diff(first, append=len(edges))
+    fold, begins = merged_pairs if vocabulary.merges else best_paths, np.zeros(len(edges), bool)
+    for n in np.unique(lengths).tolist():
+        begins[fold(edges, first[lengths == n], n, score)] = True
+
+    starts = np.flatnonzero(begins)
+    ids = edges[starts, np.diff(starts, append=len(edges))]
+    unknown, width = ids < 0, np.ones(len(ids), "int64")
+    if unknown.any():
+        is_letter = rows["letter"].is_valid().to_numpy()
+        used = np.isin(place[is_letter], starts[unknown])
+        codes = [c.encode() for c in rows["letter"].drop_null().filter(pa.array(used)).to_pylist()]
+        width[unknown] = list(map(len, codes))
+        ids = np.repeat(ids, width)
+        ids[np.repeat(unknown, width)] = np.frombuffer(b"".join(codes), "uint8").astype("int32") + vocabulary.first_byte
+    return ids, np.add.reduceat(width, np.searchsorted(starts, first))
 
 
 def unit_numbering(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function from documents to rows of ``NUMBERED``: every different unit of a chunk, its documents as numbers of units."""
+    """A function from documents to rows of ``NUMBERED``: each new unit, then the documents as numbers of units.
+
+    A long unit comes in parts that overlap by the longest piece.  Number 0 begins a new count.
+    """
     def number_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pairs = {p[i:i + 2] for p, _, _ in vocabulary.usable() for i in range(len(p) - 1)}
-        encode = long_unit_encoder(vocabulary)
-        chunk, known, chars, slice_number = TaskContext.get().partitionId() << 32, {}, 0, DOCUMENTS
+        usable = [p for p, _, _ in vocabulary.usable()]
+        pairs, overlap = {p[i:i + 2] for p in usable for i in range(len(p) - 1)}, max(map(len, usable), default=1) - 1
+        known, chars = {}, 0
         for rows in slices(batches, "text"):
-            if chars > CHUNK_CHARS:
-                chunk, known, chars, slice_number = chunk + 1, {}, 0, DOCUMENTS
-            before, sizes, numbers = len(known), [], array("I")
+            if chars > KNOWN_CHARS:
+                known, chars = {}, 0
+            before, ends, numbers = len(known), [0], array("i")
             for text in rows.column("text").to_pylist():
-                own = units(text or "", pairs)
-                numbers.extend([known.setdefault(u, len(known)) for u in own])
-                sizes.append(len(own))
-                chars += len(text or "")
-            new = list(islice(known, before, None))
-            for i in range(0, len(new), 10_000):
-                part = new[i:i + 10_000]
-                yield record_batch([(chunk, before + i + n, u, None, None) if len(u) <= MAX_UNIT else
-                                    (chunk, before + i + n, None, encode(u), None) for n, u in enumerate(part)], NUMBERED)
-            docs = {"doc_ids": rows.column("doc_id").to_pylist(), "sizes": sizes,
-                    "planes": pack(np.frombuffer(numbers, "uint32"))}
-            yield record_batch([(chunk, slice_number, None, None, docs)], NUMBERED)
-            slice_number += 1
+                numbers.extend([known.setdefault(u, len(known)) for u in units(text or "", pairs)])
+                ends.append(len(numbers))
+            parts = [(number, unit[i:i + MAX_UNIT + overlap]) for number, unit in enumerate(islice(known, before, None), before)
+                     for i in range(0, len(unit), MAX_UNIT)]
+            chars += sum(len(part) for _, part in parts)
+            coded = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(numbers, "int32")))
+            docs = pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), coded], schema=DOCS)
+            yield pa.RecordBatch.from_arrays([
+                pa.array([number for number, _ in parts] + [None], pa.int32()), pa.array([part for _, part in parts] + [None], pa.string()),
+                pa.array([None] * len(parts) + [docs.serialize().to_pybytes()], pa.binary())], schema=NUMBERED)
     return number_units
 
 
-def put_together(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """``doc_id, ids`` from coded units in the order of their numbers, each chunk's documents after its units."""
-    parts, flat, edges = [], np.zeros(0, "int32"), np.zeros(1, "int64")
-    for batch in batches:
-        is_docs = batch.column("docs").is_valid().to_numpy(zero_copy_only=False)
-        borders = [0, *(np.flatnonzero(np.diff(is_docs)) + 1).tolist(), batch.num_rows]
-        for start, end in zip(borders, borders[1:]):
-            if start == end:
-                continue
-            rows = batch.slice(start, end - start)
-            if not is_docs[start]:
-                parts.append(rows.column("ids"))
-                continue
-            if parts:
-                flat = np.concatenate([p.flatten().to_numpy() for p in parts])
-                edges = np.cumsum(np.concatenate([[0], *(p.value_lengths().to_numpy() for p in parts)]), dtype="int64")
-                parts = []
-            for docs in rows.column("docs").to_pylist():
-                at = unpack(docs["planes"], sum(docs["sizes"])).astype("int64")
-                sizes = edges[at + 1] - edges[at]
-                ends = np.concatenate([[0], np.cumsum(sizes)])
-                ids = flat[np.repeat(edges[at] - ends[:-1], sizes) + np.arange(ends[-1])]
-                offsets = ends[np.concatenate([[0], np.cumsum(docs["sizes"])])]
-                yield pa.RecordBatch.from_arrays([
-                    pa.array(docs["doc_ids"], pa.int64()),
-                    pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))], ["doc_id", "ids"])
+def lattice_edges(numbered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
+    """``number, size, id, letter, docs``: the pieces that begin at each character of each unit, shortest first.
+
+    A character that is no piece has a row too, with itself as ``letter``; rows with ``docs`` pass through.
+    """
+    usable = [(p, i) for p, i, _ in vocabulary.usable()]
+    longest = max((len(p) for p, _ in usable), default=1)
+    table = numbered.sparkSession.createDataFrame(usable, "piece string, id int")
+    starts = numbered.select("*", F.explode_outer(F.expr(f"sequence(1, least({MAX_UNIT}, length(part)))")).alias("start"))
+    sizes = starts.select("*", F.explode_outer(
+        F.expr(f"sequence(1, least({longest}, length(part) - start + 1))")).alias("size"))
+    parts = sizes.select("number", "size", "docs", F.expr("substring(part, start, size)").alias("piece"))
+    # The vocabulary's size bounds this broadcast.
+    edges = parts.join(F.broadcast(table), "piece", "left").where("id is not null or size = 1 or docs is not null")
+    return edges.select("number", "size", "id", F.when(F.col("id").isNull(), F.col("piece")).alias("letter"), "docs")
+
+
+def folding(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    """A function from the rows of ``lattice_edges`` to ``doc_id, ids``."""
+    def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        score = np.array([*vocabulary.scores, -np.inf])  # the last one is that of id -1, no piece
+        longest = max((len(p) for p, _, _ in vocabulary.usable()), default=1)
+        flat, ends, waiting = np.zeros(0, "int32"), np.zeros(1, "int64"), []
+
+        def take(rows: pa.Table) -> None:
+            nonlocal flat, ends
+            if not rows.num_rows:
+                return
+            if rows["number"][0].as_py() == 0:
+                flat, ends = flat[:0], ends[:1]
+            ids, sizes = unit_ids(rows, vocabulary, score, longest)
+            flat, ends = np.concatenate([flat, ids]), np.concatenate([ends, ends[-1] + np.cumsum(sizes)])
+
+        for batch in batches:
+            at = 0
+            for place in np.flatnonzero(batch.column("docs").is_valid().to_numpy(zero_copy_only=False)).tolist():
+                take(pa.Table.from_batches([*waiting, batch.slice(at, place - at)]))
+                waiting, at = [], place + 1
+                docs = pa.ipc.read_record_batch(pa.py_buffer(batch.column("docs")[place].as_py()), DOCS)
+                numbers = docs.column("numbers").flatten().to_numpy()
+                sizes = ends[numbers + 1] - ends[numbers]
+                borders = np.concatenate([[0], np.cumsum(sizes)])
+                ids = flat[np.repeat(ends[numbers] - borders[:-1], sizes) + np.arange(borders[-1])]
+                offsets = borders[docs.column("numbers").offsets.to_numpy()]
+                yield pa.RecordBatch.from_arrays([docs.column("doc_id"), pa.ListArray.from_arrays(
+                    pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))], ["doc_id", "ids"])
+            if at < batch.num_rows:
+                waiting.append(batch.slice(at))
+            if sum(b.num_rows for b in waiting) > FOLD_EDGES and waiting[0]["number"][0] != waiting[-1]["number"][-1]:
+                rows = pa.Table.from_batches(waiting)
+                number = rows["number"].to_numpy()
+                whole = int(np.searchsorted(number, number[-1]))  # the last unit may go on
+                take(rows.slice(0, whole))
+                waiting = rows.slice(whole).to_batches()
+    return fold
 
 
 def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
@@ -304,9 +283,7 @@ def encode_texts(documents: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     """
     numbered = ensure_parallelism(documents.select("doc_id", "text")).mapInArrow(
         unit_numbering(vocabulary), from_arrow_schema(NUMBERED))
-    coded = encode_units(numbered.repartition("chunk"), vocabulary)
-    return coded.sortWithinPartitions("chunk", "number").select("docs", "ids").mapInArrow(
-        put_together, "doc_id bigint, ids array<int>")
+    return lattice_edges(numbered, vocabulary).mapInArrow(folding(vocabulary), "doc_id bigint, ids array<int>")
 
 
 def decode_ids(ids: Column, vocabulary: Vocabulary) -> Column:

@@ -175,5 +175,6 @@ def test_best_path_over_log_probabilities(spark):
     got = {r.doc_id: [names[i] for i in r.ids] for r in pieces.encode_texts(docs, vocabulary).collect()}
     assert got == {1: ["▁a", "bc"], 2: ["▁ab"], 3: ["▁a"] + ["bc"] * 200}
     vocabulary = pieces.Vocabulary(names + ("cb",), vocabulary.scores + (-9.0,), 0, merges=False)
-    assert pieces.long_unit_encoder(vocabulary)("▁a" + "bc" * 200) == [256] + [259] * 200
+    got = {r.doc_id: r.ids for r in pieces.encode_texts(docs, vocabulary).collect()}
+    assert got[3] == [256] + [259] * 200
     assert pieces.encode_texts(docs.where("false"), vocabulary).collect() == []
