@@ -227,9 +227,8 @@ def lattice_edges(numbered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     usable = [(p, i) for p, i, _ in vocabulary.usable()]
     longest = max((len(p) for p, _ in usable), default=1)
     table = numbered.sparkSession.createDataFrame(usable, "piece string, id int")
-    starts = numbered.select("*", F.explode_outer(F.expr(f"sequence(1, least({MAX_UNIT}, length(part)))")).alias("start"))
-    sizes = starts.select("*", F.explode_outer(
-        F.expr(f"sequence(1, least({longest}, length(part) - start + 1))")).alias("size"))
+    starts = numbered.select("*", F.explode_outer(F.expr(f"sequence(1, length(left(part, {MAX_UNIT})))")).alias("start"))
+    sizes = starts.select("*", F.explode_outer(F.expr(f"sequence(1, length(substring(part, start, {longest})))")).alias("size"))
     parts = sizes.select("number", "size", "docs", F.expr("substring(part, start, size)").alias("piece"))
     # The vocabulary's size bounds this broadcast.
     edges = parts.join(F.broadcast(table), "piece", "left").where("id is not null or size = 1 or docs is not null")

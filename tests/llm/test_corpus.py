@@ -151,7 +151,7 @@ def test_pieces_match_the_library(spark):
     docs = spark.createDataFrame([(i, t, "x", "y", 0) for i, t in enumerate(texts)], DOCS)
     coded = pieces.encode_texts(docs, vocabulary)
     got = coded.select("doc_id", "ids", pieces.decode_ids(coded.ids, vocabulary).alias("text")).collect()
-    assert {r.doc_id: r.ids for r in got} == {i: library.encode(t or "") for i, t in enumerate(texts)}
+    assert sorted((r.doc_id, r.ids) for r in got) == [(i, library.encode(t or "")) for i, t in enumerate(texts)]
     assert {r.doc_id: r.text for r in got} == {i: t or "" for i, t in enumerate(texts)}
 
 
