@@ -43,7 +43,7 @@ from quarry.sources.tables import read_table
 
 SPACE = "▁"
 MAX_UNIT = 128
-KNOWN_CHARS = 4_000_000
+KNOWN_CHARS = 8_000_000
 FOLD_EDGES = 1_000_000
 UNKNOWN_COST = 1e6
 NUMBERED = pa.schema({"number": pa.int32(), "part": pa.string(), "docs": pa.binary()})
@@ -300,7 +300,8 @@ def document_pieces(spark: SparkSession, data_dir: str, tokenizer_dir: str | Non
     folder = tokenizer_dir or os.environ["TOKENIZER_DIR"]
     vocabulary = Vocabulary.load(f"{folder}/piece_bpe_32k.model")
     coded = encode_texts(read_table(spark, data_dir, "documents"), vocabulary)
-    decoded = decode_ids(F.col("ids"), vocabulary)
-    return coded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids",
-                        F.length(decoded).cast("bigint").alias("decoded_chars"),
-                        F.crc32(F.encode(decoded, "UTF-8")).alias("decoded_crc32"))
+    # As a generated row, the decoded text is computed once for both columns that use it.
+    decoded = coded.select("doc_id", "ids", F.explode(F.array(decode_ids(F.col("ids"), vocabulary))).alias("decoded"))
+    return decoded.select("doc_id", F.size("ids").cast("bigint").alias("n_tokens"), "ids",
+                          F.length("decoded").cast("bigint").alias("decoded_chars"),
+                          F.crc32(F.encode("decoded", "UTF-8")).alias("decoded_crc32"))
