@@ -229,10 +229,14 @@ def lattice_edges(numbered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     table = numbered.sparkSession.createDataFrame(usable, "piece string, id int")
     starts = numbered.select("*", F.explode_outer(F.expr(f"sequence(1, length(left(part, {MAX_UNIT})))")).alias("start"))
     sizes = starts.select("*", F.explode_outer(F.expr(f"sequence(1, length(substring(part, start, {longest})))")).alias("size"))
-    parts = sizes.select("number", "size", "docs", F.expr("substring(part, start, size)").alias("piece"))
+    parts = sizes.select("number", "size", "docs", F.expr("substring(part, start, size)").alias("part"))
+    # Whole numbers are found faster than texts; a match counts only if the texts agree as well.
     # The vocabulary's size bounds this broadcast.
-    edges = parts.join(F.broadcast(table), "piece", "left").where("id is not null or size = 1 or docs is not null")
-    return edges.select("number", "size", "id", F.when(F.col("id").isNull(), F.col("piece")).alias("letter"), "docs")
+    edges = parts.withColumn("key", F.xxhash64("part")).join(
+        F.broadcast(table.withColumn("key", F.xxhash64("piece"))), "key", "left")
+    found = edges.withColumn("id", F.when(F.col("piece") == F.col("part"), F.col("id")))
+    return found.where("id is not null or size = 1 or docs is not null").select(
+        "number", "size", "id", F.when(F.col("id").isNull(), F.col("part")).alias("letter"), "docs")
 
 
 def folding(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
