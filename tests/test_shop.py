@@ -111,6 +111,15 @@ def test_salted_pairs_cover_hot_key(spark):
     assert got == want
 
 
+def test_pairs_of_a_hot_key_take_little_space_in_files(spark, tmp_path):
+    from quarry.operators.joins import salted_self_pairs
+    n = 1000
+    df = spark.range(n).selectExpr("id", "concat('name ', md5(string(id))) AS name", "'hot' AS city")
+    salted_self_pairs(df, "city", "id", ["name"]).write.parquet(str(tmp_path / "pairs"))
+    assert spark.read.parquet(str(tmp_path / "pairs")).distinct().count() == n * (n - 1)
+    assert sum(f.stat().st_size for f in (tmp_path / "pairs").glob("*.parquet")) < n * (n - 1)  # less than a byte each
+
+
 def test_like_and_glob_semantics(spark):
     from pyspark.sql import functions as F
     from quarry.functions.patterns import glob_match, like_ascii_ci
