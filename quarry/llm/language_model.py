@@ -8,11 +8,14 @@ follows its count in the corpus, so every word has a probability, unseen ones to
 
 Counts cover all training documents.  They stay distributed: only the most
 frequent words are sent to the tasks, and rarer ones are looked up by a join.
+
+The network learns from all training documents too.  It gets its shape from a
+first few in one task.  Then every task trains it further on its own documents,
+and the mean of the tasks' networks goes into the next round.
 """
 
 from __future__ import annotations
 
-import pickle
 from collections import Counter
 from collections.abc import Iterator
 from heapq import heapify, heapreplace
@@ -23,7 +26,6 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quarry.llm.common import bounded_sample
 from quarry.llm.language import sigmoid
 from quarry.operators.partitioning import ensure_parallelism
 from quarry.session import checkpoint_root
@@ -37,6 +39,8 @@ COMMON_WORDS = 200_000
 COUNTED_WORDS = 500_000
 POOL_TOKENS = 4_000_000
 LANES, WINDOW = 256, 64
+FIRST_DOCUMENTS, ROUNDS = 600, 2
+LEARNT_TOKENS, LEARNT_RUN = 1_000_000, 4_096
 
 
 def is_unlearnt(doc_id: Column) -> Column:
@@ -145,6 +149,7 @@ def window_gradient(network: dict, ids: np.ndarray, starts: np.ndarray, real: np
     above = np.zeros_like(before)
     _, above[real] = word_logs(network, before[real], ids[real], grad)
     keep, flow = network["keep"], np.zeros_like(state)
+    errors = np.empty((*ids.shape, 3 * HIDDEN), above.dtype)
     for t in range(len(ids) - 1, -1, -1):
         state, update, reset, new = kept[t]
         d_new = flow * update * (1 - new * new)
@@ -152,9 +157,12 @@ def window_gradient(network: dict, ids: np.ndarray, starts: np.ndarray, real: np
         gates = np.concatenate([flow * (new - state) * update * (1 - update), d_reset_state * state * reset * (1 - reset)], 1)
         grad["keep"][:, :2 * HIDDEN] += state.T @ gates
         grad["keep"][:, 2 * HIDDEN:] += (reset * state).T @ d_new
-        np.add.at(grad["read"], ids[t], np.concatenate([gates, d_new], 1))
+        errors[t, :, :2 * HIDDEN], errors[t, :, 2 * HIDDEN:] = gates, d_new
         flow = flow * (1 - update) + d_reset_state * reset + gates @ keep[:, :2 * HIDDEN].T + above[t]
         flow *= ~starts[t, :, None]
+    order = np.argsort(ids, axis=None, kind="stable")
+    words, first = np.unique(ids.ravel()[order], return_index=True)
+    grad["read"][words] = np.add.reduceat(errors.reshape(-1, 3 * HIDDEN)[order], first)
     return grad, after
 
 
@@ -175,12 +183,16 @@ def in_lanes(documents: list[np.ndarray], lanes: int) -> tuple[np.ndarray, np.nd
     return ids, starts, owner
 
 
-def train(network: dict, documents: list[np.ndarray], steps: int = 420, lanes: int = 64, window: int = 32, rate: float = 0.01) -> dict:
+def train(network: dict, documents: list[np.ndarray], steps: int = 420, lanes: int = 64, window: int = 32,
+          rate: float = 0.01) -> dict:
     """Fit the network to documents of word ids, window by window, again from the start after the last one.
 
-    The state goes on from window to window, the gradient doesn't.
+    There are at least ``steps`` steps, and every window passes once at least.  The state goes on from window to
+    window, the gradient doesn't.
     """
+    network = dict(network)
     ids, starts, owner = in_lanes(documents, lanes)
+    steps = max(steps, -(-len(ids) // window))
     m, v = ({k: np.zeros_like(x) for k, x in network.items()} for _ in range(2))
     state = np.zeros((ids.shape[1], HIDDEN), "float32")
     for step in range(1, steps + 1):
@@ -234,12 +246,44 @@ def common_words(counts: DataFrame, most: int) -> tuple[list[bytes], np.ndarray]
     return rows.column("word").to_pylist(), rows.column("n").to_numpy()
 
 
-def fit_language_model(documents: DataFrame, counts: DataFrame, max_documents: int = 600) -> dict:
+def trained_on(documents: DataFrame, network: dict, learnt: dict[bytes, int], **how: float) -> dict:
+    """The mean of the networks that the tasks make of ``network``, each from its own rows of ``text``, weighted by their words.
+
+    A task reads its texts in pools of about ``LEARNT_TOKENS`` words; the state starts anew after ``LEARNT_RUN`` words of a text.
+    """
+    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        own, texts, size, total = network, [], 0, 0
+        for batch in batches:
+            for text in batch.column("text"):
+                words = words_of(text.as_py())
+                ids = np.array([learnt[w] if w in learnt else LEARNT + tail_class(w) for w in words], "int32")
+                texts += [ids[i:i + LEARNT_RUN] for i in range(0, len(ids), LEARNT_RUN)]
+                size += len(ids)
+                if size > LEARNT_TOKENS:
+                    own, texts, size, total = train(own, texts, **how), [], 0, total + size
+        if texts:
+            own, total = train(own, texts, **how), total + size
+        if total:
+            values = np.concatenate([own[k].ravel() for k in network]).astype("float64")
+            yield pa.RecordBatch.from_arrays([pa.array(np.arange(len(values), dtype="int32")), pa.array(values * total),
+                                              pa.array(np.full(len(values), total))], ["place", "value", "words"])
+
+    found = documents.mapInArrow(fit, "place int, value double, words bigint").groupBy("place").agg(
+        (F.sum("value") / F.sum("words")).alias("value")).toArrow().sort_by("place")
+    if not found.num_rows:
+        return network
+    parts = np.split(found.column("value").to_numpy().astype("float32"), np.cumsum([v.size for v in network.values()])[:-1])
+    return {k: part.reshape(v.shape) for (k, v), part in zip(network.items(), parts)}
+
+
+def fit_language_model(documents: DataFrame, counts: DataFrame) -> dict:
     """The network and the counts that tasks need.
 
     ``counts`` are those of :func:`count_words` over all of ``documents``.  The
-    network learns from at most ``max_documents`` of them, drawn by hash from the
-    whole table; the 1,024 most frequent words have places of their own in it.
+    network learns from all of them as well: about ``FIRST_DOCUMENTS``, dealt by
+    hash, come first and again and again, as networks that start apart have no
+    useful mean; all others follow in ``ROUNDS`` rounds.  The 1,024 most
+    frequent words have places of their own in it.
     """
     words, n = common_words(counts, COMMON_WORDS)
     ids = np.array([*(i if i < LEARNT else LEARNT + tail_class(w) for i, w in enumerate(words)), 0], "int32")
@@ -255,14 +299,16 @@ def fit_language_model(documents: DataFrame, counts: DataFrame, max_documents: i
     learnt = {w: i for i, w in enumerate(words[:LEARNT])}
     network = new_network(n[:LEARNT], tails[:, 0])
 
-    def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        texts = [words_of(t) for batch in batches for t in batch.column("text").to_pylist()]
-        texts = [np.array([learnt[w] if w in learnt else LEARNT + tail_class(w) for w in t], "int32") for t in texts]
-        yield pa.RecordBatch.from_arrays([pa.array([pickle.dumps(train(network, texts) if texts else network)])], ["network"])
-
-    sample = bounded_sample(documents.select("doc_id", F.col("text").cast("binary").alias("text")), "doc_id", max_documents)
-    found = sample.repartition(1).sortWithinPartitions("doc_id", "text").mapInArrow(fit, "network binary").first()
-    return {"network": pickle.loads(found[0]) if found else network, "place": place, "ids": ids,
+    texts = documents.select(F.xxhash64("doc_id").alias("draw"), "doc_id", F.col("text").cast("binary").alias("text"))
+    first = min(1.0, FIRST_DOCUMENTS / max(1, documents.count()))
+    edges = [min(int(-(2**63) + share * 2**64), 2**63 - 1) for share in np.linspace(first, 1, ROUNDS + 1)]
+    start = texts.where(F.col("draw") <= F.lit(edges[0])).repartition(1).sortWithinPartitions("doc_id", "text")
+    network = trained_on(start, network, learnt)
+    if first < 1:
+        for i, (low, high) in enumerate(zip(edges, edges[1:])):
+            part = texts.where((F.col("draw") > F.lit(low)) & (F.col("draw") <= F.lit(high)))
+            network = trained_on(ensure_parallelism(part), network, learnt, steps=50, lanes=LANES, rate=0.003 / (i + 1))
+    return {"network": network, "place": place, "ids": ids,
             "logs": np.log10(np.append(n, 0.5) + 0.5), "tails": np.log10(tails[:, 0] + 0.5 * (tails[:, 1] + 1)),
             "tokens": int(every[0]), "words": int(every[1])}
 

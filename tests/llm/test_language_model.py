@@ -89,3 +89,13 @@ def test_context_helps_and_nothing_learnt_is_no_error(spark):
     assert score_all(documents.where("false")) == []
     unlearnt = documents.where(lm.is_unlearnt(documents.doc_id))
     assert all(r.n_known == r.train_tokens == 0 and r.score <= 0 for r in score_all(unlearnt))
+
+
+def test_network_learns_from_every_document(spark):
+    # The last eighth of the documents, by the hash of their ids, holds the same words in another order.
+    one, other = ("CASE WHEN xxhash64(id) > {} THEN 'b a d c b a' ELSE 'a b c d a b' END AS text".format(n) for n in (2**63 - 1, 3 * 2**61))
+    found = []
+    for text in (one, other):
+        documents = spark.range(1500).selectExpr("id AS doc_id", text)
+        found.append(lm.fit_language_model(documents, lm.count_words(documents))["network"])
+    assert max(np.abs(found[0][k] - found[1][k]).max() for k in found[0]) > 0.001
