@@ -32,6 +32,7 @@ from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
@@ -45,58 +46,94 @@ from quarry.sources.tables import read_table
 
 BLOCK_IDS = 1 << 16
 MEMO_UNITS = 300_000
+MARK = "\0"
+# A piece ends where punctuation, a digit or a line break follows a letter, and a single line break is no part of the next word.
+BORDERS = (r"(\pL)([\n!-@\[-`{-~])", r"([\x00!-~]\n)(\pL)")
 BLOCKS = ("part int, block int, n_ids int, planes array<binary>, lead int, lead_from bigint, "
           "doc_ids array<bigint>, doc_sizes array<bigint>")
 PIECES = "part int, begin bigint, doc_id bigint, n_tokens bigint, ids_crc32 bigint, block int, piece binary"
 
 
+class ByteSymbols(dict):
+    """The symbols that a byte-level tokenizer writes for a character's bytes, by code point, for ``str.translate``."""
+
+    def __init__(self, pre_tokenizer) -> None:
+        self.pre_tokenizer = pre_tokenizer
+
+    def __missing__(self, code: int) -> str:
+        self[code] = "".join(symbols for symbols, _ in self.pre_tokenizer.pre_tokenize_str(chr(code)))
+        return self[code]
+
+
 class Encoder:
     """Token ids of texts as little-endian 32-bit integers, by a byte-level BPE tokenizer.
 
-    Such a tokenizer starts a new piece at a single space before a word.  A
-    text is therefore encoded word by word, and the library runs once for each
-    different word.  A text with adjoining white space is encoded whole.
-    A control string of the tokenizer inside a text gets its own id, as the library has it.
+    Such a tokenizer starts a new piece at a single space before a word, and at
+    ``BORDERS``.  Texts are therefore cut there, and the library runs once for
+    each different part, here called a word.  A text with adjoining white space
+    is encoded whole, as is one with a control string of the tokenizer, which
+    gets its own id.
     """
 
     def __init__(self, tokenizer_file: str) -> None:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
+        from tokenizers.pre_tokenizers import ByteLevel, CharDelimiterSplit
 
         self.tokenizer = Tokenizer.from_file(tokenizer_file)
+        self.uncut = [MARK, *(t.content for t in self.tokenizer.get_added_tokens_decoder().values())]
         self.known: dict[str, bytes | None] = {}
         self.older: dict[str, bytes | None] = {}
+        splitter = self.tokenizer.pre_tokenizer
+        self.letters_stay_together = self.tokenizer.normalizer is None and isinstance(splitter, ByteLevel)
+        self.symbols = ByteSymbols(splitter)
+        self.merges = Tokenizer(self.tokenizer.model)
+        self.merges.pre_tokenizer = CharDelimiterSplit(" ")
 
     def encode(self, texts: list[str]) -> list[bytes]:
         found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
         return [array("I", x.ids).tobytes() for x in found]
 
-    def learn(self, words: list[str]) -> None:
-        """Remember the ids of words, or None for a word with white space at its edge.
+    def encode_letters(self, words: list[str]) -> list[bytes]:
+        """The same as ``encode`` for words of letters alone, with or without a space before them.
 
-        A final comma or stop after a letter is a piece of its own, so the word before it is looked up alone.
+        Each is a single piece, so the library need not look for borders and merges all words in one call.
         """
-        stems = {w: w[:-1] for w in words if w[-1:] in (",", ".") and w[-2:-1].isalpha()}
-        new = [w for w in {*words, *stems.values(), ",", "."} if w not in stems and w not in self.known]
-        self.known.update(zip(new, self.encode(new)))
-        self.known.update((w, self.known[stem] + self.known[w[-1]]) for w, stem in stems.items())
-        self.known.update((w, None) for w in words if w[1:2].isspace() or w[-1:].isspace())
+        mark = self.symbols[ord(MARK)]
+        text = "".join([w + MARK for w in words]).translate(self.symbols).replace(mark, f" {mark} ")
+        ids = np.array(self.merges.encode_batch_fast([text], add_special_tokens=False)[0].ids, "<u4")
+        ends, data = np.flatnonzero(ids == self.merges.token_to_id(mark)) * 4, ids.tobytes()
+        return [data[i:j] for i, j in zip([0, *(ends + 4).tolist()], ends.tolist())]
 
-    def __call__(self, texts: list[str]) -> list[bytes]:
+    def learn(self, words: list[str]) -> None:
+        """Remember the ids of words, or None for a word with adjoining white space at its edge."""
+        letters = [w for w in words if w.removeprefix(" ").isalpha()] if self.letters_stay_together else []
+        others = [*{*words}.difference(letters)]
+        if letters:
+            self.known.update(zip(letters, self.encode_letters(letters)))
+        self.known.update(zip(others, self.encode(others)))
+        self.known.update([(w, None) for w in others if w != "\n" and (w[:2].isspace() or w[-2:].isspace())])
+
+    def __call__(self, texts: pa.Array) -> list[bytes]:
+        """The ids of every text; a null has none."""
         if len(self.known) > MEMO_UNITS:  # words that return are taken over from the older half
             self.older, self.known = self.known, {}
-        known, older, split = self.known, self.older, []
-        for text in texts:
-            first, *others = text.split(" ")
-            split.append([first, *(" " + w for w in others)])
-        new = {w for words in split for w in words} - known.keys()
-        known.update((w, older[w]) for w in new & older.keys())
+        known, older, texts = self.known, self.older, texts.cast(pa.large_string()).fill_null("")
+        marked = pc.replace_substring(texts, " ", MARK + " ")
+        for border in BORDERS:
+            marked = pc.replace_substring_regex(marked, border, rf"\1{MARK}\2")
+        split = pc.split_pattern(marked, MARK)
+        words = split.flatten().dictionary_encode()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()
+        new = [w for w in different if w not in known]
+        known.update([(w, older[w]) for w in new if w in older])
         self.learn([w for w in new if w not in known])
-        out = []
-        for text, words in zip(texts, split):
-            parts = [known[w] for w in words]
-            out.append(self.encode([text])[0] if None in parts else b"".join(parts))
-        return out
+        ids = pa.array([known[w] for w in different], pa.large_binary()).take(words.indices)
+        coded = pc.binary_join(type(split).from_arrays(split.offsets, ids), pa.scalar(b"", ids.type)).to_pylist()  # null where a word has None
+        for mark in self.uncut:
+            for i in np.flatnonzero(pc.match_substring(texts, mark)).tolist():
+                coded[i] = None
+        return [self.encode([texts[i].as_py()])[0] if x is None else x for i, x in enumerate(coded)]
 
 
 @lru_cache(1)
@@ -168,7 +205,7 @@ def write_token_files(documents: DataFrame, path: str, tokenizer_file: str, end_
         encoder, writer = shared_encoder(tokenizer_file), BlockWriter(TaskContext.get().partitionId())
         end = np.array([end_id], "<u4").tobytes()
         for rows in slices(batches, "text"):
-            coded = [x + end for x in encoder([t or "" for t in rows.column("text").to_pylist()])]
+            coded = [x + end for x in encoder(rows.column("text"))]
             for row in writer.add(rows.column("doc_id").to_pylist(), coded):
                 yield record_batch([row], schema)
         for row in writer.finish():

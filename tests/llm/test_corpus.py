@@ -9,6 +9,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from quarry.llm import components, decontamination, pieces, simhash, token_files
@@ -124,6 +125,18 @@ def test_token_files_round_trip(spark, monkeypatch):
     assert got == want
 
 
+@needs_tokenizers
+def test_words_are_encoded_once_whatever_follows_them():
+    encoder = token_files.Encoder(f"{TOKENIZERS}/byte_bpe_50k.json")
+    # Made-up texts: words beside punctuation, digits, line breaks, white space and control strings.
+    texts = ["A thing. One thing###\nThing thing###", None, "", "it's 'so, don'ts!\n\nNew  line\n one\n\n\n two\t\tx \n", "\n", " \na", "a\0b c",
+             "x<|endoftext|>y z<|endoftext|", "Été²½ 東京。\nabc123def_g\r\nh\u0301i\x1cj\xa0 k", "\n\n a   b\n"]
+    assert encoder(pa.array(texts)) == encoder.encode([t or "" for t in texts])
+    known = len(encoder.known)
+    encoder(pa.array(["A thing. One### thing, One. thing###"]))
+    assert len(encoder.known) == known
+
+
 def test_documents_that_cross_blocks(monkeypatch):
     monkeypatch.setattr(token_files, "BLOCK_IDS", 8)
     docs = [np.arange(n, dtype="<u4") + 70_000 for n in (3, 5, 1, 30, 7, 2)]
