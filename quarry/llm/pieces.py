@@ -8,23 +8,26 @@ checked), so each different unit is encoded once:
    pieces; the matches are the edges of the unit's lattice;
 2. a fold over the edges of each unit picks the pieces.
 
+The longest piece that begins at a character stands for all edges there, as the
+others begin that piece.
+
 There are two folds.  ``best_paths`` is the Viterbi search for vocabularies whose
 scores are log-probabilities.  ``merged_pairs`` is for vocabularies of merged
 pairs (BPE), whose scores are ranks: there the encoding isn't the path with the
 best sum, but joins neighbours again and again, the best-ranked piece first.
 Both work on many units side by side.
 
-Nothing is shuffled.  The task that reads the documents sends on each new unit,
-then the documents as numbers of units.  Exploding and the broadcast join keep the
-order of rows, so the edges of a unit arrive together, and every unit before the
-first document that holds it.  A task forgets its units when they fill
+Nothing is shuffled.  The task that reads the documents sends on the different
+substrings of a block of new units as 64-bit keys, then these units, and at last the
+documents as numbers of units.  The broadcast join keeps the order of rows, so all
+edges of a unit arrive before it.  Different texts may share a key, so the fold
+compares each match with its piece.  A task forgets its units when they fill
 ``KNOWN_CHARS`` characters, so its memory doesn't grow with the corpus.
 """
 
 from __future__ import annotations
 
 import os
-from array import array
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from heapq import heapify, heappop, heappush
@@ -32,7 +35,7 @@ from itertools import islice
 
 import numpy as np
 import pyarrow as pa
-import regex
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -44,11 +47,16 @@ from quarry.sources.tables import read_table
 SPACE = "▁"
 MAX_UNIT = 128
 KNOWN_CHARS = 8_000_000
-FOLD_EDGES = 1_000_000
+SLICE_BYTES = 1_000_000
+BLOCK_CHARS = 100_000
 UNKNOWN_COST = 1e6
-NUMBERED = pa.schema({"number": pa.int32(), "part": pa.string(), "docs": pa.binary()})
+KEY_FACTOR = 0x9E3779B97F4A7C15
+NUMBERED = pa.schema({"number": pa.int32(), "key": pa.int64(), "data": pa.binary()})
+FOUND = pa.schema({"number": pa.int32(), "unit": pa.string()})
+SUBSTRINGS = pa.schema({"number": pa.int32()})
 DOCS = pa.schema({"doc_id": pa.int64(), "numbers": pa.list_(pa.int32())})
-UNITS = regex.compile(rf"{SPACE}*[\p{{L}}\p{{M}}]+|{SPACE}*[^\p{{L}}\p{{M}}{SPACE}]+|{SPACE}+")
+UNITS = rf"{SPACE}*[\pL\pM]+|{SPACE}*[^\pL\pM{SPACE}]+|{SPACE}+"
+BORDER = b"\xff"  # no text holds this byte
 
 
 @dataclass(frozen=True)
@@ -77,23 +85,57 @@ class Vocabulary:
     def usable(self) -> list[tuple[str, int, float]]:
         """Pieces that texts can contain; control pieces such as ``<s>`` stand before the bytes."""
         found = [(p, i, s) for i, (p, s) in enumerate(zip(self.pieces, self.scores)) if i >= self.first_byte + 256]
-        if any(UNITS.findall(p) != [p] for p, _, _ in found):
+        if len(units(pa.array([p for p, _, _ in found], pa.string())).flatten()) != len(found):
             raise ValueError("a piece of this vocabulary holds letters beside other characters")
         return found
 
+    def longest(self) -> int:
+        return max((len(p) for p, _, _ in self.usable()), default=1)
+
+    def spelled(self) -> np.ndarray:
+        """The code points of each piece in its row, then zeros."""
+        found = np.zeros((len(self.pieces), self.longest() + 1), "uint32")
+        for piece, i, _ in self.usable():
+            found[i, :len(piece)] = code_points([piece])
+        return found
 
-def units(text: str, pairs: set[str]) -> list[str]:
-    """The units of a text; one of over ``MAX_UNIT`` characters is cut wherever two neighbours aren't in ``pairs``."""
-    if not text:
-        return []
-    found = UNITS.findall(SPACE + text.replace(" ", SPACE))
-    if max(map(len, found)) <= MAX_UNIT:
+    def shorter_pieces(self) -> np.ndarray:
+        """In row i, at column n: the id of the piece that is the first n characters of piece i, or -1; the last row has none."""
+        ids = {p: i for p, i, _ in self.usable()}
+        found = np.full((len(self.pieces) + 1, self.longest() + 2), -1, "int32")
+        for piece, i in ids.items():
+            found[i, 1:len(piece) + 1] = [ids.get(piece[:n], -1) for n in range(1, len(piece) + 1)]
         return found
-    parts = []
-    for unit in found:
-        cuts = [i for i in range(1, len(unit)) if unit[i - 1:i + 1] not in pairs] if len(unit) > MAX_UNIT else []
-        parts += [unit[i:j] for i, j in zip([0, *cuts], [*cuts, len(unit)])]
-    return parts
+
+
+def units(texts: pa.Array) -> pa.ListArray:
+    """The units of each text, in which ``SPACE`` stands for spaces."""
+    marked = pc.replace_substring_regex(texts.cast(pa.large_string()), UNITS, rb"\0" + BORDER)
+    parts = pc.split_pattern(marked, BORDER)
+    offsets, inner = parts.offsets.to_numpy(), np.ones(len(parts.values), bool)
+    inner[offsets[1:] - 1] = False  # nothing follows the last border
+    return pa.ListArray.from_arrays(pa.array(offsets - np.arange(len(offsets)), pa.int32()), parts.values.filter(pa.array(inner)))
+
+
+def code_points(texts: list[str]) -> np.ndarray:
+    return np.frombuffer("".join(texts).encode("utf-32-le"), "<u4")
+
+
+def substring_places(lengths: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """Where the substrings of each size begin in texts that stand one after another, the shortest first."""
+    place, end = np.arange(lengths.sum()), np.repeat(np.cumsum(lengths), lengths)
+    for size in range(1, longest + 1):
+        inside = place + size <= end
+        place, end = place[inside], end[inside]
+        yield place
+
+
+def text_keys(letters: np.ndarray, lengths: np.ndarray, longest: int) -> Iterator[np.ndarray]:
+    """A key for each substring, in the order of ``substring_places``."""
+    keys = np.zeros(len(letters), "uint64")
+    for i, place in enumerate(substring_places(lengths, longest)):
+        keys[place] = (keys[place] + letters[place + i]) * np.uint64(KEY_FACTOR)
+        yield keys[place].view("int64")
 
 
 def merged_starts(edges: np.ndarray, score: np.ndarray) -> list[int]:
@@ -164,114 +206,133 @@ def best_paths(edges: np.ndarray, first: np.ndarray, n: int, score: np.ndarray)
     return np.unique(np.concatenate(begins))
 
 
-def unit_ids(rows: pa.Table, vocabulary: Vocabulary, score: np.ndarray, longest: int) -> tuple[np.ndarray, np.ndarray]:
-    """Token ids of all units whose edges are given, one after another, and how many each unit has.
+def unit_ids(edges: np.ndarray, lengths: np.ndarray, letters: np.ndarray, vocabulary: Vocabulary,
+             score: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Token ids of units, one after another, and how many each unit has; ``letters`` are the units' code points.
 
-    Each character's edges begin with the one of size 1, which is there even without a piece.
+    Units are folded in parts, cut wherever no piece holds both neighbours.
     """
-    number, size = rows["number"].to_numpy(), rows["size"].to_numpy()
-    place = np.cumsum(size == 1) - 1
-    edges = np.full((place[-1] + 1, longest + 2), -1, "int32")
-    edges[place, size] = rows["id"].fill_null(-1).to_numpy()
-    first = place[np.flatnonzero(np.diff(number, prepend=-1))]
-    lengths = np.diff(first, append=len(edges))
+    reach = np.arange(len(edges)) + np.where(edges >= 0, np.arange(edges.shape[1], dtype="int32"), np.int32(1)).max(1)
+    first = np.flatnonzero(np.maximum.accumulate(np.concatenate([[0], reach[:-1]])) <= np.arange(len(edges)))
+    parts = np.diff(first, append=len(edges))
     fold, begins = merged_pairs if vocabulary.merges else best_paths, np.zeros(len(edges), bool)
-    for n in np.unique(lengths).tolist():
-        begins[fold(edges, first[lengths == n], n, score)] = True
+    for n in np.unique(parts).tolist():
+        begins[fold(edges, first[parts == n], n, score)] = True
 
     starts = np.flatnonzero(begins)
     ids = edges[starts, np.diff(starts, append=len(edges))]
     unknown, width = ids < 0, np.ones(len(ids), "int64")
     if unknown.any():
-        is_letter = rows["letter"].is_valid().to_numpy()
-        used = np.isin(place[is_letter], starts[unknown])
-        codes = [c.encode() for c in rows["letter"].drop_null().filter(pa.array(used)).to_pylist()]
-        width[unknown] = list(map(len, codes))
+        codes = letters[starts[unknown]]
+        width[unknown] = 1 + (codes >= 0x80) + (codes >= 0x800) + (codes >= 0x10000)
         ids = np.repeat(ids, width)
-        ids[np.repeat(unknown, width)] = np.frombuffer(b"".join(codes), "uint8").astype("int32") + vocabulary.first_byte
-    return ids, np.add.reduceat(width, np.searchsorted(starts, first))
+        coded = codes.tobytes().decode("utf-32-le").encode()
+        ids[np.repeat(unknown, width)] = np.frombuffer(coded, "uint8").astype("int32") + vocabulary.first_byte
+    return ids, np.add.reduceat(width, np.searchsorted(starts, np.cumsum(lengths) - lengths))
 
 
 def unit_numbering(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function from documents to rows of ``NUMBERED``: each new unit, then the documents as numbers of units.
+    """A function from documents to rows of ``NUMBERED``: substrings, after them a row with the units that hold them or with documents.
 
-    A long unit comes in parts that overlap by the longest piece.  Number 0 begins a new count.
+    Unit 0 begins a new count; substrings are counted anew for each block of units.
     """
+    def data(units: pa.RecordBatch, substrings: np.ndarray, docs: pa.RecordBatch) -> pa.RecordBatch:
+        parts = units, pa.RecordBatch.from_arrays([pa.array(substrings, pa.int32())], schema=SUBSTRINGS), docs
+        return pa.RecordBatch.from_pylist([{"data": b"".join(p.serialize().to_pybytes() for p in parts)}], NUMBERED)
+
     def number_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        usable = [p for p, _, _ in vocabulary.usable()]
-        pairs, overlap = {p[i:i + 2] for p in usable for i in range(len(p) - 1)}, max(map(len, usable), default=1) - 1
+        longest = vocabulary.longest()
+        no_units, no_docs = (pa.RecordBatch.from_pylist([], schema) for schema in (FOUND, DOCS))
         known, chars = {}, 0
-        for rows in slices(batches, "text"):
+        for rows in slices(batches, "text", SLICE_BYTES):
             if chars > KNOWN_CHARS:
                 known, chars = {}, 0
-            before, ends, numbers = len(known), [0], array("i")
-            for text in rows.column("text").to_pylist():
-                numbers.extend([known.setdefault(u, len(known)) for u in units(text or "", pairs)])
-                ends.append(len(numbers))
-            parts = [(number, unit[i:i + MAX_UNIT + overlap]) for number, unit in enumerate(islice(known, before, None), before)
-                     for i in range(0, len(unit), MAX_UNIT)]
-            chars += sum(len(part) for _, part in parts)
-            coded = pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(numbers, "int32")))
-            docs = pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), coded], schema=DOCS)
-            yield pa.RecordBatch.from_arrays([
-                pa.array([number for number, _ in parts] + [None], pa.int32()), pa.array([part for _, part in parts] + [None], pa.string()),
-                pa.array([None] * len(parts) + [docs.serialize().to_pybytes()], pa.binary())], schema=NUMBERED)
+            before, texts = len(known), pc.replace_substring(rows.column("text").cast(pa.large_string()).fill_null(""), " ", SPACE)
+            found = units(pc.replace_substring_regex(texts, r"\A((?s:.))", SPACE + r"\1"))
+            different = found.values.dictionary_encode()
+            numbers = np.array([known.setdefault(u, len(known)) for u in different.dictionary.to_pylist()], "int32")
+            new = list(islice(known, before, None))
+            borders = np.cumsum([0, *map(len, new)])
+            chars += int(borders[-1])
+            cuts = np.unique(np.searchsorted(borders, np.arange(0, borders[-1], BLOCK_CHARS))).tolist()
+            for i, j in zip(cuts, [*cuts[1:], len(new)]):
+                count, places = 0, [np.zeros(0, "int32")]
+                for keys in text_keys(code_points(new[i:j]), np.diff(borders[i:j + 1]), longest):
+                    coded = pa.array(keys).dictionary_encode()
+                    size = len(coded.dictionary)
+                    yield pa.RecordBatch.from_arrays([pa.array(np.arange(count, count + size, dtype="int32")), coded.dictionary,
+                                                      pa.nulls(size, pa.binary())], schema=NUMBERED)
+                    places.append(coded.indices.to_numpy() + count)
+                    count += size
+                block = pa.RecordBatch.from_arrays([pa.array(np.arange(before + i, before + j, dtype="int32")), pa.array(new[i:j], pa.string())], schema=FOUND)
+                yield data(block, np.concatenate(places), no_docs)
+            coded = pa.ListArray.from_arrays(found.offsets, pa.array(numbers[different.indices.to_numpy()], pa.int32()))
+            yield data(no_units, [], pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), coded], schema=DOCS))
     return number_units
 
 
 def lattice_edges(numbered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``number, size, id, letter, docs``: the pieces that begin at each character of each unit, shortest first.
-
-    A character that is no piece has a row too, with itself as ``letter``; rows with ``docs`` pass through.
-    """
-    usable = [(p, i) for p, i, _ in vocabulary.usable()]
-    longest = max((len(p) for p, _ in usable), default=1)
-    table = numbered.sparkSession.createDataFrame(usable, "piece string, id int")
-    starts = numbered.select("*", F.explode_outer(F.expr(f"sequence(1, length(left(part, {MAX_UNIT})))")).alias("start"))
-    sizes = starts.select("*", F.explode_outer(F.expr(f"sequence(1, length(substring(part, start, {longest})))")).alias("size"))
-    parts = sizes.select("number", "size", "docs", F.expr("substring(part, start, size)").alias("piece"))
+    """``number, id, data``: the substrings that are pieces; rows with ``data`` pass through."""
+    usable = vocabulary.usable()
+    lengths = np.array([len(p) for p, _, _ in usable], "int64")
+    longest = np.zeros(lengths.sum(), "int64")  # the key of the longest substring from each letter on
+    for place, key in zip(substring_places(lengths, vocabulary.longest()), text_keys(code_points([p for p, _, _ in usable]), lengths, vocabulary.longest())):
+        longest[place] = key
+    keys = longest[np.cumsum(lengths) - lengths].tolist()
+    if len({*keys}) < len(keys):
+        raise ValueError("two pieces of this vocabulary have the same key")
+    table = numbered.sparkSession.createDataFrame([(key, i) for key, (_, i, _) in zip(keys, usable)], "key bigint, id int")
     # The vocabulary's size bounds this broadcast.
-    edges = parts.join(F.broadcast(table), "piece", "left").where("id is not null or size = 1 or docs is not null")
-    return edges.select("number", "size", "id", F.when(F.col("id").isNull(), F.col("piece")).alias("letter"), "docs")
+    return numbered.join(F.broadcast(table), "key", "left").where("id is not null or data is not null").select("number", "id", "data")
+
+
+def longest_pieces(letters: np.ndarray, lengths: np.ndarray, substrings: np.ndarray, pieces: np.ndarray, spelled: np.ndarray) -> np.ndarray:
+    """The id of the longest piece that begins at each letter, or -1; ``pieces`` has the match of each substring's key."""
+    longest, at = np.full(len(letters), -1, "int32"), 0
+    for size, place in enumerate(substring_places(lengths, spelled.shape[1] - 1), 1):
+        piece = pieces[substrings[at:at + len(place)]]
+        at += len(place)
+        matched = piece >= 0
+        place, piece = place[matched], piece[matched]
+        same = spelled[piece, size] == 0
+        for i in range(size):
+            same &= letters[place + i] == spelled[piece, i]
+        longest[place[same]] = piece[same]
+    return longest
 
 
 def folding(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function from the rows of ``lattice_edges`` to ``doc_id, ids``."""
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = np.array([*vocabulary.scores, -np.inf])  # the last one is that of id -1, no piece
-        longest = max((len(p) for p, _, _ in vocabulary.usable()), default=1)
-        flat, ends, waiting = np.zeros(0, "int32"), np.zeros(1, "int64"), []
-
-        def take(rows: pa.Table) -> None:
-            nonlocal flat, ends
-            if not rows.num_rows:
-                return
-            if rows["number"][0].as_py() == 0:
-                flat, ends = flat[:0], ends[:1]
-            ids, sizes = unit_ids(rows, vocabulary, score, longest)
-            flat, ends = np.concatenate([flat, ids]), np.concatenate([ends, ends[-1] + np.cumsum(sizes)])
-
+        shorter, spelled = vocabulary.shorter_pieces(), vocabulary.spelled()
+        flat, ends, edges = np.zeros(0, "int32"), np.zeros(1, "int64"), []
         for batch in batches:
             at = 0
-            for place in np.flatnonzero(batch.column("docs").is_valid().to_numpy(zero_copy_only=False)).tolist():
-                take(pa.Table.from_batches([*waiting, batch.slice(at, place - at)]))
-                waiting, at = [], place + 1
-                docs = pa.ipc.read_record_batch(pa.py_buffer(batch.column("docs")[place].as_py()), DOCS)
-                numbers = docs.column("numbers").flatten().to_numpy()
-                sizes = ends[numbers + 1] - ends[numbers]
-                borders = np.concatenate([[0], np.cumsum(sizes)])
-                ids = flat[np.repeat(ends[numbers] - borders[:-1], sizes) + np.arange(borders[-1])]
-                offsets = borders[docs.column("numbers").offsets.to_numpy()]
-                yield pa.RecordBatch.from_arrays([docs.column("doc_id"), pa.ListArray.from_arrays(
-                    pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))], ["doc_id", "ids"])
-            if at < batch.num_rows:
-                waiting.append(batch.slice(at))
-            if sum(b.num_rows for b in waiting) > FOLD_EDGES and waiting[0]["number"][0] != waiting[-1]["number"][-1]:
-                rows = pa.Table.from_batches(waiting)
-                number = rows["number"].to_numpy()
-                whole = int(np.searchsorted(number, number[-1]))  # the last unit may go on
-                take(rows.slice(0, whole))
-                waiting = rows.slice(whole).to_batches()
+            for row in np.flatnonzero(batch.column("data").is_valid().to_numpy(zero_copy_only=False)).tolist():
+                edges.append(batch.slice(at, row - at))
+                message = pa.BufferReader(batch.column("data")[row].as_py())
+                found, substrings, docs = (pa.ipc.read_record_batch(pa.ipc.read_message(message), s) for s in (FOUND, SUBSTRINGS, DOCS))
+                if found.num_rows:
+                    if found.column("number")[0].as_py() == 0:
+                        flat, ends = flat[:0], ends[:1]
+                    new, substrings, matches = found.column("unit").to_pylist(), substrings.column("number").to_numpy(), pa.Table.from_batches(edges)
+                    letters, lengths = code_points(new), np.array([*map(len, new)])
+                    pieces = np.full(substrings.max() + 1, -1, "int32")
+                    pieces[matches["number"].to_numpy()] = matches["id"].to_numpy()
+                    longest = longest_pieces(letters, lengths, substrings, pieces, spelled)
+                    ids, sizes = unit_ids(shorter[longest], lengths, letters, vocabulary, score)
+                    flat, ends = np.concatenate([flat, ids]), np.concatenate([ends, ends[-1] + np.cumsum(sizes)])
+                edges, at = [], row + 1
+                if docs.num_rows:
+                    numbers = docs.column("numbers").flatten().to_numpy()
+                    sizes = ends[numbers + 1] - ends[numbers]
+                    borders = np.concatenate([[0], np.cumsum(sizes)])
+                    ids = flat[np.repeat(ends[numbers] - borders[:-1], sizes) + np.arange(borders[-1])]
+                    offsets = borders[docs.column("numbers").offsets.to_numpy()]
+                    yield pa.RecordBatch.from_arrays([docs.column("doc_id"), pa.ListArray.from_arrays(
+                        pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))], ["doc_id", "ids"])
+            edges.append(batch.slice(at))
     return fold
 
 

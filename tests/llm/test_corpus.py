@@ -181,6 +181,22 @@ def test_long_runs_match_the_library(spark):
     assert got == {i: library.encode(t) for i, t in enumerate(texts)}
 
 
+def test_a_substring_of_many_units_is_joined_once(spark):
+    names = tuple(f"<0x{i:02X}>" for i in range(256)) + ("a", "b", "ab")
+    vocabulary = pieces.Vocabulary(names, (0.0,) * 256 + (-3.0, -3.0, -1.0), 0, merges=True)
+    docs = spark.createDataFrame([(1, " ".join("ab" * n for n in range(1, 40)))], "doc_id bigint, text string").coalesce(1)
+    numbered = docs.mapInArrow(pieces.unit_numbering(vocabulary), pieces.from_arrow_schema(pieces.NUMBERED))
+    assert pieces.lattice_edges(numbered, vocabulary).where("id is not null").count() == 3
+
+
+def test_a_match_by_key_alone_is_no_piece():
+    names = tuple(f"<0x{i:02X}>" for i in range(256)) + ("ab", "abc")
+    spelled = pieces.Vocabulary(names, (0.0,) * 258, 0, merges=True).spelled()
+    letters, lengths, substrings = pieces.code_points(["abba"]), np.array([2, 2]), np.array([0, 1, 1, 0, 2, 3])
+    for matches, longest in (([-1, -1, 256, 256], [256, -1, -1, -1]), ([-1, -1, 257, -1], [-1] * 4), ([256, -1, -1, -1], [-1] * 4)):
+        assert pieces.longest_pieces(letters, lengths, substrings, np.array(matches), spelled).tolist() == longest
+
+
 def test_best_path_over_log_probabilities(spark):
     names = tuple(f"<0x{i:02X}>" for i in range(256)) + ("▁a", "b", "c", "bc", "▁ab", "▁")
     vocabulary = pieces.Vocabulary(names, (0.0,) * 256 + (-1.0, -3.0, -3.0, -2.0, -2.5, -1.0), 0, merges=False)
