@@ -47,13 +47,12 @@ from quarry.sources.tables import read_table
 SPACE = "▁"
 MAX_UNIT = 128
 KNOWN_CHARS = 8_000_000
-SLICE_BYTES = 1_000_000
+SLICE_BYTES = 250_000
 BLOCK_CHARS = 100_000
 UNKNOWN_COST = 1e6
 KEY_FACTOR = 0x9E3779B97F4A7C15
-NUMBERED = pa.schema({"number": pa.int32(), "key": pa.int64(), "data": pa.binary()})
+NUMBERED = pa.schema({"key": pa.int64(), "data": pa.binary()})
 FOUND = pa.schema({"number": pa.int32(), "unit": pa.string()})
-SUBSTRINGS = pa.schema({"number": pa.int32()})
 DOCS = pa.schema({"doc_id": pa.int64(), "numbers": pa.list_(pa.int32())})
 UNITS = rf"{SPACE}*[\pL\pM]+|{SPACE}*[^\pL\pM{SPACE}]+|{SPACE}+"
 BORDER = b"\xff"  # no text holds this byte
@@ -232,13 +231,12 @@ def unit_ids(edges: np.ndarray, lengths: np.ndarray, letters: np.ndarray, vocabu
 
 
 def unit_numbering(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
-    """A function from documents to rows of ``NUMBERED``: substrings, after them a row with the units that hold them or with documents.
+    """A function from documents to rows of ``NUMBERED``: keys of substrings, after them a row with the units that hold them or with documents.
 
-    Unit 0 begins a new count; substrings are counted anew for each block of units.
+    Unit 0 begins a new count.
     """
-    def data(units: pa.RecordBatch, substrings: np.ndarray, docs: pa.RecordBatch) -> pa.RecordBatch:
-        parts = units, pa.RecordBatch.from_arrays([pa.array(substrings, pa.int32())], schema=SUBSTRINGS), docs
-        return pa.RecordBatch.from_pylist([{"data": b"".join(p.serialize().to_pybytes() for p in parts)}], NUMBERED)
+    def data(units: pa.RecordBatch, docs: pa.RecordBatch) -> pa.RecordBatch:
+        return pa.RecordBatch.from_pylist([{"data": b"".join(p.serialize().to_pybytes() for p in (units, docs))}], NUMBERED)
 
     def number_units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         longest = vocabulary.longest()
@@ -250,29 +248,24 @@ def unit_numbering(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]
             before, texts = len(known), pc.replace_substring(rows.column("text").cast(pa.large_string()).fill_null(""), " ", SPACE)
             found = units(pc.replace_substring_regex(texts, r"\A((?s:.))", SPACE + r"\1"))
             different = found.values.dictionary_encode()
-            numbers = np.array([known.setdefault(u, len(known)) for u in different.dictionary.to_pylist()], "int32")
-            new = list(islice(known, before, None))
+            # Most units hold a SPACE, so they take less memory as bytes than as strings.
+            numbers = np.array([known.setdefault(u, len(known)) for u in different.dictionary.cast(pa.large_binary()).to_pylist()], "int32")
+            new = [u.decode() for u in islice(known, before, None)]
             borders = np.cumsum([0, *map(len, new)])
             chars += int(borders[-1])
             cuts = np.unique(np.searchsorted(borders, np.arange(0, borders[-1], BLOCK_CHARS))).tolist()
             for i, j in zip(cuts, [*cuts[1:], len(new)]):
-                count, places = 0, [np.zeros(0, "int32")]
                 for keys in text_keys(code_points(new[i:j]), np.diff(borders[i:j + 1]), longest):
-                    coded = pa.array(keys).dictionary_encode()
-                    size = len(coded.dictionary)
-                    yield pa.RecordBatch.from_arrays([pa.array(np.arange(count, count + size, dtype="int32")), coded.dictionary,
-                                                      pa.nulls(size, pa.binary())], schema=NUMBERED)
-                    places.append(coded.indices.to_numpy() + count)
-                    count += size
-                block = pa.RecordBatch.from_arrays([pa.array(np.arange(before + i, before + j, dtype="int32")), pa.array(new[i:j], pa.string())], schema=FOUND)
-                yield data(block, np.concatenate(places), no_docs)
+                    different_keys = pc.unique(pa.array(keys))
+                    yield pa.RecordBatch.from_arrays([different_keys, pa.nulls(len(different_keys), pa.binary())], schema=NUMBERED)
+                yield data(pa.RecordBatch.from_arrays([pa.array(np.arange(before + i, before + j, dtype="int32")), pa.array(new[i:j], pa.string())], schema=FOUND), no_docs)
             coded = pa.ListArray.from_arrays(found.offsets, pa.array(numbers[different.indices.to_numpy()], pa.int32()))
-            yield data(no_units, [], pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), coded], schema=DOCS))
+            yield data(no_units, pa.RecordBatch.from_arrays([rows.column("doc_id").cast(pa.int64()), coded], schema=DOCS))
     return number_units
 
 
 def lattice_edges(numbered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
-    """``number, id, data``: the substrings that are pieces; rows with ``data`` pass through."""
+    """``key, id, data``: the substrings that are pieces; rows with ``data`` pass through."""
     usable = vocabulary.usable()
     lengths = np.array([len(p) for p, _, _ in usable], "int64")
     longest = np.zeros(lengths.sum(), "int64")  # the key of the longest substring from each letter on
@@ -283,7 +276,7 @@ def lattice_edges(numbered: DataFrame, vocabulary: Vocabulary) -> DataFrame:
         raise ValueError("two pieces of this vocabulary have the same key")
     table = numbered.sparkSession.createDataFrame([(key, i) for key, (_, i, _) in zip(keys, usable)], "key bigint, id int")
     # The vocabulary's size bounds this broadcast.
-    return numbered.join(F.broadcast(table), "key", "left").where("id is not null or data is not null").select("number", "id", "data")
+    return numbered.join(F.broadcast(table), "key", "left").where("id is not null or data is not null").select("key", "id", "data")
 
 
 def longest_pieces(letters: np.ndarray, lengths: np.ndarray, substrings: np.ndarray, pieces: np.ndarray, spelled: np.ndarray) -> np.ndarray:
@@ -301,6 +294,12 @@ def longest_pieces(letters: np.ndarray, lengths: np.ndarray, substrings: np.ndar
     return longest
 
 
+def matched_substrings(letters: np.ndarray, lengths: np.ndarray, longest: int, keys: pa.Array) -> np.ndarray:
+    """For each substring, in the order of ``substring_places``: the place of its key in ``keys``, or ``len(keys)``."""
+    return np.concatenate([pc.index_in(pa.array(k), value_set=keys).fill_null(len(keys)).to_numpy()
+                           for k in text_keys(letters, lengths, longest)])
+
+
 def folding(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     """A function from the rows of ``lattice_edges`` to ``doc_id, ids``."""
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -308,19 +307,18 @@ def folding(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iter
         shorter, spelled = vocabulary.shorter_pieces(), vocabulary.spelled()
         flat, ends, edges = np.zeros(0, "int32"), np.zeros(1, "int64"), []
         for batch in batches:
-            at = 0
+            at, matches = 0, batch.select(["key", "id"])
             for row in np.flatnonzero(batch.column("data").is_valid().to_numpy(zero_copy_only=False)).tolist():
-                edges.append(batch.slice(at, row - at))
+                edges.append(matches.slice(at, row - at))
                 message = pa.BufferReader(batch.column("data")[row].as_py())
-                found, substrings, docs = (pa.ipc.read_record_batch(pa.ipc.read_message(message), s) for s in (FOUND, SUBSTRINGS, DOCS))
+                found, docs = (pa.ipc.read_record_batch(pa.ipc.read_message(message), s) for s in (FOUND, DOCS))
                 if found.num_rows:
                     if found.column("number")[0].as_py() == 0:
                         flat, ends = flat[:0], ends[:1]
-                    new, substrings, matches = found.column("unit").to_pylist(), substrings.column("number").to_numpy(), pa.Table.from_batches(edges)
+                    new, joined = found.column("unit").to_pylist(), pa.Table.from_batches(edges).combine_chunks()
                     letters, lengths = code_points(new), np.array([*map(len, new)])
-                    pieces = np.full(substrings.max() + 1, -1, "int32")
-                    pieces[matches["number"].to_numpy()] = matches["id"].to_numpy()
-                    longest = longest_pieces(letters, lengths, substrings, pieces, spelled)
+                    substrings = matched_substrings(letters, lengths, spelled.shape[1] - 1, pa.array(joined["key"].to_numpy()))
+                    longest = longest_pieces(letters, lengths, substrings, np.append(joined["id"].to_numpy(), np.int32(-1)), spelled)
                     ids, sizes = unit_ids(shorter[longest], lengths, letters, vocabulary, score)
                     flat, ends = np.concatenate([flat, ids]), np.concatenate([ends, ends[-1] + np.cumsum(sizes)])
                 edges, at = [], row + 1
@@ -332,7 +330,7 @@ def folding(vocabulary: Vocabulary) -> Callable[[Iterator[pa.RecordBatch]], Iter
                     offsets = borders[docs.column("numbers").offsets.to_numpy()]
                     yield pa.RecordBatch.from_arrays([docs.column("doc_id"), pa.ListArray.from_arrays(
                         pa.array(offsets, pa.int32()), pa.array(ids, pa.int32()))], ["doc_id", "ids"])
-            edges.append(batch.slice(at))
+            edges.append(matches.slice(at))
     return fold
 
 

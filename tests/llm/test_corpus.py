@@ -189,6 +189,16 @@ def test_a_substring_of_many_units_is_joined_once(spark):
     assert pieces.lattice_edges(numbered, vocabulary).where("id is not null").count() == 3
 
 
+def test_rows_that_pass_the_join_grow_with_the_text_alone():
+    names = tuple(f"<0x{i:02X}>" for i in range(256)) + ("abcdefghijklmnop",)
+    vocabulary = pieces.Vocabulary(names, (0.0,) * 257, 0, merges=True)
+    letters = np.random.default_rng(3).choice(list("abcdefgh"), (5000, 12))
+    text = " ".join("".join(word) for word in letters)
+    docs = pa.RecordBatch.from_pydict({"doc_id": [1], "text": [text]})
+    sent = [d for rows in pieces.unit_numbering(vocabulary)(iter([docs])) for d in rows.column("data").to_pylist() if d]
+    assert len(text) < sum(map(len, sent)) < 4 * len(text)
+
+
 def test_a_match_by_key_alone_is_no_piece():
     names = tuple(f"<0x{i:02X}>" for i in range(256)) + ("ab", "abc")
     spelled = pieces.Vocabulary(names, (0.0,) * 258, 0, merges=True).spelled()
